@@ -18,7 +18,13 @@ def build_model_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Onset-model rows: cumulative confirmed cases, days since the first
     case, population density, travel time to the epicenter and the label over
     the next seven reports."""
-    p = inputs.zone_panel(spark, data_dir).where(F.col("cumulative_confirmed_cases").isNotNull()).select(
+    return model_table_from_panel(spark, data_dir, inputs.zone_panel(spark, data_dir))
+
+
+def model_table_from_panel(spark: SparkSession, data_dir: str, panel: DataFrame) -> DataFrame:
+    """Model-table rows of a given zone panel; density and travel time come
+    from the static tables of ``data_dir``."""
+    p = panel.where(F.col("cumulative_confirmed_cases").isNotNull()).select(
         "zone", "date", F.col("cumulative_confirmed_cases").alias("value")
     )
     first = F.min(F.when(F.col("value") > 0, F.col("date"))).over(ts.Window.partitionBy("zone"))
