@@ -85,7 +85,7 @@ def clean_zone(col: Column | str) -> Column:
     gives the same result as applying it once.
     """
     c = F.col(col) if isinstance(col, str) else col
-    no_prefix = F.regexp_replace(c, r"^\s*(?i:zone\s+de\s+sant[eé])(\s+|$)", "")
+    no_prefix = F.regexp_replace(c, r"^\s*(?iu:zone\s+de\s+sant[eé])(\s+|$)", "")
     folded = strip_ws(strip_accents(no_prefix))
     titled = title_case(folded)
     return F.when((folded == "") | (F.upper(folded) == "NA"), F.lit(None).cast("string")).otherwise(titled)
