@@ -54,28 +54,26 @@ def nearest_active_zone(edges: DataFrame, active: DataFrame) -> DataFrame:
     least travel time to another active zone; null when none is reachable.
 
     Active zones absent from the matrix are ignored. The edge join is an
-    equi-join on the destination followed by a partial/final ``min``; the
-    output grid is built by expanding each origin over the active dates,
-    whose number is bounded by the calendar.
+    equi-join on the destination followed by a partial/final ``min``. The
+    output grid expands each origin over the calendar between the first and
+    last active date (scalar subqueries, so nothing passes through the
+    driver) and keeps the active dates by joining the per-date counts, a
+    table bounded by the calendar.
     """
     origins = edges.select("origin").distinct()
     matrix_zones = origins.withColumnRenamed("origin", "zone")
     act = active.join(matrix_zones, "zone", "left_semi")
     n_active = act.groupBy("date").agg(F.count(F.lit(1)).alias("n_active"))
-    dates = [r["date"] for r in n_active.select("date").orderBy("date").collect()]
     routes = edges.where((F.col("minutes") >= 0) & (F.col("origin") != F.col("destination")))
     best = (
         routes.join(act, routes["destination"] == act["zone"])
         .groupBy("date", "origin")
         .agg(F.min("minutes").alias("min_minutes_to_active_zone"))
     )
-    if not dates:
-        return best.select("date", "origin", "min_minutes_to_active_zone", F.lit(0).cast("long").alias("n_active")).limit(0)
-    grid = origins.select(F.explode(F.array(*[F.lit(d) for d in dates])).alias("date"), "origin")
-    return (
-        grid.join(best, ["date", "origin"], "left")
-        .join(n_active, "date", "left")
-        .select("date", "origin", "min_minutes_to_active_zone", "n_active")
+    first, last = n_active.agg(F.min("date")).scalar(), n_active.agg(F.max("date")).scalar()
+    grid = origins.select(F.explode(F.sequence(first, last)).alias("date"), "origin").join(n_active, "date")
+    return grid.join(best, ["date", "origin"], "left").select(
+        "date", "origin", "min_minutes_to_active_zone", "n_active"
     )
 
 

@@ -70,21 +70,20 @@ def static_panel(static: DataFrame, aliases: DataFrame, metrics: list[str] | Non
 
 
 def date_bounds(panel: DataFrame, col: str = "date"):
-    """Global first and last date of a table (one small aggregate)."""
-    row = panel.agg(F.min(col).alias("lo"), F.max(col).alias("hi")).first()
-    return (row["lo"], row["hi"]) if row else (None, None)
+    """Global first and last date of a table as scalar-subquery columns."""
+    return panel.agg(F.min(col)).scalar(), panel.agg(F.max(col)).scalar()
 
 
 def dense_spine(panel: DataFrame, zone_col: str = "zone", date_col: str = "date") -> DataFrame:
     """Every panel zone x every day between the global first and last date,
     with the panel left-joined on (panel columns null on days without a row).
 
-    The calendar comes from a one-row aggregate; each zone row is expanded
-    with ``sequence`` locally, so no pairing join is needed.
+    The first and last date are scalar subqueries of one aggregate; each
+    zone row is expanded with ``sequence`` locally, so no pairing join is
+    needed and nothing passes through the driver.
     """
-    lo, hi = date_bounds(panel, date_col)
+    first = panel.agg(F.min(date_col)).scalar()
+    last = panel.agg(F.max(date_col)).scalar()
     zones = panel.select(zone_col).distinct()
-    if lo is None:
-        return panel.limit(0)
-    days = zones.select(zone_col, F.explode(F.sequence(F.lit(lo), F.lit(hi))).alias(date_col))
+    days = zones.select(zone_col, F.explode(F.sequence(first, last)).alias(date_col))
     return days.join(panel, [zone_col, date_col], "left")

@@ -107,8 +107,8 @@ def label_next_days(spine: DataFrame, col: str = "new_cases", days: int = 7, las
     w = series_window(["zone"])
     ahead = F.sum(col).over(w.rowsBetween(1, days))
     if last_date is None:
-        last_date = spine.agg(F.max("date")).first()[0]
-    last = F.lit(last_date)
+        last_date = spine.agg(F.max("date")).scalar()
+    last = last_date if isinstance(last_date, Column) else F.lit(last_date)
     return spine.withColumn("label", F.when(F.coalesce(ahead, F.lit(0.0)) > 0, 1).otherwise(0).cast("int")).withColumn(
         "censored", F.date_add("date", days) > last
     )
@@ -148,11 +148,9 @@ def repair_revisions(series: DataFrame, keys=("zone", "metric"), order="date") -
 def resample_daily(series: DataFrame, key: str = "metric") -> DataFrame:
     """Every series on the global daily calendar, values carried forward;
     leading gaps stay null; ``observed`` marks days with a row."""
-    lo_hi = series.agg(F.min("date").alias("lo"), F.max("date").alias("hi")).first()
-    if lo_hi is None or lo_hi["lo"] is None:
-        return series.select(key, "date", "value", F.lit(True).alias("observed")).limit(0)
+    first, last = series.agg(F.min("date")).scalar(), series.agg(F.max("date")).scalar()
     keys = series.select(key).distinct()
-    cal = keys.select(key, F.explode(F.sequence(F.lit(lo_hi["lo"]), F.lit(lo_hi["hi"]))).alias("date"))
+    cal = keys.select(key, F.explode(F.sequence(first, last)).alias("date"))
     obs = series.select(key, "date", "value", F.lit(True).alias("observed"))
     out = cal.join(obs, [key, "date"], "left")
     out = forward_fill(out, ["value"], keys=(key,))
@@ -161,11 +159,8 @@ def resample_daily(series: DataFrame, key: str = "metric") -> DataFrame:
 
 def missing_dates(dates: DataFrame, col: str = "date") -> DataFrame:
     """Calendar days between the first and last date on which nothing exists."""
-    lo_hi = dates.agg(F.min(col).alias("lo"), F.max(col).alias("hi")).first()
-    spark = dates.sparkSession
-    if lo_hi is None or lo_hi["lo"] is None:
-        return dates.select(F.col(col).alias("date")).limit(0)
-    cal = spark.range(1).select(F.explode(F.sequence(F.lit(lo_hi["lo"]), F.lit(lo_hi["hi"]))).alias("date"))
+    first, last = dates.agg(F.min(col)).scalar(), dates.agg(F.max(col)).scalar()
+    cal = dates.sparkSession.range(1).select(F.explode(F.sequence(first, last)).alias("date"))
     present = dates.select(F.col(col).alias("date")).distinct()
     return cal.join(present, "date", "left_anti")
 

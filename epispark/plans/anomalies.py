@@ -17,7 +17,6 @@ def anomaly_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spine zone-days of zones with a population: per-capita counts, the
     growth ratio and the time to the nearest active zone (-1 if none)."""
     p = inputs.zone_panel(spark, data_dir)
-    _, hi = panel.date_bounds(p)
     sp = panel.dense_spine(p.select("zone", "date", "cumulative_confirmed_cases", "cumulative_suspected_cases",
                                     "new_confirmed_cases"))
     sp = ts.forward_fill(sp, ["cumulative_confirmed_cases", "cumulative_suspected_cases"], leading=0.0)
@@ -63,14 +62,12 @@ def anomaly_detection_run(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flagged test zone-days, most anomalous first, with flagged counts."""
     scored = anomaly_detection_run(spark, data_dir).cache()
-    counts = scored.agg(
-        F.count_if((F.col("split") == "train") & (F.col("prediction") == -1)).alias("n_flagged_train"),
-        F.count_if((F.col("split") == "test") & (F.col("prediction") == -1)).alias("n_flagged_test"),
-    ).first()
+    n_train = scored.agg(F.count_if((F.col("split") == "train") & (F.col("prediction") == -1))).scalar()
+    n_test = scored.agg(F.count_if((F.col("split") == "test") & (F.col("prediction") == -1))).scalar()
     flagged = scored.where((F.col("split") == "test") & (F.col("prediction") == -1))
     rank = F.row_number().over(Window.orderBy("anomaly_score", "zone", "date"))
     return flagged.select(
         rank.cast("int").alias("rank"), "zone", "date", "anomaly_score",
-        F.lit(counts["n_flagged_train"]).cast("long").alias("n_flagged_train"),
-        F.lit(counts["n_flagged_test"]).cast("long").alias("n_flagged_test"),
+        n_train.cast("long").alias("n_flagged_train"),
+        n_test.cast("long").alias("n_flagged_test"),
     )

@@ -33,10 +33,9 @@ def model_table_from_panel(spark: SparkSession, data_dir: str, panel: DataFrame)
         F.coalesce(F.greatest(F.datediff("date", first), F.lit(0)), F.lit(0)).cast("int"),
     )
     density = reports.impute_density_median(spark, data_dir)
-    median = density.where(~F.col("imputed")).agg(F.median("density")).first()[0]
-    median = 0.0 if median is None else float(median)
+    median = density.where(~F.col("imputed")).agg(F.median("density")).scalar()
     p = p.join(density.select("zone", F.col("density").alias("pop_density")), "zone", "left").withColumn(
-        "pop_density", F.coalesce("pop_density", F.lit(median))
+        "pop_density", F.coalesce("pop_density", median, F.lit(0.0))
     )
     epi = inputs.default_epicenter(spark, data_dir)
     travel = geo.travel_time_to(inputs.travel_edges(spark, data_dir), epi).select(
@@ -54,11 +53,11 @@ def accelerating_zones(spark: SparkSession, data_dir: str) -> DataFrame:
     """Zones with a real growth ratio on the last day, ranked by it, with
     the distance to the nearest other active zone and the case rate."""
     spine = series.build_dense_spine(spark, data_dir)
-    last = spine.agg(F.max("date")).first()[0]
-    today = spine.where((F.col("date") == F.lit(last)) & ~F.col("rt_imputed"))
+    last = spine.agg(F.max("date")).scalar()
+    today = spine.where((F.col("date") == last) & ~F.col("rt_imputed"))
     edges = inputs.travel_edges(spark, data_dir)
     near = geo.nearest_active_zone(edges, geo.active_zones(inputs.zone_panel(spark, data_dir)))
-    near = near.where(F.col("date") == F.lit(last)).select(F.col("origin").alias("zone"), "min_minutes_to_active_zone")
+    near = near.where(F.col("date") == last).select(F.col("origin").alias("zone"), "min_minutes_to_active_zone")
     pop = inputs.static_panel(spark, data_dir).select("zone", "pop_count")
     j = today.join(near, "zone", "left").join(pop, "zone", "left")
     rate = F.try_divide(F.col("cum_confirmed"), F.col("pop_count")) * F.lit(100000.0)

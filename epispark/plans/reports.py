@@ -100,7 +100,7 @@ def translate_status_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 # Reference SQL (DuckDB, over the tables as views of the same names): an
 # independent statement of what each job above returns.
 
-CLEAN_ZONE_NAMES_SQL = f"""WITH {sqlparts.ALIAS_LOOKUP},
+CLEAN_ZONE_NAMES_SQL = f"""{sqlparts.with_ctes("alias_lookup")},
 names AS (SELECT DISTINCT zone_raw FROM (SELECT zone_raw FROM case_reports UNION ALL SELECT zone_raw FROM narratives)
           WHERE zone_raw IS NOT NULL),
 cleaned AS (SELECT zone_raw, {sqlparts.clean_zone('zone_raw')} AS cleaned FROM names)
@@ -119,31 +119,31 @@ FROM (SELECT value_raw, {sqlparts.trim_ws('value_raw')} AS trimmed,
              count(*) AS n_rows
       FROM case_reports WHERE value_raw IS NOT NULL GROUP BY value_raw)"""
 
-ROUTE_REPORT_ROWS_SQL = f"""WITH {sqlparts.CLEAN_REPORTS}
+ROUTE_REPORT_ROWS_SQL = f"""{sqlparts.with_ctes("clean_reports")}
 SELECT source_file, route, count(*) AS n_rows, count(DISTINCT report_id) AS n_distinct_ids
 FROM clean_reports GROUP BY source_file, route"""
 
-INGEST_CASE_REPORTS_SQL = f"""WITH {sqlparts.CLEAN_LONG}
+INGEST_CASE_REPORTS_SQL = f"""{sqlparts.with_ctes("clean_long")}
 SELECT zone, date, metric, value, report_id, ingested_at, n_reports FROM clean_long"""
 
-BUILD_ZONE_PANEL_SQL = f"""WITH {sqlparts.ZONE_PANEL}
+BUILD_ZONE_PANEL_SQL = f"""{sqlparts.with_ctes("zone_panel")}
 SELECT * FROM zone_panel"""
 
-DROP_SPARSE_COLUMNS_SQL = f"""WITH {sqlparts.ZONE_PANEL},
+DROP_SPARSE_COLUMNS_SQL = f"""{sqlparts.with_ctes("zone_panel")},
 shares AS (UNPIVOT (SELECT {", ".join(f"avg(CASE WHEN {m} IS NULL THEN 1.0 ELSE 0.0 END) AS {m}" for m in ZONE_METRICS)}
                     FROM zone_panel) ON {", ".join(ZONE_METRICS)} INTO NAME "column" VALUE null_share)
 SELECT "column", null_share, null_share <= 0.70 AS kept FROM shares"""
 
-STATIC_ZONE_PANEL_SQL = f"""WITH {sqlparts.STATIC_PANEL}
+STATIC_ZONE_PANEL_SQL = f"""{sqlparts.with_ctes("static_panel")}
 SELECT * FROM static_panel"""
 
-IMPUTE_DENSITY_MEDIAN_SQL = f"""WITH {sqlparts.STATIC_LINES},
+IMPUTE_DENSITY_MEDIAN_SQL = f"""{sqlparts.with_ctes("static_lines")},
 dens AS (SELECT zone, CASE WHEN max(value) >= 0 THEN max(value) END AS density
          FROM static_lines WHERE source_file = 'population__pop_density.csv' AND zone IS NOT NULL GROUP BY zone),
 med AS (SELECT median(density) AS m FROM dens)
 SELECT zone, coalesce(density, m, 0.0) AS density, density IS NULL AS imputed FROM dens, med"""
 
-PER_CAPITA_RATES_SQL = f"""WITH {sqlparts.ZONE_PANEL}, {sqlparts.STATIC_PANEL.replace(sqlparts.ALIAS_LOOKUP + ",", "", 1)}
+PER_CAPITA_RATES_SQL = f"""{sqlparts.with_ctes("zone_panel", "static_panel")}
 SELECT p.zone, p.date, s.pop_count,
        {", ".join(f"p.{c} / nullif(s.pop_count, 0) * 100000 AS {c}_rate" for c in
                   ["cumulative_confirmed_cases", "cumulative_suspected_cases", "cumulative_confirmed_deaths", "new_confirmed_cases"])}

@@ -78,54 +78,100 @@ def metric_of(x: str) -> str:
     return rf"regexp_extract({x}, '^.*?__(.*?)(\.csv)?$', 1)"
 
 
-ALIAS_LOOKUP = f"""alias_lookup AS (
+_CTES: dict[str, tuple[tuple[str, ...], str]] = {}
+
+
+def define(name: str, deps: tuple[str, ...], body: str) -> None:
+    """Register a named common table expression and the ones it reads."""
+    _CTES[name] = (deps, body)
+
+
+def with_ctes(*names: str) -> str:
+    """A ``WITH`` clause defining ``names`` and everything they read, each
+    once, dependencies first. More CTEs can follow after a comma."""
+    order: list[str] = []
+
+    def visit(n: str) -> None:
+        if n in order:
+            return
+        for d in _CTES[n][0]:
+            visit(d)
+        order.append(n)
+
+    for n in names:
+        visit(n)
+    return "WITH " + ",\n".join(f"{n} AS ({_CTES[n][1]})" for n in order)
+
+
+define("alias_lookup", (), f"""
   SELECT alias_key, arg_max(canonical_name, alias_row) AS alias_canonical
   FROM (SELECT {clean_zone('observed_name')} AS alias_key, canonical_name, alias_row FROM zone_aliases)
-  WHERE alias_key IS NOT NULL GROUP BY alias_key)"""
+  WHERE alias_key IS NOT NULL GROUP BY alias_key""")
 
 # Every report line with zone, date, metric, value and route.
-CLEAN_REPORTS = f"""{ALIAS_LOOKUP},
-report_lines AS (
+define("report_lines", (), f"""
   SELECT r.*, starts_with(source_file, 'sitrep__national_') AS is_national,
          {clean_zone('zone_raw')} AS cleaned, {parse_date('report_date_raw')} AS date,
          {metric_of('source_file')} AS metric, {plain_number('value_raw')} AS value
-  FROM case_reports r),
-clean_reports AS (
+  FROM case_reports r""")
+
+define("clean_reports", ("alias_lookup", "report_lines"), """
   SELECT l.*, coalesce(a.alias_canonical, l.cleaned) AS zone,
          CASE WHEN is_national THEN 'national'
               WHEN coalesce(a.alias_canonical, l.cleaned) IS NULL THEN 'no_zone'
               WHEN l.date IS NULL THEN 'no_date' ELSE 'valid' END AS route
-  FROM report_lines l LEFT JOIN alias_lookup a ON a.alias_key = l.cleaned)"""
+  FROM report_lines l LEFT JOIN alias_lookup a ON a.alias_key = l.cleaned""")
 
 # One row per (zone, date, metric) of valid lines: the latest delivered line.
-CLEAN_LONG = f"""{CLEAN_REPORTS},
-valid_ranked AS (
+define("valid_ranked", ("clean_reports",), """
   SELECT zone, date, metric, value, report_id, ingested_at,
          row_number() OVER (PARTITION BY zone, date, metric ORDER BY ingested_at DESC, report_id DESC) AS rn
-  FROM clean_reports WHERE route = 'valid'),
-valid_counts AS (
+  FROM clean_reports WHERE route = 'valid'""")
+
+define("valid_counts", ("clean_reports",), """
   SELECT zone, date, metric, count(DISTINCT report_id) AS n_reports
-  FROM clean_reports WHERE route = 'valid' GROUP BY ALL),
-clean_long AS (
+  FROM clean_reports WHERE route = 'valid' GROUP BY ALL""")
+
+define("clean_long", ("valid_ranked", "valid_counts"), """
   SELECT v.zone, v.date, v.metric, v.value, v.report_id, v.ingested_at, c.n_reports
-  FROM valid_ranked v JOIN valid_counts c USING (zone, date, metric) WHERE v.rn = 1)"""
+  FROM valid_ranked v JOIN valid_counts c USING (zone, date, metric) WHERE v.rn = 1""")
 
 PANEL_COLUMNS = ", ".join(f"max(value) FILTER (WHERE metric = '{m}') AS {m}" for m in ZONE_METRICS)
 
-ZONE_PANEL = f"""{CLEAN_LONG},
-zone_panel AS (SELECT zone, date, {PANEL_COLUMNS} FROM clean_long GROUP BY zone, date)"""
+define("zone_panel", ("clean_long",), f"""
+  SELECT zone, date, {PANEL_COLUMNS} FROM clean_long GROUP BY zone, date""")
 
 STATIC_PANEL_COLUMNS = ", ".join(f"max(value) FILTER (WHERE metric = '{m}') AS {m}" for m in STATIC_METRICS)
 
 # Static file lines with canonical zone, metric and value, header lines dropped.
-STATIC_LINES = f"""{ALIAS_LOOKUP},
-static_raw AS (
+define("static_raw", (), f"""
   SELECT s.*, {clean_zone('zone_label')} AS cleaned, {metric_of('source_file')} AS metric,
          {plain_number('value_raw')} AS value
-  FROM static_metrics s WHERE lower(trim(zone_label)) <> 'nom'),
-static_lines AS (
-  SELECT coalesce(a.alias_canonical, s.cleaned) AS zone, s.metric, s.value, s.source_file
-  FROM static_raw s LEFT JOIN alias_lookup a ON a.alias_key = s.cleaned)"""
+  FROM static_metrics s WHERE lower(trim(zone_label)) <> 'nom'""")
 
-STATIC_PANEL = f"""{STATIC_LINES},
-static_panel AS (SELECT zone, {STATIC_PANEL_COLUMNS} FROM static_lines WHERE zone IS NOT NULL GROUP BY zone)"""
+define("static_lines", ("alias_lookup", "static_raw"), """
+  SELECT coalesce(a.alias_canonical, s.cleaned) AS zone, s.metric, s.value, s.source_file
+  FROM static_raw s LEFT JOIN alias_lookup a ON a.alias_key = s.cleaned""")
+
+define("static_panel", ("static_lines",), f"""
+  SELECT zone, {STATIC_PANEL_COLUMNS} FROM static_lines WHERE zone IS NOT NULL GROUP BY zone""")
+
+# Travel-time cells labelled by canonical row names; repeated labels keep the
+# smallest position.
+define("travel_cells", (), """
+  SELECT DISTINCT origin_pos, destination_pos, origin_label, destination_label, minutes FROM travel_times""")
+
+define("travel_labels", ("alias_lookup", "travel_cells"), f"""
+  SELECT label, min(pos) AS pos FROM (
+    SELECT c.pos, coalesce(a.alias_canonical, c.cleaned) AS label
+    FROM (SELECT origin_pos AS pos, {clean_zone('min(origin_label)')} AS cleaned FROM travel_cells GROUP BY origin_pos) c
+    LEFT JOIN alias_lookup a ON a.alias_key = c.cleaned)
+  WHERE label IS NOT NULL GROUP BY label""")
+
+define("travel_edges", ("travel_cells", "travel_labels"), """
+  SELECT c.origin_pos, c.destination_pos, o.label AS origin, d.label AS destination, c.minutes
+  FROM travel_cells c JOIN travel_labels o ON o.pos = c.origin_pos JOIN travel_labels d ON d.pos = c.destination_pos""")
+
+# (date, zone) with positive cumulative suspected cases reported that day.
+define("active_zones", ("zone_panel",), """
+  SELECT DISTINCT date, zone FROM zone_panel WHERE cumulative_suspected_cases > 0""")
