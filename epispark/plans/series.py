@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from epispark.operators import cleaning, panel, timeseries as ts
 from epispark.operators.timeseries import series_window
-from epispark.plans import inputs
+from epispark.plans import inputs, sqlparts
 
 CUMULATIVE_METRICS = [
     "cumulative_suspected_cases", "cumulative_confirmed_cases",
@@ -149,3 +149,110 @@ def fallback_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Persistence forecast of each zone's last case level for seven days."""
     cols = ["cumulative_suspected_cases", "cumulative_confirmed_cases", "new_suspected_cases", "new_confirmed_cases"]
     return ts.persistence_forecast(inputs.zone_panel(spark, data_dir), cols, 7)
+
+
+# Reference SQL (DuckDB, over the tables as views of the same names).
+
+BUILD_DENSE_SPINE_SQL = f"""{sqlparts.with_ctes("spine_scored")}
+SELECT * FROM spine_scored"""
+
+RT_PROXY_INCIDENCE_SQL = f"""{sqlparts.with_ctes("spine_scored")}
+SELECT zone, date, rt_proxy, rt_imputed FROM spine_scored"""
+
+LABEL_NEXT_DAYS_SQL = f"""{sqlparts.with_ctes("spine_scored")}
+SELECT zone, date, label, censored FROM spine_scored"""
+
+LABEL_BALANCE_SQL = f"""{sqlparts.with_ctes("spine_scored")},
+g AS (SELECT censored, label, count(*) AS n_rows FROM spine_scored GROUP BY censored, label)
+SELECT censored, label, n_rows,
+       CASE WHEN NOT censored THEN n_rows / (SELECT sum(n_rows) FROM g WHERE NOT censored) END AS share
+FROM g"""
+
+RT_PROXY_CUMULATIVE_SQL = f"""{sqlparts.with_ctes("zone_panel")},
+obs AS (SELECT zone, date, cumulative_suspected_cases AS v FROM zone_panel WHERE cumulative_suspected_cases IS NOT NULL),
+rng AS (SELECT zone, min(date) AS lo, max(date) AS hi FROM obs GROUP BY zone HAVING count(*) >= 8),
+days AS (SELECT zone, lo, CAST(unnest(generate_series(CAST(lo AS TIMESTAMP), CAST(hi AS TIMESTAMP), INTERVAL 1 DAY)) AS DATE) AS date
+         FROM rng),
+filled AS (SELECT d.zone, d.date, d.lo, last_value(o.v IGNORE NULLS) OVER (
+             PARTITION BY d.zone ORDER BY d.date ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS cumulative
+           FROM days d LEFT JOIN obs o USING (zone, date)),
+daily AS (SELECT *, coalesce(greatest(cumulative - lag(cumulative) OVER (PARTITION BY zone ORDER BY date), 0), 0) AS inc
+          FROM filled),
+sums AS (SELECT *, sum(inc) OVER (PARTITION BY zone ORDER BY date ROWS BETWEEN 3 PRECEDING AND CURRENT ROW) AS s
+         FROM daily),
+lagged AS (SELECT *, lag(s, 4) OVER (PARTITION BY zone ORDER BY date) AS s4 FROM sums)
+SELECT zone, date, cumulative, CASE WHEN date - lo >= 4 AND s4 > 0 THEN s / s4 END AS rt_proxy FROM lagged"""
+
+DAILY_INCIDENCE_SQL = f"""{sqlparts.with_ctes("zone_panel", "national_long")},
+z AS (SELECT 'zone' AS level, zone, date, cumulative_confirmed_cases AS value,
+             coalesce(greatest(cumulative_confirmed_cases - lag(cumulative_confirmed_cases) OVER (
+               PARTITION BY zone ORDER BY date), 0), 0) AS incidence
+      FROM zone_panel WHERE cumulative_confirmed_cases IS NOT NULL),
+n AS (SELECT 'national' AS level, zone, date, value,
+             coalesce(value - lag(value) OVER (ORDER BY date), 0) AS incidence
+      FROM national_long WHERE metric = 'cumulative_confirmed_cases' AND value IS NOT NULL)
+SELECT * FROM z UNION ALL SELECT * FROM n"""
+
+DAYS_SINCE_FIRST_CASE_SQL = f"""{sqlparts.with_ctes("zone_panel")},
+t AS (SELECT zone, date, cumulative_confirmed_cases AS value,
+             min(date) FILTER (WHERE trunc(coalesce(cumulative_confirmed_cases, 0)) > 0) OVER (PARTITION BY zone) AS first_case_date
+      FROM zone_panel)
+SELECT zone, date, value, first_case_date,
+       CAST(CASE WHEN first_case_date IS NULL THEN 0 ELSE greatest(date - first_case_date, 0) END AS INTEGER)
+         AS days_since_first_case
+FROM t"""
+
+LABEL_NEXT_REPORTS_SQL = f"""{sqlparts.with_ctes("zone_panel")},
+r AS (SELECT zone, date, cumulative_confirmed_cases AS value,
+             coalesce(greatest(cumulative_confirmed_cases - lag(cumulative_confirmed_cases) OVER w, 0), 0) AS inc,
+             lead(date) OVER w AS next_date
+      FROM zone_panel WHERE cumulative_confirmed_cases IS NOT NULL
+      WINDOW w AS (PARTITION BY zone ORDER BY date)),
+s AS (SELECT *, sum(inc) OVER (PARTITION BY zone ORDER BY date ROWS BETWEEN 1 FOLLOWING AND 7 FOLLOWING) AS ahead FROM r)
+SELECT zone, date, value, CASE WHEN coalesce(ahead, 0) > 0 THEN 1 ELSE 0 END AS target
+FROM s WHERE next_date IS NOT NULL"""
+
+CUMULATIVE_SERIES = f"""cum_series AS (
+  SELECT zone, metric, date, value FROM clean_long WHERE metric IN ({", ".join(f"'{m}'" for m in CUMULATIVE_METRICS)})
+  UNION ALL
+  SELECT zone, metric, date, value FROM national_long WHERE metric IN ({", ".join(f"'{m}'" for m in CUMULATIVE_METRICS)}))"""
+
+FLAG_REVISIONS_SQL = f"""{sqlparts.with_ctes("clean_long", "national_long")}, {CUMULATIVE_SERIES},
+p AS (SELECT *, lag(value) OVER (PARTITION BY zone, metric ORDER BY date) AS prev FROM cum_series)
+SELECT zone, metric, date, value, coalesce(value < prev, false) AS revised,
+       CASE WHEN value < prev THEN prev - value END AS "drop"
+FROM p"""
+
+REPAIR_REVISIONS_SQL = f"""{sqlparts.with_ctes("clean_long", "national_long")}, {CUMULATIVE_SERIES}
+SELECT zone, metric, date, value,
+       max(value) OVER (PARTITION BY zone, metric ORDER BY date ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS repaired
+FROM cum_series"""
+
+STACK_NATIONAL_METRICS_SQL = f"""{sqlparts.with_ctes("national_long")}
+SELECT zone AS country, metric, date, value FROM national_long"""
+
+RESAMPLE_NATIONAL_SERIES_SQL = f"""{sqlparts.with_ctes("national_long")},
+cal AS (SELECT CAST(unnest(generate_series(CAST(min(date) AS TIMESTAMP), CAST(max(date) AS TIMESTAMP), INTERVAL 1 DAY)) AS DATE) AS date
+        FROM national_long),
+grid AS (SELECT m.metric, c.date FROM (SELECT DISTINCT metric FROM national_long) m, cal c)
+SELECT g.metric, g.date,
+       last_value(n.value IGNORE NULLS) OVER (PARTITION BY g.metric ORDER BY g.date
+                                             ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS value,
+       n.date IS NOT NULL AS observed
+FROM grid g LEFT JOIN national_long n ON n.metric = g.metric AND n.date = g.date"""
+
+MISSING_REPORT_DATES_SQL = f"""{sqlparts.with_ctes("clean_long")},
+cal AS (SELECT CAST(unnest(generate_series(CAST(min(date) AS TIMESTAMP), CAST(max(date) AS TIMESTAMP), INTERVAL 1 DAY)) AS DATE) AS date
+        FROM clean_long)
+SELECT date FROM cal WHERE date NOT IN (SELECT date FROM clean_long)"""
+
+FALLBACK_FORECAST_SQL = f"""{sqlparts.with_ctes("zone_panel")},
+last_rows AS (SELECT * FROM zone_panel QUALIFY row_number() OVER (PARTITION BY zone ORDER BY date DESC) = 1),
+lv AS (SELECT zone, date,
+              (coalesce(cumulative_suspected_cases, 0) + coalesce(cumulative_confirmed_cases, 0)
+               + coalesce(new_suspected_cases, 0) + coalesce(new_confirmed_cases, 0))
+              / nullif((cumulative_suspected_cases IS NOT NULL)::INT + (cumulative_confirmed_cases IS NOT NULL)::INT
+                       + (new_suspected_cases IS NOT NULL)::INT + (new_confirmed_cases IS NOT NULL)::INT, 0) AS level
+       FROM last_rows)
+SELECT zone, CAST(date + CAST(h AS INTEGER) AS DATE) AS date, CAST(h AS INTEGER) AS horizon, greatest(level, 0.0) AS predicted_cases
+FROM lv, range(1, 8) t(h) WHERE level IS NOT NULL"""

@@ -175,3 +175,38 @@ define("travel_edges", ("travel_cells", "travel_labels"), """
 # (date, zone) with positive cumulative suspected cases reported that day.
 define("active_zones", ("zone_panel",), """
   SELECT DISTINCT date, zone FROM zone_panel WHERE cumulative_suspected_cases > 0""")
+
+# The dense spine: every panel zone x every day of the panel's range, with
+# filled cumulative confirmed cases and new cases (0 where missing).
+define("panel_bounds", ("zone_panel",), "SELECT min(date) AS lo, max(date) AS hi FROM zone_panel")
+
+define("spine_days", ("zone_panel", "panel_bounds"), """
+  SELECT z.zone, CAST(unnest(generate_series(CAST(b.lo AS TIMESTAMP), CAST(b.hi AS TIMESTAMP), INTERVAL 1 DAY)) AS DATE) AS date
+  FROM (SELECT DISTINCT zone FROM zone_panel) z, panel_bounds b""")
+
+define("spine", ("spine_days",), """
+  SELECT s.zone, s.date,
+         coalesce(last_value(p.cumulative_confirmed_cases IGNORE NULLS) OVER (
+           PARTITION BY s.zone ORDER BY s.date ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW), 0.0) AS cum_confirmed,
+         coalesce(p.new_confirmed_cases, 0.0) AS new_cases
+  FROM spine_days s LEFT JOIN zone_panel p USING (zone, date)""")
+
+define("spine_scored", ("spine", "panel_bounds"), """
+  SELECT zone, date, cum_confirmed, new_cases,
+         CASE WHEN complete AND b_sum > 0 THEN a_sum / b_sum ELSE 1.0 END AS rt_proxy,
+         NOT (complete AND b_sum > 0) AS rt_imputed,
+         CASE WHEN coalesce(ahead, 0) > 0 THEN 1 ELSE 0 END AS label,
+         date + 7 > hi AS censored
+  FROM (SELECT s.*, b.hi, s.date - b.lo >= 13 AS complete,
+               sum(new_cases) OVER (PARTITION BY zone ORDER BY date ROWS BETWEEN 6 PRECEDING AND CURRENT ROW) AS a_sum,
+               sum(new_cases) OVER (PARTITION BY zone ORDER BY date ROWS BETWEEN 13 PRECEDING AND 7 PRECEDING) AS b_sum,
+               sum(new_cases) OVER (PARTITION BY zone ORDER BY date ROWS BETWEEN 1 FOLLOWING AND 7 FOLLOWING) AS ahead
+        FROM spine s, panel_bounds b)""")
+
+# National series: national-route lines, latest delivered line per (metric,
+# date), metric without its 'national_' prefix.
+define("national_long", ("clean_reports",), """
+  SELECT 'NATIONAL' AS zone, regexp_replace(metric, '^national_', '') AS metric, date, value
+  FROM (SELECT *, row_number() OVER (PARTITION BY metric, date ORDER BY ingested_at DESC, report_id DESC) AS rn
+        FROM clean_reports WHERE route = 'national' AND date IS NOT NULL)
+  WHERE rn = 1""")
