@@ -41,6 +41,15 @@ def zone_panel(clean: DataFrame, metrics: list[str] | None = None) -> DataFrame:
     return valid.groupBy("zone", "date").agg(*aggs)
 
 
+def panel_from_long(long: DataFrame, metrics: list[str] | None = None) -> DataFrame:
+    """Pivot a clean long table (one value per zone, date and metric) into
+    the zone panel; the same rows as ``zone_panel`` over the lines it came
+    from."""
+    metrics = metrics or ZONE_METRICS
+    aggs = [F.max(F.when(F.col("metric") == m, F.col("value"))).alias(m) for m in metrics]
+    return long.groupBy("zone", "date").agg(*aggs)
+
+
 def static_lines(static: DataFrame, aliases: DataFrame) -> DataFrame:
     """Static file lines as (zone, metric, value), leaked header lines dropped.
 

@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from epispark.operators import geo
 from epispark.operators.cleaning import ZONE_METRICS
+from epispark.operators.panel import panel_from_long
+from epispark.operators.timeseries import persistence_forecast
 from epispark.plans import features, geography, inputs, mobility, narratives, reports, series
-from epispark.session import work_dir
-from epispark.sources.sinks import export_csv
+from epispark.session import job_dir
+from epispark.sources.sinks import export_csv, write_table
 
 PANEL_SCHEMA = "zone string, date date, " + ", ".join(f"{m} double" for m in ZONE_METRICS)
 
@@ -18,7 +19,7 @@ PANEL_SCHEMA = "zone string, date date, " + ", ".join(f"{m} double" for m in ZON
 def export_panel_csv(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the zone panel as a headed CSV folder sorted by zone and date,
     and return it read back."""
-    out = out_dir or f"{work_dir(spark)}/exports/{uuid.uuid4().hex}/zone_panel_csv"
+    out = out_dir or f"{job_dir(spark, 'export_panel_csv', data_dir)}/zone_panel_csv"
     export_csv(inputs.zone_panel(spark, data_dir), out, ["zone", "date"])
     return spark.read.schema(PANEL_SCHEMA).option("header", True).csv(out)
 
@@ -26,39 +27,35 @@ def export_panel_csv(spark: SparkSession, data_dir: str, out_dir: str | None = N
 def daily_surveillance_run(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Build and write every table of the daily job, then report them.
 
-    Tables: clean reports (with quarantined and national lines apart), the
+    Tables: routed report lines (quarantined and national lines apart), the
+    clean long table, national series, route counts, the
     zone panel (partitioned by date), proximity to active zones, mobility
     edges, the static population panel, the training table, the model table,
-    seven-day forecasts and enriched notes. Routed lines are written once and
-    the clean and national tables are built from that stored table; the
-    other stages are computed from the source tables.
+    seven-day forecasts and enriched notes. The raw reports are read and
+    cleaned once: the routed lines are written, the clean and national
+    tables are built from them, the panel from the stored clean table, and
+    every later stage reads the stored panel.
     """
-    out = (out_dir or f"{work_dir(spark)}/daily/{uuid.uuid4().hex}").rstrip("/")
-    written = []
+    out = (out_dir or job_dir(spark, "daily_surveillance_run", data_dir)).rstrip("/")
+    landed = reports.land_reports(spark, data_dir, out)
+    written = {name: df for name, df in landed.items()}
 
     def put(name, df, part=None):
-        w = df.write.mode("overwrite")
-        if part:
-            w = w.partitionBy(*part)
-        w.parquet(f"{out}/{name}")
-        written.append(name)
-
-    clean = inputs.clean_reports(spark, data_dir)
-    put("report_lines_routed", clean.select("report_id", "source_file", "zone_raw", "province_raw", "report_date_raw",
-                                            "value_raw", "ingested_at", "zone", "date", "metric", "value", "route"),
-        ["route"])
-    routed = spark.read.parquet(f"{out}/report_lines_routed")
-    from epispark.operators.cleaning import latest_per_key
+        written[name] = write_table(df, f"{out}/{name}", part)
 
-    put("clean_reports", latest_per_key(routed.where(F.col("route") == "valid")))
-    put("national_reports", latest_per_key(routed.where((F.col("route") == "national") & F.col("date").isNotNull())))
-    put("zone_panel", reports.build_zone_panel(spark, data_dir), ["date"])
-    put("nearest_active_zone", geography.nearest_active_zone(spark, data_dir))
+    put("zone_panel", panel_from_long(landed["clean_reports"]), ["date"])
+    panel = written["zone_panel"]
+    edges = inputs.travel_edges(spark, data_dir)
+    put("nearest_active_zone", geo.nearest_active_zone(edges, geo.active_zones(panel)))
     put("mobility_daily_edges", mobility.mobility_daily_edges(spark, data_dir))
     put("static_zone_panel", reports.static_zone_panel(spark, data_dir))
-    put("training_table", features.build_training_table(spark, data_dir))
-    put("model_table", features.build_model_table(spark, data_dir))
-    put("predictions", series.fallback_forecast(spark, data_dir))
+    put("training_table", features.build_training_table(spark, data_dir, panel=panel))
+    put("model_table", features.model_table_from_panel(spark, data_dir, panel))
+    put("predictions", persistence_forecast(panel, series.FORECAST_INPUTS, 7))
     put("narrative_enrichment", narratives.narrative_enrichment(spark, data_dir))
-    rows = [(n, spark.read.parquet(f"{out}/{n}").count(), f"{out}/{n}") for n in written]
-    return spark.createDataFrame(rows, "table string, n_rows bigint, path string")
+    report = None
+    for name, df in written.items():
+        one = df.agg(F.count(F.lit(1)).alias("n_rows")).select(
+            F.lit(name).alias("table"), "n_rows", F.lit(f"{out}/{name}").alias("path"))
+        report = one if report is None else report.unionByName(one)
+    return report

@@ -8,17 +8,25 @@ from pyspark.sql import functions as F
 
 from epispark.operators import cleaning, geo, timeseries as ts
 from epispark.operators.cleaning import ZONE_METRICS
-from epispark.plans import inputs, reports, series
+from epispark.plans import geography, inputs, reports, series, sqlparts
+from epispark.session import job_dir
+from epispark.sources.sinks import write_table
 
 TRAIN_CUTOFF = "2026-06-15"
 MODEL_FEATURES = ["value", "days_since_first_case", "pop_density", "travel_time_to_epicenter"]
 
 
-def build_model_table(spark: SparkSession, data_dir: str) -> DataFrame:
+def model_table_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The onset-model table as a plan, not yet written."""
+    return model_table_from_panel(spark, data_dir, inputs.zone_panel(spark, data_dir))
+
+
+def build_model_table(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Onset-model rows: cumulative confirmed cases, days since the first
     case, population density, travel time to the epicenter and the label over
-    the next seven reports."""
-    return model_table_from_panel(spark, data_dir, inputs.zone_panel(spark, data_dir))
+    the next seven reports. Writes the model table and returns it."""
+    out = out_dir or job_dir(spark, "build_model_table", data_dir)
+    return write_table(model_table_plan(spark, data_dir), f"{out}/model_table")
 
 
 def model_table_from_panel(spark: SparkSession, data_dir: str, panel: DataFrame) -> DataFrame:
@@ -68,7 +76,8 @@ def accelerating_zones(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def build_training_table(spark: SparkSession, data_dir: str, target: str = "new_suspected_cases") -> DataFrame:
+def build_training_table(spark: SparkSession, data_dir: str, target: str = "new_suspected_cases",
+                         panel: DataFrame | None = None) -> DataFrame:
     """Model-ready zone-day table.
 
     The panel is left-joined with proximity to active zones on (zone, date)
@@ -76,9 +85,10 @@ def build_training_table(spark: SparkSession, data_dir: str, target: str = "new_
     columns above 70% missing are dropped (keys and the target are kept),
     cumulative counts are carried forward per zone, rows without the target
     are dropped, secondary columns go, mobility gaps become 0 and rows still
-    incomplete are dropped.
+    incomplete are dropped. ``panel`` is a stored zone panel to start from;
+    by default the panel is built from the reports.
     """
-    panel = inputs.zone_panel(spark, data_dir)
+    panel = panel if panel is not None else inputs.zone_panel(spark, data_dir)
     edges = inputs.travel_edges(spark, data_dir)
     near = geo.nearest_active_zone(edges, geo.active_zones(panel)).select(
         F.col("origin").alias("zone"), "date", "min_minutes_to_active_zone"
@@ -94,10 +104,8 @@ def build_training_table(spark: SparkSession, data_dir: str, target: str = "new_
     t = t.where(F.col(target).isNotNull())
     secondary = ["cumulative_confirmed_deaths", "cumulative_suspected_deaths"]
     t = t.drop(*[c for c in secondary if c in t.columns])
-    mobility_cols = ["outflow_20260524__static", "inflow_20260524__static", "min_minutes_to_active_zone"]
     t = t.fillna(0.0, subset=["outflow_20260524__static", "inflow_20260524__static"])
     t = t.fillna(-1.0, subset=["min_minutes_to_active_zone"])
-    del mobility_cols
     return t.dropna()
 
 
@@ -119,3 +127,43 @@ def balanced_class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 
     train = build_model_table(spark, data_dir).where(F.col("date") < F.lit(TRAIN_CUTOFF).cast("date"))
     return models.class_weights(train, "target")
+
+
+# Reference SQL (DuckDB, over the tables as views of the same names).
+
+BUILD_MODEL_TABLE_SQL = f"""{sqlparts.with_ctes("zone_panel")},
+dens AS ({reports.IMPUTE_DENSITY_MEDIAN_SQL}),
+tte AS ({geography.TRAVEL_TIME_TO_EPICENTER_SQL}),
+base AS (SELECT zone, date, cumulative_confirmed_cases AS value FROM zone_panel WHERE cumulative_confirmed_cases IS NOT NULL),
+f AS (SELECT *, min(date) FILTER (WHERE value > 0) OVER (PARTITION BY zone) AS first_date,
+             coalesce(greatest(value - lag(value) OVER w, 0), 0) AS inc, lead(date) OVER w AS next_date
+      FROM base WINDOW w AS (PARTITION BY zone ORDER BY date)),
+s AS (SELECT *, sum(inc) OVER (PARTITION BY zone ORDER BY date ROWS BETWEEN 1 FOLLOWING AND 7 FOLLOWING) AS ahead FROM f)
+SELECT s.zone, s.date, s.value,
+       CAST(CASE WHEN first_date IS NULL THEN 0 ELSE greatest(s.date - first_date, 0) END AS INTEGER) AS days_since_first_case,
+       coalesce(d.density, (SELECT median(density) FROM dens), 0.0) AS pop_density,
+       coalesce(t.minutes, -1.0) AS travel_time_to_epicenter,
+       CASE WHEN coalesce(ahead, 0) > 0 THEN 1 ELSE 0 END AS target
+FROM s LEFT JOIN dens d USING (zone) LEFT JOIN tte t ON t.origin = s.zone
+WHERE next_date IS NOT NULL"""
+
+ACCELERATING_ZONES_SQL = f"""{sqlparts.with_ctes("spine_scored", "static_panel")},
+near AS ({geography.NEAREST_ACTIVE_ZONE_SQL}),
+today AS (SELECT * FROM spine_scored WHERE date = (SELECT max(date) FROM spine_scored) AND NOT rt_imputed)
+SELECT CAST(row_number() OVER (ORDER BY t.rt_proxy DESC, t.zone) AS INTEGER) AS rank, t.zone, t.date, t.rt_proxy,
+       t.cum_confirmed, n.min_minutes_to_active_zone, t.cum_confirmed / nullif(p.pop_count, 0) * 100000 AS cum_confirmed_rate
+FROM today t LEFT JOIN near n ON n.origin = t.zone AND n.date = t.date LEFT JOIN static_panel p ON p.zone = t.zone"""
+
+_MODEL_TABLE = f"model_table AS ({BUILD_MODEL_TABLE_SQL})"
+
+STANDARDIZE_FEATURES_SQL = f"""WITH {_MODEL_TABLE},
+t AS (SELECT *, CASE WHEN date < DATE '{TRAIN_CUTOFF}' THEN 'train' ELSE 'test' END AS split FROM model_table),
+m AS (SELECT {", ".join(f"avg({c}) FILTER (WHERE split = 'train') AS mean_{c}, "
+                        f"stddev_pop({c}) FILTER (WHERE split = 'train') AS dev_{c}" for c in MODEL_FEATURES)} FROM t)
+SELECT zone, date, split,
+       {", ".join(f"({c} - mean_{c}) / CASE WHEN dev_{c} = 0 THEN 1 ELSE dev_{c} END AS z_{c}" for c in MODEL_FEATURES)}
+FROM t, m"""
+
+BALANCED_CLASS_WEIGHTS_SQL = f"""WITH {_MODEL_TABLE},
+t AS (SELECT target FROM model_table WHERE date < DATE '{TRAIN_CUTOFF}')
+SELECT target, count(*) AS n_class, (SELECT count(*) FROM t) / (2.0 * count(*)) AS weight FROM t GROUP BY target"""

@@ -21,9 +21,11 @@ def forest_path(spark: SparkSession, data_dir: str) -> str:
     return f"{work_dir(spark)}/models/onset_forest/{tag}"
 
 
-def train_onset_forest(spark: SparkSession, data_dir: str, path: str | None = None):
-    """Fit the balanced forest on the train period and save it."""
-    t = build_model_table(spark, data_dir)
+def train_onset_forest(spark: SparkSession, data_dir: str, path: str | None = None,
+                       table: DataFrame | None = None):
+    """Fit the balanced forest on the train period of the model table (built
+    and written when not given) and save it."""
+    t = table if table is not None else build_model_table(spark, data_dir)
     train, _ = _split(t)
     model = models.fit_onset_forest(models.with_class_weights(train, "target"), MODEL_FEATURES)
     model.write().overwrite().save(path or forest_path(spark, data_dir))
@@ -32,26 +34,28 @@ def train_onset_forest(spark: SparkSession, data_dir: str, path: str | None = No
 
 def onset_model_training(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train the onset forest, save it and score the test period."""
-    model = train_onset_forest(spark, data_dir)
-    _, test = _split(build_model_table(spark, data_dir))
+    table = build_model_table(spark, data_dir)
+    model = train_onset_forest(spark, data_dir, table=table)
+    _, test = _split(table)
     return models.score_onset(model, test).select("zone", "date", "target", "probability", "prediction")
 
 
-def _saved_forest(spark: SparkSession, data_dir: str):
+def _saved_forest(spark: SparkSession, data_dir: str, table: DataFrame):
     from pyspark.ml import PipelineModel
 
     path = forest_path(spark, data_dir)
     try:
         return PipelineModel.load(path)
     except Exception:
-        train_onset_forest(spark, data_dir, path)
+        train_onset_forest(spark, data_dir, path, table)
         return PipelineModel.load(path)
 
 
 def onset_risk_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every model-table row with the saved onset model."""
-    model = _saved_forest(spark, data_dir)
-    scored = models.score_onset(model, build_model_table(spark, data_dir))
+    table = build_model_table(spark, data_dir)
+    model = _saved_forest(spark, data_dir, table)
+    scored = models.score_onset(model, table)
     return scored.select(
         "zone", "date", "probability",
         F.concat(F.format_number(F.col("probability") * 100, 1), F.lit("%")).alias("probability_text"),

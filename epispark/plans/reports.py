@@ -10,7 +10,9 @@ from epispark.functions import parse_date_with_format, split_numeric
 from epispark.operators import cleaning
 from epispark.operators.cleaning import ZONE_METRICS
 from epispark.plans import inputs, sqlparts
+from epispark.session import job_dir
 from epispark.sources import read_table
+from epispark.sources.sinks import write_table
 
 
 def clean_zone_names(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,20 +41,52 @@ def split_numeric_values(spark: SparkSession, data_dir: str) -> DataFrame:
     return counted.select("value_raw", num.alias("value_numeric"), text.alias("value_text"), "n_rows")
 
 
-def route_report_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report lines and distinct ids per source file and route."""
-    return cleaning.route_counts(inputs.clean_reports(spark, data_dir))
+ROUTED_COLUMNS = inputs.REPORT_COLUMNS + ["zone", "date", "metric", "value", "route"]
 
 
-def ingest_case_reports(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The clean long table: one value per (zone, date, metric) of valid lines."""
-    clean = inputs.clean_reports(spark, data_dir)
-    return cleaning.latest_per_key(clean.where(F.col("route") == cleaning.ROUTE_VALID))
+def land_routed_lines(spark: SparkSession, data_dir: str, out: str) -> DataFrame:
+    """Clean and route every report line once and write them partitioned by
+    route: ``route=valid``, the quarantined ``route=no_zone`` and
+    ``route=no_date`` lines with their raw columns, and ``route=national``
+    apart. Returns the stored lines."""
+    clean = inputs.clean_reports(spark, data_dir).select(*ROUTED_COLUMNS)
+    return write_table(clean, f"{out}/report_lines", ["route"])
 
 
-def build_zone_panel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sparse zone x day panel with a nullable column per report metric."""
-    return inputs.zone_panel(spark, data_dir)
+def land_reports(spark: SparkSession, data_dir: str, out: str) -> dict[str, DataFrame]:
+    """Write the routed lines, then from the stored lines the clean long
+    table, the national series and the row counts per route."""
+    lines = land_routed_lines(spark, data_dir, out)
+    valid = lines.where(F.col("route") == cleaning.ROUTE_VALID)
+    national = lines.where((F.col("route") == cleaning.ROUTE_NATIONAL) & F.col("date").isNotNull())
+    return {
+        "report_lines": lines,
+        "clean_reports": write_table(cleaning.latest_per_key(valid), f"{out}/clean_reports"),
+        "national_reports": write_table(cleaning.latest_per_key(national), f"{out}/national_reports"),
+        "route_counts": write_table(cleaning.route_counts(lines), f"{out}/route_counts"),
+    }
+
+
+def route_report_rows(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Report lines and distinct ids per source file and route; each route's
+    lines are written to their own folder of the routed table."""
+    out = out_dir or job_dir(spark, "route_report_rows", data_dir)
+    lines = land_routed_lines(spark, data_dir, out)
+    return write_table(cleaning.route_counts(lines), f"{out}/route_counts")
+
+
+def ingest_case_reports(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The clean long table: one value per (zone, date, metric) of valid
+    lines, written with the quarantined, national and per-route tables."""
+    out = out_dir or job_dir(spark, "ingest_case_reports", data_dir)
+    return land_reports(spark, data_dir, out)["clean_reports"]
+
+
+def build_zone_panel(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Sparse zone x day panel with a nullable column per report metric,
+    written partitioned by date."""
+    out = out_dir or job_dir(spark, "build_zone_panel", data_dir)
+    return write_table(inputs.zone_panel(spark, data_dir), f"{out}/zone_panel", ["date"])
 
 
 def drop_sparse_columns(spark: SparkSession, data_dir: str) -> DataFrame:

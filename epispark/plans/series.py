@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from epispark.operators import cleaning, panel, timeseries as ts
 from epispark.operators.timeseries import series_window
 from epispark.plans import inputs, sqlparts
+from epispark.session import job_dir
+from epispark.sources.sinks import write_table
 
 CUMULATIVE_METRICS = [
     "cumulative_suspected_cases", "cumulative_confirmed_cases",
@@ -31,15 +33,36 @@ def spine(spark: SparkSession, data_dir: str) -> tuple[DataFrame, object]:
     return dense, hi
 
 
-def build_dense_spine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every panel zone x day with filled counts, the 7-over-7 growth ratio
-    and the censored seven-day onset label."""
+def dense_spine_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The scored spine as a plan, not yet written."""
     dense, hi = spine(spark, data_dir)
     out = ts.rt_proxy_incidence(dense, "new_cases", 7)
     out = ts.label_next_days(out, "new_cases", 7, last_date=hi)
     return out.select("zone", "date", "cum_confirmed", "new_cases", "rt_proxy", "rt_imputed", "label", "censored")
 
 
+def build_dense_spine(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Every panel zone x day with filled counts, the 7-over-7 growth ratio
+    and the censored seven-day onset label. Writes the spine, and beside it
+    the censored and usable row counts by label."""
+    out = out_dir or job_dir(spark, "build_dense_spine", data_dir)
+    stored = write_table(dense_spine_plan(spark, data_dir), f"{out}/spine")
+    write_table(balance(stored), f"{out}/label_counts")
+    return stored
+
+
+def balance(s: DataFrame) -> DataFrame:
+    """Rows per (censored, label) and each usable group's share of the
+    usable rows."""
+    counts = s.groupBy("censored", "label").agg(F.count(F.lit(1)).alias("n_rows"))
+    # at most four (censored, label) groups, so one window over them is tiny
+    usable = F.sum(F.when(~F.col("censored"), F.col("n_rows"))).over(Window.partitionBy())
+    return counts.select(
+        "censored", "label", "n_rows",
+        F.when(~F.col("censored"), F.try_divide(F.col("n_rows").cast("double"), usable)).alias("share"),
+    )
+
+
 def rt_proxy_incidence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Seven-day over previous seven-day growth of new confirmed cases."""
     dense, _ = spine(spark, data_dir)
@@ -54,14 +77,7 @@ def label_next_days(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def label_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Censored and usable row counts of the spine, and class shares."""
-    s = build_dense_spine(spark, data_dir)
-    counts = s.groupBy("censored", "label").agg(F.count(F.lit(1)).alias("n_rows"))
-    # at most four (censored, label) groups, so one window over them is tiny
-    usable = F.sum(F.when(~F.col("censored"), F.col("n_rows"))).over(Window.partitionBy())
-    return counts.select(
-        "censored", "label", "n_rows",
-        F.when(~F.col("censored"), F.try_divide(F.col("n_rows").cast("double"), usable)).alias("share"),
-    )
+    return balance(dense_spine_plan(spark, data_dir))
 
 
 def rt_proxy_cumulative(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -145,10 +161,19 @@ def missing_report_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     return ts.missing_dates(clean.select("date"))
 
 
-def fallback_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Persistence forecast of each zone's last case level for seven days."""
-    cols = ["cumulative_suspected_cases", "cumulative_confirmed_cases", "new_suspected_cases", "new_confirmed_cases"]
-    return ts.persistence_forecast(inputs.zone_panel(spark, data_dir), cols, 7)
+FORECAST_INPUTS = ["cumulative_suspected_cases", "cumulative_confirmed_cases", "new_suspected_cases", "new_confirmed_cases"]
+
+
+def forecast_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The persistence forecast as a plan, not yet written."""
+    return ts.persistence_forecast(inputs.zone_panel(spark, data_dir), FORECAST_INPUTS, 7)
+
+
+def fallback_forecast(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Persistence forecast of each zone's last case level for seven days,
+    written to the predictions table by full refresh."""
+    out = out_dir or job_dir(spark, "fallback_forecast", data_dir)
+    return write_table(forecast_plan(spark, data_dir), f"{out}/predictions")
 
 
 # Reference SQL (DuckDB, over the tables as views of the same names).

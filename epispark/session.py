@@ -20,3 +20,12 @@ def work_dir(spark: SparkSession) -> str:
         conf = f"{base}/epispark_work"
         spark.sparkContext.setCheckpointDir(conf)
     return conf.rstrip("/")
+
+
+def job_dir(spark: SparkSession, job: str, data_dir: str) -> str:
+    """Stable output folder of one job over one data folder, under the
+    shared work folder; a rerun overwrites the same tables."""
+    import hashlib
+
+    tag = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
+    return f"{work_dir(spark)}/jobs/{job}/{tag}"

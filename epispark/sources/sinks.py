@@ -25,6 +25,20 @@ def remove_own_path(spark: SparkSession, path: str) -> None:
         fs.delete(p, True)
 
 
+def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
+    """Full refresh of the Parquet table at ``path``; returns the stored table.
+
+    The table is read back with the schema it was written with, so an empty
+    result (no data files) still reads, and columns keep their order when
+    some are partition columns.
+    """
+    w = df.write.mode("overwrite")
+    if partition_by:
+        w = w.partitionBy(*partition_by)
+    w.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
+
+
 def export_csv(df: DataFrame, path: str, order: list[str]) -> None:
     """Headed CSV folder with rows globally sorted by ``order``.
 
