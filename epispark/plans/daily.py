@@ -11,7 +11,7 @@ from epispark.operators.panel import panel_from_long
 from epispark.operators.timeseries import persistence_forecast
 from epispark.plans import features, geography, inputs, mobility, narratives, reports, series
 from epispark.session import job_dir
-from epispark.sources.sinks import export_csv, write_table
+from epispark.sources.sinks import export_csv, publish_table, write_table
 
 PANEL_SCHEMA = "zone string, date date, " + ", ".join(f"{m} double" for m in ZONE_METRICS)
 
@@ -59,3 +59,33 @@ def daily_surveillance_run(spark: SparkSession, data_dir: str, out_dir: str | No
             F.lit(name).alias("table"), "n_rows", F.lit(f"{out}/{name}").alias("path"))
         report = one if report is None else report.unionByName(one)
     return report
+
+
+def serving_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    """The tables the serving side reads, keyed by ``(health_zone, date)``:
+    the training table, the onset-model table and the seven-day predictions."""
+    panel = inputs.zone_panel(spark, data_dir)
+    tables = {
+        "training_table": features.build_training_table(spark, data_dir, panel=panel),
+        "model_table": features.model_table_from_panel(spark, data_dir, panel),
+        "predictions": persistence_forecast(panel, series.FORECAST_INPUTS, 7),
+    }
+    return {name: df.withColumnRenamed("zone", "health_zone") for name, df in tables.items()}
+
+
+def sync_serving_tables(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Publish the serving tables to the serving store by full refresh.
+
+    Each table is truncated and refilled when its stored columns match,
+    else recreated (see ``publish_table``). Returns one row per table with
+    the action taken, the stored row count and the path.
+    """
+    store = (store_dir or f"{job_dir(spark, 'sync_serving_tables', data_dir)}/serving").rstrip("/")
+    report = None
+    for name, df in serving_tables(spark, data_dir).items():
+        path = f"{store}/{name}"
+        action = publish_table(df, path)
+        one = spark.read.parquet(path).agg(F.count(F.lit(1)).alias("n_rows")).select(
+            F.lit(name).alias("table"), F.lit(action).alias("action"), "n_rows", F.lit(path).alias("path"))
+        report = one if report is None else report.unionByName(one)
+    return report

@@ -68,6 +68,28 @@ def replace_table(spark: SparkSession, df: DataFrame, path: str, partition_by: l
     remove_own_path(spark, staging)
 
 
+def publish_table(df: DataFrame, path: str, key_prefix: tuple[str, ...] = ("health_zone", "date")) -> str:
+    """Full refresh of a serving table kept as Parquet at ``path``.
+
+    When a table exists whose column names equal the frame's and start with
+    the key columns, it is truncated and refilled: the rows are replaced and
+    the stored column types are kept (the new rows are cast to them).
+    Otherwise the table is created, or recreated with the frame's schema.
+    Only the stored schema is read, never its rows, so the overwrite does
+    not read the path it replaces. Returns ``created``, ``truncated`` or
+    ``recreated``.
+    """
+    spark = df.sparkSession
+    cols = [c.lower() for c in df.columns]
+    stored = spark.read.parquet(path).schema if path_exists(spark, path) else None
+    same = (stored is not None and [f.name.lower() for f in stored.fields] == cols
+            and tuple(cols[: len(key_prefix)]) == key_prefix)
+    if same:
+        df = df.select(*[df[c].cast(f.dataType).alias(f.name) for c, f in zip(df.columns, stored.fields)])
+    df.write.mode("overwrite").parquet(path)
+    return "created" if stored is None else ("truncated" if same else "recreated")
+
+
 def sync_table(df: DataFrame, url: str, table: str, properties: dict | None = None,
                key_prefix: tuple[str, ...] = ("health_zone", "date")) -> str:
     """Full refresh of a database table over JDBC.

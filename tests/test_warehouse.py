@@ -76,3 +76,21 @@ def test_fact_od_resolves_both_ends(spark):
     assert out[1].value_numeric == 0.0 and out[1].date_key == "20260501" and out[1].metric_key == "mobility:trips"
     assert out[2].value_text == "NaN" and out[2].origin_geog_id == "zone:Z2" and out[2].date_key is None
     assert out[2].snapshot_key == "mobility:mobility__trips_20260101_b2__static.matrix.csv"
+
+
+def test_publish_table_truncates_matching_and_recreates_changed(spark, scratch):
+    from epispark.sources.sinks import publish_table
+
+    path = f"{scratch}/serving/model_table"
+    first = spark.createDataFrame([("Beni", "2026-05-01", 1)], "health_zone string, date string, value int")
+    assert publish_table(first, path) == "created"
+    # same columns, wider type: rows replaced, stored column type kept
+    again = spark.createDataFrame([("Goma", "2026-05-02", 2.0)], "health_zone string, date string, value double")
+    assert publish_table(again, path) == "truncated"
+    stored = spark.read.parquet(path)
+    assert dict(stored.dtypes)["value"] == "int"
+    assert [tuple(r) for r in stored.collect()] == [("Goma", "2026-05-02", 2)]
+    changed = spark.createDataFrame([("Goma", "2026-05-02", 2.0, "x")],
+                                    "health_zone string, date string, value double, note string")
+    assert publish_table(changed, path) == "recreated"
+    assert spark.read.parquet(path).columns == ["health_zone", "date", "value", "note"]
