@@ -62,6 +62,28 @@ def canonicalize(df: DataFrame, cleaned_col: str, aliases: DataFrame, out_col: s
     return out.drop("alias_key", "alias_canonical")
 
 
+def attach_canonical_zone(df: DataFrame, col: str, aliases: DataFrame, out: str) -> DataFrame:
+    """Add ``out``, the canonical zone of the raw name in ``col``.
+
+    The name rules run once per distinct spelling, and the resulting lookup
+    (sized by the spellings, not the rows) is joined back; Spark broadcasts
+    it when its measured size allows and shuffle-joins it otherwise.
+    """
+    names = df.select(col).where(F.col(col).isNotNull()).distinct()
+    names = canonicalize(names.withColumn("_cleaned", clean_zone(col)), "_cleaned", aliases, out)
+    names = names.select(F.col(col).alias("_spelling"), out)
+    return df.join(names, df[col] == names["_spelling"], "left").drop("_spelling")
+
+
+def attach_parsed_date(df: DataFrame, col: str, out: str = "date") -> DataFrame:
+    """Add ``out``, the date read from the raw text in ``col``, parsed once
+    per distinct text and joined back (a lookup sized by the calendar and
+    the formats)."""
+    texts = df.select(col).where(F.col(col).isNotNull()).distinct()
+    texts = texts.select(F.col(col).alias("_date_text"), parse_date(col).alias(out))
+    return df.join(texts, df[col] == texts["_date_text"], "left").drop("_date_text")
+
+
 def metric_of(source_file: Column | str) -> Column:
     """Metric named by a report file: the text between the first ``__`` and ``.csv``."""
     c = F.col(source_file) if isinstance(source_file, str) else source_file
@@ -74,15 +96,19 @@ def clean_reports(reports: DataFrame, aliases: DataFrame) -> DataFrame:
     Adds ``zone`` (canonical name, ``NATIONAL`` for national files), ``date``,
     ``metric`` (national files lose their ``national_`` prefix), ``value`` and
     ``route``: ``national``, ``no_zone``, ``no_date`` or ``valid``.
+
+    The text rules run once per distinct zone spelling and per distinct date
+    text, not once per line: both lookups are sized by the vocabulary of
+    the sources (thousands of entries), so Spark broadcasts them when their
+    measured size allows (and shuffle-joins otherwise), and the report lines
+    only pay a hash lookup. A hot zone therefore costs nothing extra.
     """
     is_national = F.startswith(F.col("source_file"), F.lit(NATIONAL_FILE_PREFIX))
-    base = reports.withColumn("_cleaned", clean_zone("zone_raw"))
-    out = canonicalize(base, "_cleaned", aliases, "_zone")
+    out = attach_parsed_date(attach_canonical_zone(reports, "zone_raw", aliases, "_zone"), "report_date_raw")
     metric = metric_of("source_file")
     return (
         out.withColumn("is_national", is_national)
         .withColumn("zone", F.when(F.col("is_national"), F.lit(NATIONAL_ZONE)).otherwise(F.col("_zone")))
-        .withColumn("date", parse_date("report_date_raw"))
         .withColumn("metric", F.when(F.col("is_national"), F.regexp_replace(metric, "^national_", "")).otherwise(metric))
         .withColumn("value", plain_number("value_raw"))
         .withColumn(
@@ -92,7 +118,7 @@ def clean_reports(reports: DataFrame, aliases: DataFrame) -> DataFrame:
             .when(F.col("date").isNull(), F.lit(ROUTE_NO_DATE))
             .otherwise(F.lit(ROUTE_VALID)),
         )
-        .drop("_cleaned", "_zone", "is_national")
+        .drop("_zone", "is_national")
     )
 
 

@@ -16,8 +16,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 import epispark.functions.lexicon as lexicon
-from epispark.functions import clean_zone, strip_ws
-from epispark.operators.cleaning import canonicalize
+from epispark.functions import strip_ws
+from epispark.operators.cleaning import attach_canonical_zone
 
 # models and their helpers travel to Python workers by value
 cloudpickle.register_pickle_by_value(lexicon)
@@ -72,7 +72,7 @@ def ingest_notes(notes: DataFrame, aliases: DataFrame) -> DataFrame:
         "narrative_id", "source_file", "zone_raw", pillar_of("source_file").alias("pillar"),
         date.alias("date"), text.alias("raw_text"),
     ).where(F.col("pillar").isNotNull() & F.col("raw_text").isNotNull() & (F.col("raw_text") != ""))
-    base = canonicalize(base.withColumn("_cleaned", clean_zone("zone_raw")), "_cleaned", aliases, "zone")
+    base = attach_canonical_zone(base, "zone_raw", aliases, "zone")
     return base.select("narrative_id", "zone", "date", "pillar", "source_file", "raw_text")
 
 
