@@ -105,11 +105,12 @@ def fit_one_class(train: DataFrame, cols: list[str], nu: float = 0.05, gamma: fl
     rng = np.random.default_rng(seed)
     W = rng.normal(0.0, np.sqrt(2.0 * gamma), size=(n_features, len(cols)))
     b = rng.uniform(0.0, 2.0 * np.pi, size=n_features)
-    data = train.select(*cols).cache()
+    # the passes re-read a checkpointed copy of the training matrix, so a lost
+    # executor costs a re-read, not a recomputation of the features
+    data = train.select(*cols).checkpoint(eager=True)
     # start from the kernel mean embedding: every row weighted equally
     n, _, total = _partial_sums(data, cols, W, b, np.zeros(n_features), np.inf)
     if n == 0:
-        data.unpersist()
         raise ValueError("no training rows for the one-class model")
     w = total / n
     rho = float(np.dot(w, w))
@@ -126,7 +127,6 @@ def fit_one_class(train: DataFrame, cols: list[str], nu: float = 0.05, gamma: fl
     m = _margins(data, cols, model)
     q = m.agg(F.percentile("_margin", F.lit(nu)).alias("q")).first()["q"]
     model.rho = float(q)
-    data.unpersist()
     return model
 
 

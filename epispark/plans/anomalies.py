@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from epispark.operators import anomaly, geo, models, panel, timeseries as ts
 from epispark.plans import inputs
 from epispark.plans.features import TRAIN_CUTOFF
-from epispark.session import work_dir
+from epispark.session import job_dir, work_dir
+from epispark.sources.sinks import write_table
 
 ANOMALY_FEATURES = ["cum_confirmed_rate", "new_cases_rate", "cum_suspected_rate", "rt_proxy", "min_minutes"]
 
@@ -49,19 +50,23 @@ def anomaly_detection_run(spark: SparkSession, data_dir: str) -> DataFrame:
     for c, (m, s) in params.items():
         z = z.withColumn(f"z_{c}", (F.col(c) - F.lit(m)) / F.lit(s))
     zcols = [f"z_{c}" for c in ANOMALY_FEATURES]
+    work_dir(spark)  # makes sure a checkpoint folder is set for the fit
     model = anomaly.fit_one_class(z.where(train), zcols, nu=0.05, gamma=0.005)
-    tag = data_dir.rstrip("/").replace("/", "_")
-    base = f"{work_dir(spark)}/models/anomaly/{tag}"
+    base = job_dir(spark, "anomaly_detection_run", data_dir)
     spark.createDataFrame([(c, m, s) for c, (m, s) in params.items()], "feature string, mean double, sd double") \
         .write.mode("overwrite").parquet(f"{base}/scaler")
     spark.createDataFrame([(model.to_json(),)], "model string").write.mode("overwrite").json(f"{base}/model")
     scored = anomaly.score_one_class(z.select("zone", "date", "split", *zcols), model)
-    return scored.select("zone", "date", "split", "prediction", "anomaly_score")
+    stored = write_table(scored.select("zone", "date", "split", "prediction", "anomaly_score"), f"{base}/scored")
+    flagged = stored.where((F.col("split") == "test") & (F.col("prediction") == -1))
+    # a global sort: part files hold ascending score ranges, most negative first
+    flagged.orderBy("anomaly_score", "zone", "date").write.mode("overwrite").parquet(f"{base}/flagged_test_rows")
+    return stored
 
 
 def top_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flagged test zone-days, most anomalous first, with flagged counts."""
-    scored = anomaly_detection_run(spark, data_dir).cache()
+    scored = anomaly_detection_run(spark, data_dir)
     n_train = scored.agg(F.count_if((F.col("split") == "train") & (F.col("prediction") == -1))).scalar()
     n_test = scored.agg(F.count_if((F.col("split") == "test") & (F.col("prediction") == -1))).scalar()
     flagged = scored.where((F.col("split") == "test") & (F.col("prediction") == -1))
