@@ -117,17 +117,24 @@ FROM ok GROUP BY prov
 UNION ALL
 SELECT 'zone:' || code, 'zone', name, prov, code, 'province:' || prov, CAST(feature_pos AS INTEGER) FROM ok"""
 
-GEOGRAPHY_KEYS_SQL = f"""geography AS ({DIM_GEOGRAPHY_SQL}),
+def geography_keys_sql(prefer: str = "province") -> str:
+    """CTEs ``exact_keys`` and ``nocase_keys``: name keys of the geography
+    resolved to one id, national first, then the preferred level."""
+    prov, zone = (1, 2) if prefer == "province" else (2, 1)
+    return f"""geography AS ({DIM_GEOGRAPHY_SQL}),
 geo_keys AS (
   SELECT geog_name AS key, geog_id, 0 AS tier, 0 AS ord FROM geography WHERE geog_level = 'national'
-  UNION ALL SELECT geog_name, geog_id, 1, sort_order FROM geography WHERE geog_level = 'province'
-  UNION ALL SELECT geog_name || ' (province)', geog_id, 1, sort_order FROM geography WHERE geog_level = 'province'
-  UNION ALL SELECT geog_name, geog_id, 2, sort_order FROM geography WHERE geog_level = 'zone'
-  UNION ALL SELECT geog_name || ' (' || province_name || ')', geog_id, 2, sort_order FROM geography
+  UNION ALL SELECT geog_name, geog_id, {prov}, sort_order FROM geography WHERE geog_level = 'province'
+  UNION ALL SELECT geog_name || ' (province)', geog_id, {prov}, sort_order FROM geography WHERE geog_level = 'province'
+  UNION ALL SELECT geog_name, geog_id, {zone}, sort_order FROM geography WHERE geog_level = 'zone'
+  UNION ALL SELECT geog_name || ' (' || province_name || ')', geog_id, {zone}, sort_order FROM geography
             WHERE geog_level = 'zone'),
 exact_keys AS (SELECT key, arg_min(geog_id, (tier, ord)) AS geog_id FROM geo_keys GROUP BY key),
 nocase_keys AS (SELECT lower(key) AS lkey, arg_min(geog_id, (tier, ord)) AS geog_id FROM geo_keys GROUP BY lower(key))"""
 
+
+GEOGRAPHY_KEYS_SQL = geography_keys_sql("province")
+
 RESOLVE_GEOGRAPHY_SQL = f"""WITH {GEOGRAPHY_KEYS_SQL},
 places AS (SELECT {sqlparts.trim_ws('zone_raw')} AS place, count(*) AS n_rows FROM case_reports
            WHERE zone_raw IS NOT NULL GROUP BY 1)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from epispark.functions import plain_number
 from epispark.operators import mobility
 from epispark.operators.panel import static_lines
-from epispark.plans import inputs
+from epispark.plans import inputs, sqlparts
 from epispark.sources import read_table
 
 FLOW_COLUMNS = ["flow_id", "matrix_file", "flow_date", "row_pos", "col_pos", "origin_label", "destination_label", "cell_raw"]
@@ -63,3 +63,36 @@ def duplicate_column_check(spark: SparkSession, data_dir: str) -> DataFrame:
         F.coalesce("n_disagree", F.lit(0)).alias("n_disagree"), "max_abs_diff",
         F.coalesce("agree", F.lit(True)).alias("agree"),
     )
+
+
+# Reference SQL (DuckDB, over the tables as views of the same names).
+
+SOURCE_COVERAGE_SQL = f"""WITH f AS (
+  SELECT matrix_file, row_pos, col_pos, {sqlparts.plain_number('cell_raw')} IS NULL AS missing,
+         {sqlparts.trim_ws('origin_label')} AS o, {sqlparts.trim_ws('destination_label')} AS d
+  FROM mobility_flows),
+per AS (SELECT matrix_file, count(DISTINCT row_pos) AS n_rows, count(DISTINCT col_pos) AS n_cols, count(*) AS n_cells,
+               count(*) FILTER (WHERE missing) AS n_missing, count(DISTINCT o) AS n_origins,
+               count(DISTINCT d) AS n_destinations
+        FROM f GROUP BY matrix_file),
+os AS (SELECT DISTINCT matrix_file, o AS l FROM f),
+ds AS (SELECT DISTINCT matrix_file, d AS l FROM f),
+diff AS (SELECT matrix_file, count(*) AS n FROM (
+           (SELECT * FROM os EXCEPT SELECT * FROM ds) UNION ALL (SELECT * FROM ds EXCEPT SELECT * FROM os))
+         GROUP BY matrix_file)
+SELECT per.*, n_rows = n_cols AND coalesce(diff.n, 0) = 0 AS square, contains(matrix_file, '__static') AS is_static
+FROM per LEFT JOIN diff USING (matrix_file)"""
+
+MOBILITY_DAILY_EDGES_SQL = f"""{sqlparts.with_ctes("alias_lookup")},
+valid AS (SELECT * FROM (
+            SELECT flow_date, regexp_extract(matrix_file, 'mobility__(.*?)__', 1) AS kind, origin_label,
+                   destination_label, {sqlparts.plain_number('cell_raw')} AS value
+            FROM mobility_flows WHERE NOT contains(matrix_file, '__static'))
+          WHERE value IS NOT NULL),
+labels AS (SELECT DISTINCT l FROM (SELECT origin_label AS l FROM valid UNION ALL SELECT destination_label FROM valid)),
+names AS (SELECT c.l, coalesce(a.alias_canonical, c.cleaned) AS name
+          FROM (SELECT l, {sqlparts.clean_zone(sqlparts.label_name('l'))} AS cleaned FROM labels) c
+          LEFT JOIN alias_lookup a ON a.alias_key = c.cleaned)
+SELECT v.flow_date, v.kind, o.name AS origin, d.name AS destination, sum(v.value) AS value, count(*) AS n_cells
+FROM valid v JOIN names o ON o.l = v.origin_label JOIN names d ON d.l = v.destination_label
+GROUP BY v.flow_date, v.kind, o.name, d.name"""

@@ -74,6 +74,23 @@ def date_format(x: str) -> str:
     return "(CASE " + " ".join(f"WHEN {d} IS NOT NULL THEN '{n}'" for n, d in _date_tries(x)) + " END)"
 
 
+def label_name(x: str) -> str:
+    """A matrix header without a trailing '(...)' or '.<digits>' copy
+    marker, underscores read as spaces."""
+    c = trim_ws(x)
+    c = rf"regexp_replace({c}, '\.\d+$', '')"
+    c = rf"regexp_replace({c}, '\s*\([^()]*\)$', '')"
+    c = rf"regexp_replace({c}, '\.\d+$', '')"
+    return f"replace({c}, '_', ' ')"
+
+
+def split_numeric(x: str) -> tuple[str, str]:
+    """``(value_numeric, value_text)`` of a trimmed raw value: commas are
+    thousands separators; a non-number keeps its text; blank gives nulls."""
+    num = plain_number(f"replace({x}, ',', '')")
+    return num, f"(CASE WHEN {num} IS NULL AND {x} <> '' THEN {x} END)"
+
+
 def metric_of(x: str) -> str:
     return rf"regexp_extract({x}, '^.*?__(.*?)(\.csv)?$', 1)"
 
