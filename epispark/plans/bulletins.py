@@ -51,3 +51,39 @@ def bulletin_briefing(spark: SparkSession, data_dir: str) -> DataFrame:
         "bulletin_id", "total_cases", "total_deaths", "case_fatality_ratio", "affected_zones", "severity_flags",
         "cross_border", bl.briefing_sentence().alias("summary"),
     )
+
+
+# Reference SQL (DuckDB, over the tables as views of the same names).
+
+_COUNT = r"(?:^|[^\d.,])(\d{1,3}(?:[, ]\d{3})+|\d+) "
+
+
+def _stated_count_sql(phrase: str) -> str:
+    raw = f"regexp_extract(body_ws, '(?i){_COUNT}{phrase}', 1)"
+    return f"(CASE WHEN {raw} <> '' THEN TRY_CAST(regexp_replace({raw}, '[, ]', '', 'g') AS BIGINT) END)"
+
+
+BULLETIN_COUNTS_SQL = f"""WITH b AS (SELECT bulletin_id, file_name, regexp_replace(body, '\\s+', ' ', 'g') AS body_ws FROM bulletins),
+c AS (SELECT bulletin_id, file_name, {_stated_count_sql('confirmed cases')} AS total_cases,
+             {_stated_count_sql('deaths')} AS total_deaths FROM b)
+SELECT bulletin_id, file_name, total_cases, total_deaths,
+       CASE WHEN total_cases <> 0 AND total_deaths <> 0 THEN round_even(total_deaths * 100.0 / total_cases, 1) END
+         AS case_fatality_ratio
+FROM c"""
+
+LATEST_BULLETIN_SQL = f"""WITH counts AS ({BULLETIN_COUNTS_SQL})
+SELECT * FROM counts ORDER BY file_name DESC LIMIT 1"""
+
+
+def _terms_sql(terms: list[str]) -> str:
+    listed = ", ".join(f"'{t}'" for t in sorted(set(terms)))
+    return f"list_filter([{listed}], lambda t: contains(low, t))"
+
+
+TAG_BULLETIN_TERMS_SQL = f"""WITH b AS (SELECT bulletin_id, lower(regexp_replace(body, '\\s+', ' ', 'g')) AS low FROM bulletins),
+z AS (SELECT DISTINCT zone_name FROM health_zones WHERE zone_name IS NOT NULL AND zone_name <> ''),
+hits AS (SELECT b.bulletin_id, list_sort(list_distinct(list(z.zone_name))) AS zones
+         FROM b JOIN z ON contains(b.low, lower(z.zone_name)) GROUP BY b.bulletin_id)
+SELECT b.bulletin_id, coalesce(h.zones, []) AS zones, {_terms_sql(bl.SEVERITY_TERMS)} AS severity,
+       {_terms_sql(bl.BORDER_TERMS)} AS border
+FROM b LEFT JOIN hits h USING (bulletin_id)"""

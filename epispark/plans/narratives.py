@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from epispark.operators import narratives as nv
-from epispark.plans import inputs
+from epispark.plans import inputs, sqlparts
 from epispark.sources import read_table
 
 
@@ -55,3 +55,22 @@ def narrative_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_digest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per date: all notes as zone lines, the count and a summary."""
     return nv.daily_digest(narrative_ingest(spark, data_dir)).select("date", "n_events", "digest", "summary")
+
+
+# Reference SQL (DuckDB, over the tables as views of the same names).
+
+_PILLAR_SQL = "(CASE " + " ".join(f"WHEN contains(source_file, '{p}') THEN '{p}'" for p in nv.PILLARS) + " END)"
+_DATE_TEXT = f"replace({sqlparts.trim_ws('date_raw')}, chr(65279), '')"
+
+NARRATIVE_INGEST_SQL = f"""{sqlparts.with_ctes("alias_lookup")},
+n AS (SELECT narrative_id, source_file, zone_raw, {_PILLAR_SQL} AS pillar,
+             {sqlparts.trim_ws("replace(text, chr(65279), '')")} AS raw_text,
+             coalesce(CASE WHEN regexp_matches({_DATE_TEXT}, '^\\d{{1,2}}-\\d{{1,2}}-\\d{{4}}$')
+                           THEN CAST(try_strptime({_DATE_TEXT}, '%d-%m-%Y') AS DATE) END,
+                      CASE WHEN regexp_matches({_DATE_TEXT}, '^\\d{{4}}-\\d{{1,2}}-\\d{{1,2}}$')
+                           THEN CAST(try_strptime({_DATE_TEXT}, '%Y-%m-%d') AS DATE) END) AS date
+      FROM narratives),
+kept AS (SELECT *, {sqlparts.clean_zone('zone_raw')} AS cleaned FROM n
+         WHERE pillar IS NOT NULL AND raw_text IS NOT NULL AND raw_text <> '')
+SELECT k.narrative_id, coalesce(a.alias_canonical, k.cleaned) AS zone, k.date, k.pillar, k.source_file, k.raw_text
+FROM kept k LEFT JOIN alias_lookup a ON a.alias_key = k.cleaned"""
