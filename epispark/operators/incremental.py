@@ -33,7 +33,9 @@ def upsert(stored: DataFrame, batch: DataFrame) -> DataFrame:
     in_stored = F.col("s_report_id").isNotNull()
     in_batch = F.col("b_report_id").isNotNull()
     batch_wins = in_batch & (~in_stored | (F.struct("b_ingested_at", "b_report_id") > F.struct("s_ingested_at", "s_report_id")))
-    pick = lambda c: F.when(batch_wins, F.col(f"b_{c}")).otherwise(F.col(f"s_{c}")).alias(c)
+    def pick(c: str):
+        return F.when(batch_wins, F.col(f"b_{c}")).otherwise(F.col(f"s_{c}")).alias(c)
+
     status = F.when(~in_stored, "inserted").when(batch_wins, "updated").otherwise("unchanged")
     return j.select(*KEYS, *[pick(c) for c in VALUE_COLS], status.alias("status"))
 

@@ -11,7 +11,9 @@ F_CUM = "sitrep__cumulative_confirmed_cases.csv"
 
 
 def _rows():
-    t = lambda d, h=0: dt.datetime(2026, 5, d, h)
+    def t(d, h=0):
+        return dt.datetime(2026, 5, d, h)
+
     return [
         (1, F_CUM, "Beni", None, "2026-05-01", "5", t(1)),
         (2, F_CUM, "beni", None, "2026-05-02", "6", t(2)),

@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from epispark.operators import timeseries as ts
 from epispark.operators.timeseries import series_window
 
-D = lambda day: dt.date(2026, 5, day)
+
+def D(day):
+    return dt.date(2026, 5, day)
 
 
 def test_forward_fill_and_leading(spark):
