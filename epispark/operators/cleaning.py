@@ -122,22 +122,47 @@ def clean_reports(reports: DataFrame, aliases: DataFrame) -> DataFrame:
     )
 
 
+_DEC = "decimal(38,0)"
+
+
+def _dec(value) -> Column:
+    return F.lit(str(value)).cast(_DEC)
+
+
+def arrival_order(df: DataFrame, ts_col: str = "ingested_at", id_col: str = "report_id") -> Column:
+    """One exact number that orders lines by ``(ingested_at, report_id)``.
+
+    ``micros * 10^20 + (report_id + 2^63)`` as ``decimal(38,0)``: strictly
+    monotone in the pair, and fixed-width, so ``max``/``max_by`` over it stay
+    in Spark's hash aggregate (a struct ordering key forces a sort-based
+    aggregate). A timestamp without time zone is read by its calendar
+    fields, so the key never depends on the session time zone.
+    """
+    ts = F.col(ts_col)
+    if dict(df.dtypes)[ts_col] == "timestamp_ntz":
+        day_micros = (F.hour(ts) * 3600 + F.minute(ts) * 60).cast(_DEC) * _dec(10**6) + (
+            F.date_part(F.lit("SECOND"), ts) * 1_000_000).cast(_DEC)
+        micros = F.unix_date(F.to_date(ts)).cast(_DEC) * _dec(86_400 * 10**6) + day_micros
+    else:
+        micros = F.unix_micros(ts).cast(_DEC)
+    return (micros * _dec(10**20) + (F.col(id_col).cast(_DEC) + _dec(2**63))).cast(_DEC)
+
+
 def latest_per_key(clean: DataFrame, keys=("zone", "date", "metric")) -> DataFrame:
     """Keep one value per key: the line with the latest ``ingested_at``, ties
     to the greater ``report_id``. Re-delivered copies count once in
     ``n_reports``.
 
-    One hash aggregate; ``max_by`` combines map-side, so a hot zone never
-    lands whole in one task before the partial aggregate.
+    Hash aggregates keyed by an exact arrival number; ``max_by`` combines
+    map-side, so a hot zone never lands whole in one task before the
+    partial aggregate.
     """
-    order = F.struct("ingested_at", "report_id")
-    return (
-        clean.groupBy(*keys)
-        .agg(
-            F.max_by(F.struct("value", "report_id", "ingested_at"), order).alias("w"),
-            F.count_distinct("report_id").alias("n_reports"),
-        )
-        .select(*keys, "w.value", "w.report_id", "w.ingested_at", "n_reports")
+    order = arrival_order(clean)
+    return clean.groupBy(*keys).agg(
+        F.max_by("value", order).alias("value"),
+        F.max_by("report_id", order).alias("report_id"),
+        F.max_by("ingested_at", order).alias("ingested_at"),
+        F.count_distinct("report_id").alias("n_reports"),
     )
 
 

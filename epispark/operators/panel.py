@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from epispark.functions import clean_zone, plain_number
-from epispark.operators.cleaning import ROUTE_VALID, ZONE_METRICS, canonicalize
+from epispark.operators.cleaning import ROUTE_VALID, ZONE_METRICS, arrival_order, canonicalize
 
 STATIC_METRICS = [
     "pop_count",
@@ -35,7 +35,7 @@ def zone_panel(clean: DataFrame, metrics: list[str] | None = None) -> DataFrame:
     """
     metrics = metrics or ZONE_METRICS
     valid = clean.where(F.col("route") == ROUTE_VALID)
-    order = F.struct("ingested_at", "report_id")
+    order = arrival_order(valid)
     aggs = [F.max_by("value", F.when(F.col("metric") == m, order)).alias(m) for m in metrics]
     # rows of metrics outside the list still make a (zone, date) row
     return valid.groupBy("zone", "date").agg(*aggs)

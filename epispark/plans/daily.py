@@ -43,7 +43,7 @@ def daily_surveillance_run(spark: SparkSession, data_dir: str, out_dir: str | No
     def put(name, df, part=None):
         written[name] = write_table(df, f"{out}/{name}", part)
 
-    put("zone_panel", panel_from_long(landed["clean_reports"]), ["date"])
+    put("zone_panel", reports.by_date(panel_from_long(landed["clean_reports"])), ["date"])
     panel = written["zone_panel"]
     edges = inputs.travel_edges(spark, data_dir)
     put("nearest_active_zone", geo.nearest_active_zone(edges, geo.active_zones(panel)))

@@ -86,7 +86,14 @@ def build_zone_panel(spark: SparkSession, data_dir: str, out_dir: str | None = N
     """Sparse zone x day panel with a nullable column per report metric,
     written partitioned by date."""
     out = out_dir or job_dir(spark, "build_zone_panel", data_dir)
-    return write_table(inputs.zone_panel(spark, data_dir), f"{out}/zone_panel", ["date"])
+    return write_table(by_date(inputs.zone_panel(spark, data_dir)), f"{out}/zone_panel", ["date"])
+
+
+def by_date(panel: DataFrame) -> DataFrame:
+    """The panel hash-partitioned by date, so a write partitioned by date
+    makes one file per day instead of one per task and day. A day holds at
+    most one row per zone, so no task gets an outsized share."""
+    return panel.repartition("date")
 
 
 def drop_sparse_columns(spark: SparkSession, data_dir: str) -> DataFrame:

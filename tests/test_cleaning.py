@@ -120,3 +120,31 @@ def test_travel_labels_keep_first_duplicate(spark, aliases):
     out = geo.repair_travel_labels(travel, aliases).collect()
     assert {(r.origin_pos, r.destination_pos) for r in out} == {(1, 1), (1, 2), (2, 1), (2, 2)}
     assert {r.origin for r in out} == {"Beni", "Nia Nia"}
+
+
+def test_arrival_order_is_exact_and_zone_free(spark):
+    import datetime as dt
+
+    from pyspark.sql import functions as F
+
+    from epispark.operators.cleaning import arrival_order
+
+    # made-up arrivals: equal times with different ids, sub-second gaps,
+    # times before 1970 and negative ids
+    rows = [
+        (1, dt.datetime(2026, 5, 1, 10, 0, 0, 1), 5),
+        (2, dt.datetime(2026, 5, 1, 10, 0, 0, 1), 7),
+        (3, dt.datetime(2026, 5, 1, 10, 0, 0, 0), 9),
+        (4, dt.datetime(1969, 12, 31, 23, 59, 59, 999999), 2**62),
+        (5, dt.datetime(1969, 12, 31, 23, 59, 59, 999999), -3),
+        (6, dt.datetime(2026, 3, 29, 2, 30), 1),
+    ]
+    df = spark.createDataFrame(rows, "k int, ingested_at timestamp_ntz, report_id long")
+    expected = [k for k, ts, rid in sorted(rows, key=lambda r: (r[1], r[2]))]
+    for zone in ("UTC", "Europe/Paris"):
+        spark.conf.set("spark.sql.session.timeZone", zone)
+        got = [r.k for r in df.withColumn("o", arrival_order(df)).orderBy("o").collect()]
+        assert got == expected
+    spark.conf.set("spark.sql.session.timeZone", "UTC")
+    latest = df.agg(F.max_by("k", arrival_order(df)).alias("k")).first().k
+    assert latest == 2
