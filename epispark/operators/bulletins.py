@@ -83,13 +83,57 @@ def gazetteer_matcher(names: list[str]):
     return match
 
 
-def tag_terms(bulletins: DataFrame, zone_names: list[str]) -> DataFrame:
-    """Zones, severity terms and border terms mentioned in each bulletin."""
+# Largest gazetteer shipped to the tasks; beyond it names are matched by a join.
+GAZETTEER_SHIP_LIMIT = 200_000
+_GRAM = 3
+
+
+def names_found_by_join(texts: DataFrame, key: str, low_col: str, names: DataFrame) -> DataFrame:
+    """``(key, zones)``: sorted distinct names occurring (ignoring case) in
+    the lower-cased text, found without shipping the names anywhere.
+
+    Every 3-character window of a text is equi-joined to the names on their
+    first 3 characters and each candidate is confirmed by comparing the
+    text at that position with the whole name. Names shorter than a window
+    form a set bounded by the alphabet; they are checked with ``contains``
+    against a literal list.
+    """
+    n = names.select(F.col("zone_name").alias("name"), F.lower("zone_name").alias("lname")).where(F.length("lname") > 0)
+    long_names = n.where(F.length("lname") >= _GRAM).withColumn("gram", F.substring("lname", 1, _GRAM))
+    windows = texts.select(
+        key, low_col,
+        F.posexplode(F.sequence(F.lit(1), F.greatest(F.length(low_col) - _GRAM + 1, F.lit(1)))).alias("_i", "pos"),
+    ).withColumn("gram", F.substring(low_col, F.col("pos"), _GRAM))
+    hits = windows.join(long_names, "gram").where(
+        F.substring(F.col(low_col), F.col("pos"), F.length("lname")) == F.col("lname")).select(key, "name")
+    short = [(r["name"], r["lname"]) for r in n.where(F.length("lname") < _GRAM).distinct().collect()]
+    short_hits = texts.select(key, F.explode(F.filter(
+        F.array(*[F.struct(F.lit(a).alias("name"), F.lit(b).alias("lname")) for a, b in short]),
+        lambda s: F.contains(F.col(low_col), s["lname"]))).alias("s")).select(key, "s.name")
+    found = hits.unionByName(short_hits).groupBy(key).agg(F.array_sort(F.collect_set("name")).alias("zones"))
+    return texts.select(key).join(found, key, "left").select(
+        key, F.coalesce("zones", F.array().cast("array<string>")).alias("zones"))
+
+
+def tag_terms(bulletins: DataFrame, names: DataFrame) -> DataFrame:
+    """Zones, severity terms and border terms mentioned in each bulletin.
+
+    ``names`` holds the gazetteer (``zone_name``), one row per mapped zone.
+    Its distinct size is checked first: up to ``GAZETTEER_SHIP_LIMIT`` names
+    go to the tasks inside the matcher, one Aho-Corasick pass per bulletin;
+    a larger gazetteer is matched by ``names_found_by_join``.
+    """
     low = F.lower(collapse_ws("body"))
-    match = gazetteer_matcher(zone_names)
-    return bulletins.withColumn("_low", low).select(
+    distinct = names.where(F.col("zone_name").isNotNull()).select("zone_name").distinct()
+    with_low = bulletins.withColumn("_low", low)
+    if distinct.limit(GAZETTEER_SHIP_LIMIT + 1).count() <= GAZETTEER_SHIP_LIMIT:
+        match = gazetteer_matcher([r["zone_name"] for r in distinct.collect()])
+        with_zones = with_low.withColumn("zones", match(F.col("_low")))
+    else:
+        found = names_found_by_join(with_low.select("bulletin_id", "_low"), "bulletin_id", "_low", distinct)
+        with_zones = with_low.join(found, "bulletin_id", "left")
+    return with_zones.select(
         "*",
-        match(F.col("_low")).alias("zones"),
         terms_in(F.col("_low"), SEVERITY_TERMS).alias("severity"),
         terms_in(F.col("_low"), BORDER_TERMS).alias("border"),
     ).drop("_low")

@@ -13,10 +13,9 @@ def _bulletins(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "bulletins", ["bulletin_id", "file_name", "body"])
 
 
-def _zone_names(spark: SparkSession, data_dir: str) -> list[str]:
-    # the gazetteer has one row per mapped zone: bounded by the zone count
-    z = read_table(spark, data_dir, "health_zones", ["zone_name"]).where(F.col("zone_name").isNotNull()).distinct()
-    return [r["zone_name"] for r in z.collect()]
+def _zone_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The gazetteer: map feature names, one row per mapped zone."""
+    return read_table(spark, data_dir, "health_zones", ["zone_name"])
 
 
 def bulletin_counts(spark: SparkSession, data_dir: str) -> DataFrame:

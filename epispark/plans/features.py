@@ -60,7 +60,7 @@ def model_table_from_panel(spark: SparkSession, data_dir: str, panel: DataFrame)
 def accelerating_zones(spark: SparkSession, data_dir: str) -> DataFrame:
     """Zones with a real growth ratio on the last day, ranked by it, with
     the distance to the nearest other active zone and the case rate."""
-    spine = series.build_dense_spine(spark, data_dir)
+    spine = series.dense_spine_plan(spark, data_dir)
     last = spine.agg(F.max("date")).scalar()
     today = spine.where((F.col("date") == last) & ~F.col("rt_imputed"))
     edges = inputs.travel_edges(spark, data_dir)

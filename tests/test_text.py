@@ -23,18 +23,36 @@ def test_bulletin_counts(spark):
     assert out[4] == (5046, 1209, 24.0)
 
 
+def _names(spark, names):
+    return spark.createDataFrame([(n,) for n in names], "zone_name string")
+
+
 def test_tag_terms(spark):
     # made-up bulletin text
     df = spark.createDataFrame([(1, "f", "Cases in BÉNI and\nButembo; PHEIC declared near the Rwanda border.")],
                                "bulletin_id long, file_name string, body string")
-    out = bl.tag_terms(df, ["Béni", "Butembo", "Goma", "Beni"]).first()
+    out = bl.tag_terms(df, _names(spark, ["Béni", "Butembo", "Goma", "Beni", None])).first()
     assert out.zones == ["Butembo", "Béni"]
     assert out.severity == ["pheic"] and out.border == ["border", "rwanda"]
     empty = bl.tag_terms(spark.createDataFrame([(2, "f", "nothing")], "bulletin_id long, file_name string, body string"),
-                         ["Goma"]).first()
+                         _names(spark, ["Goma"])).first()
     assert empty.zones == [] and empty.severity == [] and empty.border == []
 
 
+def test_gazetteer_join_matches_shipped_matcher(spark, monkeypatch):
+    # made-up bulletins: repeated, overlapping and short names, one text shorter than a window
+    rows = [(1, "f", "Outbreak in Mase Tugo and TUGO; also Bé."), (2, "f", "no"), (3, "f", "Goma, goma, GOMA-Ouest"),
+            (4, "f", "")]
+    df = spark.createDataFrame(rows, "bulletin_id long, file_name string, body string")
+    names = _names(spark, ["Mase Tugo", "Tugo", "Bé", "Goma", "Goma-Ouest", "Ouest", "x"])
+    shipped = {r.bulletin_id: r.zones for r in bl.tag_terms(df, names).collect()}
+    monkeypatch.setattr(bl, "GAZETTEER_SHIP_LIMIT", 0)
+    joined = {r.bulletin_id: r.zones for r in bl.tag_terms(df, names).collect()}
+    assert joined == shipped
+    assert shipped[1] == ["Bé", "Mase Tugo", "Tugo"] and shipped[2] == [] and shipped[4] == []
+    assert shipped[3] == ["Goma", "Goma-Ouest", "Ouest"]
+
+
 def _notes(spark):
     # made-up response notes
     rows = [
