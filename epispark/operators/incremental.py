@@ -48,7 +48,7 @@ def new_since(stored: DataFrame, incoming: DataFrame, mode: str = "changed") ->
     whatever their date.
     """
     if mode == "high_water":
-        last = stored.agg(F.max("date")).first()[0]
-        return incoming if last is None else incoming.where(F.col("date") > F.lit(last))
+        last = stored.agg(F.max("date")).scalar()
+        return incoming.where(F.when(last.isNull(), F.lit(True)).otherwise(F.col("date") > last))
     cond = [incoming[k].eqNullSafe(stored[k]) for k in KEYS] + [incoming["value"].eqNullSafe(stored["value"])]
     return incoming.join(stored, cond, "left_anti")

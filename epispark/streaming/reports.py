@@ -24,7 +24,8 @@ from pyspark.sql import functions as F
 
 from epispark.operators import incremental
 from epispark.operators.cleaning import ROUTE_NO_DATE, ROUTE_NO_ZONE, clean_reports
-from epispark.sources.sinks import path_exists, replace_table
+from epispark.plans.incremental import merge_days
+from epispark.sources.sinks import path_exists
 
 REPORT_SCHEMA = (
     "report_id bigint, source_file string, zone_raw string, province_raw string, report_date_raw string, "
@@ -83,12 +84,8 @@ def apply_batch(spark: SparkSession, batch: DataFrame, aliases: DataFrame, table
         held = held.join(spark.read.parquet(tables.quarantine).select("report_id"), "report_id", "left_anti")
     held.write.mode("append").parquet(tables.quarantine)
     new_clean = incremental.clean_batch(fresh, aliases)
-    if path_exists(spark, tables.clean):
-        stored = spark.read.parquet(tables.clean)
-        merged = incremental.upsert(stored, new_clean)
-    else:
-        merged = new_clean.withColumn("status", F.lit("inserted"))
-    replace_table(spark, merged.drop("status"), tables.clean)
+    # only the days this batch touches are read and replaced in the clean table
+    merge_days(spark, tables.clean, new_clean, f"{staged}_merge")
     if on_clean is not None:
         on_clean(spark, new_clean, tables)
     fresh.write.mode("append").parquet(tables.raw)

@@ -62,3 +62,36 @@ def test_upsert_status_and_rerun(spark):
     assert changed.count() == 2
     late = incremental.new_since(stored, batch.select("zone", "date", "metric", "value"), "high_water")
     assert late.count() == 1
+
+
+def test_merge_replaces_only_touched_days_and_rerun_changes_nothing(spark, scratch):
+    import datetime as dt
+    import pathlib
+
+    from epispark.plans.incremental import merge_batch
+
+    # made-up report lines: two stored days, a batch correcting one old day and adding a new one
+    schema = ("report_id bigint, source_file string, zone_raw string, province_raw string, report_date_raw string, "
+              "value_raw string, ingested_at timestamp_ntz")
+    aliases = spark.createDataFrame([], "alias_row int, observed_name string, canonical_name string")
+    f = "sitrep__cumulative_confirmed_cases.csv"
+    old = [(1, f, "Beni", None, "2026-05-01", "3", dt.datetime(2026, 5, 2)),
+           (2, f, "Goma", None, "2026-05-02", "7", dt.datetime(2026, 5, 3))]
+    new = [(3, f, "Beni", None, "2026-05-01", "4", dt.datetime(2026, 6, 1)),
+           (4, f, "Beni", None, "2026-05-09", "9", dt.datetime(2026, 5, 10))]
+    from epispark.operators.cleaning import ingest_reports
+
+    table = f"{scratch}/clean"
+    ingest_reports(spark.createDataFrame(old, schema), aliases).drop("n_reports") \
+        .write.partitionBy("date").parquet(table)
+    untouched_files = sorted(p.name for p in pathlib.Path(table, "date=2026-05-02").iterdir())
+    first = {(r.zone, str(r.date)): (r.value, r.status) for r in
+             merge_batch(spark, table, spark.createDataFrame(new, schema), aliases).collect()}
+    assert first == {("Beni", "2026-05-01"): (4.0, "updated"), ("Goma", "2026-05-02"): (7.0, "unchanged"),
+                     ("Beni", "2026-05-09"): (9.0, "inserted")}
+    # the day the batch did not touch keeps its files
+    assert sorted(p.name for p in pathlib.Path(table, "date=2026-05-02").iterdir()) == untouched_files
+    again = {(r.zone, str(r.date)): (r.value, r.status) for r in
+             merge_batch(spark, table, spark.createDataFrame(new, schema), aliases).collect()}
+    assert {k: v for k, (v, _) in again.items()} == {k: v for k, (v, _) in first.items()}
+    assert {s for _, s in again.values()} == {"unchanged"}
