@@ -56,22 +56,37 @@ class ReportTables:
         return f"{self.root}/_checkpoint"
 
 
+def already_held(stored: DataFrame, batch: DataFrame) -> DataFrame:
+    """The batch's report ids that ``stored`` already holds.
+
+    The batch is normally the small side. Staged as files, its measured
+    size is known to the planner, which broadcasts its ids as the build side
+    of a semi join that streams the stored ids once (the stored table is not
+    shuffled) when they fit the broadcast threshold, and falls back to a
+    shuffle join otherwise. The result is at most the batch's size, and
+    the batch is then anti-joined with it.
+    """
+    ids = batch.select("report_id").distinct()
+    return stored.select("report_id").join(ids, "report_id", "left_semi").distinct()
+
+
 def apply_batch(spark: SparkSession, batch: DataFrame, aliases: DataFrame, tables: ReportTables,
                 on_clean=None, batch_id: int | None = None) -> None:
     """Apply one batch of raw lines to the raw, quarantine and clean tables.
 
-    The lines not yet in the raw sink are first stored under the batch id
-    and read back, so every later step sees the same rows. The raw sink is
+    The batch is staged first (so its size is measured), then the lines
+    not yet in the raw sink are stored under the batch id and read back, so
+    every later step sees the same rows. The raw sink is
     appended last: a replay after a failure finds the lines still missing
     there and repeats the (idempotent) quarantine and clean merges.
     """
-    batch = batch.dropDuplicates(["report_id"])
+    staged = f"{tables.root}/_batches/{batch_id if batch_id is not None else 'adhoc'}"
+    batch.dropDuplicates(["report_id"]).write.mode("overwrite").parquet(f"{staged}_in")
+    batch = spark.read.parquet(f"{staged}_in")
     if path_exists(spark, tables.raw):
-        seen = spark.read.parquet(tables.raw).select("report_id")
-        fresh = batch.join(seen, "report_id", "left_anti")
+        fresh = batch.join(already_held(spark.read.parquet(tables.raw), batch), "report_id", "left_anti")
     else:
         fresh = batch
-    staged = f"{tables.root}/_batches/{batch_id if batch_id is not None else 'adhoc'}"
     fresh.write.mode("overwrite").parquet(staged)
     fresh = spark.read.parquet(staged)
     if fresh.isEmpty():
@@ -81,7 +96,7 @@ def apply_batch(spark: SparkSession, batch: DataFrame, aliases: DataFrame, table
         "report_id", "source_file", "zone_raw", "province_raw", "report_date_raw", "value_raw", "ingested_at", "route"
     )
     if path_exists(spark, tables.quarantine):
-        held = held.join(spark.read.parquet(tables.quarantine).select("report_id"), "report_id", "left_anti")
+        held = held.join(already_held(spark.read.parquet(tables.quarantine), held), "report_id", "left_anti")
     held.write.mode("append").parquet(tables.quarantine)
     new_clean = incremental.clean_batch(fresh, aliases)
     # only the days this batch touches are read and replaced in the clean table
