@@ -217,16 +217,14 @@ def median_impute(df: DataFrame, col: str, flag_col: str = "imputed") -> DataFra
     """Negatives become null; nulls take the exact median of the valid values
     (mean of the two middle ones for an even count), or 0 when there are none.
 
-    The median is one global aggregate, joined back as a single-row table.
+    The median is one global aggregate used as a scalar subquery. The exact
+    median holds the column's values in one task, so this is meant for
+    dimension-sized tables (one row per zone), not for fact tables.
     """
     cleaned = df.withColumn(col, F.when(F.col(col) >= 0, F.col(col)))
-    med = cleaned.agg(F.median(col).alias("_median"))
-    return (
-        cleaned.crossJoin(F.broadcast(med))
-        .withColumn(flag_col, F.col(col).isNull())
-        .withColumn(col, F.coalesce(F.col(col), F.col("_median"), F.lit(0.0)))
-        .drop("_median")
-    )
+    med = cleaned.agg(F.median(col)).scalar()
+    return cleaned.withColumn(flag_col, F.col(col).isNull()).withColumn(
+        col, F.coalesce(F.col(col), med, F.lit(0.0)))
 
 
 def per_capita(df: DataFrame, cols: list[str], pop_col: str, per: float = 100000.0) -> DataFrame:

@@ -108,6 +108,7 @@ def histograms(df: DataFrame, cols: list[str], bins: int = 15) -> DataFrame:
     long = unpivot_values(df, cols)
     stats = long.groupBy("column").agg(F.min("value").alias("lo"), F.max("value").alias("hi"))
     stats = stats.withColumn("width", (F.col("hi") - F.col("lo")) / bins)
+    # one row per column: the broadcast side is bounded by the column list
     binned = long.join(F.broadcast(stats), "column").withColumn(
         "bin",
         F.when(F.col("width") == 0, F.lit(1)).otherwise(
