@@ -94,3 +94,17 @@ def test_publish_table_truncates_matching_and_recreates_changed(spark, scratch):
                                     "health_zone string, date string, value double, note string")
     assert publish_table(changed, path) == "recreated"
     assert spark.read.parquet(path).columns == ["health_zone", "date", "value", "note"]
+
+
+def test_time_facts_and_dropped_lines_cover_every_report(spark, small_dir):
+    from epispark.operators import warehouse as wh
+    from epispark.plans import warehouse as w
+    from epispark.sources import read_table
+
+    reports = read_table(spark, small_dir, "case_reports",
+                         ["report_id", "source_file", "zone_raw", "report_date_raw", "value_raw"])
+    keys = w._keys(spark, small_dir, "province")
+    drops = {r.reason: r.n_lines for r in wh.scalar_time_drops(reports, keys).collect()}
+    assert set(drops) <= {"blank_value", "bad_date", "unknown_place"}
+    n_facts = wh.fact_scalar_time(reports, keys).count()
+    assert n_facts + sum(drops.values()) == reports.select("report_id").distinct().count()
