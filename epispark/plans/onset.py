@@ -40,7 +40,9 @@ def onset_model_training(spark: SparkSession, data_dir: str) -> DataFrame:
     return models.score_onset(model, test).select("zone", "date", "target", "probability", "prediction")
 
 
-def _saved_forest(spark: SparkSession, data_dir: str, table: DataFrame):
+def saved_forest(spark: SparkSession, data_dir: str, table: DataFrame | None = None):
+    """The saved onset forest of ``data_dir``; trained and saved first when
+    none is stored (on ``table``, or on a freshly built model table)."""
     from pyspark.ml import PipelineModel
 
     path = forest_path(spark, data_dir)
@@ -54,7 +56,7 @@ def _saved_forest(spark: SparkSession, data_dir: str, table: DataFrame):
 def onset_risk_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every model-table row with the saved onset model."""
     table = build_model_table(spark, data_dir)
-    model = _saved_forest(spark, data_dir, table)
+    model = saved_forest(spark, data_dir, table)
     scored = models.score_onset(model, table)
     return scored.select(
         "zone", "date", "probability",
