@@ -138,6 +138,7 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     """Documents of the token files under ``path``: doc_id, ``start`` (ids of
     all documents before it), n_tokens, and ids as 32-bit integers."""
     files = spark.read.parquet(f"{path}/files")
+    n_files = max(1, files.count())
     # One row per file, so this running sum stays small.
     before = F.sum("n_ids").over(Window.orderBy("file_order").rowsBetween(Window.unboundedPreceding, -1))
     files = files.select("file", F.coalesce(before, F.lit(0)).alias("first_id"))
@@ -159,7 +160,7 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
                                                "n_tokens": np.diff(starts[at:to + 1]), "ids": cells})
                         at = to
 
-    spread = files.repartition(F.col("file"))
+    spread = files.repartition(n_files, "file")  # with a number, small partitions are not merged again
     return spread.mapInArrow(run, "doc_id long, start long, n_tokens long, ids binary")
 
 
