@@ -1,14 +1,12 @@
 """Outbreak bulletins: stated totals, mentioned zones and terms, briefings.
 
-Counts and short term lists are native expressions. Zone names come from the
-map gazetteer, whose size is bounded by the zone count; they are matched in
-one Aho-Corasick pass per bulletin inside Arrow batches, so the cost per
-bulletin does not grow with the number of names.
+All of it is native expressions. Zone names come from the map gazetteer and are
+matched by a join on their rarest short pieces, so neither the names nor the
+texts have to fit into one place.
 """
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -52,105 +50,66 @@ def terms_in(text: Column, terms: list[str]) -> Column:
     return F.filter(lit, lambda t: F.contains(text, t))
 
 
-def gazetteer_matcher(names: list[str]):
-    """A pandas UDF returning the sorted distinct ``names`` found (ignoring
-    case) in each lower-cased text."""
-    keyed = sorted({n for n in names if n})
-
-    @F.pandas_udf("array<string>")
-    def match(texts: pd.Series) -> pd.Series:
-        import ahocorasick
-
-        auto = ahocorasick.Automaton()
-        for n in keyed:
-            key = n.lower()
-            if key:
-                found = auto.get(key, None) if key in auto else None
-                auto.add_word(key, (found or []) + [n])
-        if len(auto):
-            auto.make_automaton()
-        out = []
-        for t in texts:
-            if t is None or not len(auto):
-                out.append([])
-                continue
-            hit = set()
-            for _, vals in auto.iter(t):
-                hit.update(vals)
-            out.append(sorted(hit))
-        return pd.Series(out)
-
-    return match
-
-
-# Largest gazetteer shipped to the tasks; beyond it names are matched by a join.
-GAZETTEER_SHIP_LIMIT = 200_000
-_GRAM = 3
-
-
-def names_found_by_join(texts: DataFrame, key: str, low_col: str, names: DataFrame) -> DataFrame:
-    """``(key, zones)``: sorted distinct names occurring (ignoring case) in
-    the lower-cased text, found without shipping the names anywhere.
-
-    Every 3-character window of a text is equi-joined to the names on their
-    first 3 characters and each candidate is confirmed by comparing the
-    text at that position with the whole name. Names shorter than a window
-    form a set bounded by the alphabet; they are checked with ``contains``
-    against a literal list.
+PIECE = 3
+
+
+def _pieces(text: Column, sizes: range) -> Column:
+    """Distinct substrings of ``text`` with a length in ``sizes``."""
+
+    def of_size(n: int) -> Column:
+        cut = F.transform(F.sequence(F.lit(1), F.length(text) - n + 1), lambda i: F.substring(text, i, F.lit(n)))
+        return F.when(F.length(text) >= n, cut).otherwise(F.array().cast("array<string>"))
+
+    return F.array_distinct(F.flatten(F.array(*map(of_size, sizes))))
+
+
+def names_in_texts(texts: DataFrame, names: DataFrame) -> DataFrame:
+    """``bulletin_id`` and ``zones``: sorted distinct names within each text.
+
+    ``texts`` holds bulletin_id and the lower-cased text ``_low``, ``names``
+    the gazetteer (``zone_name``). Each name stands behind its piece of up to
+    three characters that the fewest texts hold. Texts meet names by these
+    pieces alone; only the pairs found so are compared in full. Texts without
+    a name have no row.
     """
-    n = names.select(F.col("zone_name").alias("name"), F.lower("zone_name").alias("lname")).where(F.length("lname") > 0)
-    long_names = n.where(F.length("lname") >= _GRAM).withColumn("gram", F.substring("lname", 1, _GRAM))
-    windows = texts.select(
-        key, low_col,
-        F.posexplode(F.sequence(F.lit(1), F.greatest(F.length(low_col) - _GRAM + 1, F.lit(1)))).alias("_i", "pos"),
-    ).withColumn("gram", F.substring(low_col, F.col("pos"), _GRAM))
-    hits = windows.join(long_names, "gram").where(
-        F.substring(F.col(low_col), F.col("pos"), F.length("lname")) == F.col("lname")).select(key, "name")
-    short = [(r["name"], r["lname"]) for r in n.where(F.length("lname") < _GRAM).distinct().collect()]
-    short_hits = texts.select(key, F.explode(F.filter(
-        F.array(*[F.struct(F.lit(a).alias("name"), F.lit(b).alias("lname")) for a, b in short]),
-        lambda s: F.contains(F.col(low_col), s["lname"]))).alias("s")).select(key, "s.name")
-    found = hits.unionByName(short_hits).groupBy(key).agg(F.array_sort(F.collect_set("name")).alias("zones"))
-    return texts.select(key).join(found, key, "left").select(
-        key, F.coalesce("zones", F.array().cast("array<string>")).alias("zones"))
+    listed = names.select("zone_name", F.lower("zone_name").alias("name")).where(F.length("name") > 0).distinct()
+    of_name = F.when(F.length("name") < PIECE, F.array("name")).otherwise(_pieces(F.col("name"), range(PIECE, PIECE + 1)))
+    of_name = listed.select("zone_name", "name", F.explode(of_name).alias("piece"))
+    # Only pieces of names matter: a broadcast or shuffled join, by their measured size.
+    held = texts.select("bulletin_id", F.explode(_pieces(F.col("_low"), range(1, PIECE + 1))).alias("piece"))
+    held = held.join(of_name.select("piece").distinct(), "piece", "left_semi")
+    counts = held.groupBy("piece").agg(F.count("*").alias("n"))
+    rarest = of_name.join(counts, "piece", "left").groupBy("zone_name", "name").agg(F.min_by("piece", F.struct(F.coalesce("n", F.lit(0)), "piece")).alias("piece"))
+    pairs = held.join(rarest, "piece").select("bulletin_id", "zone_name", "name")
+    found = pairs.join(texts, "bulletin_id").where(F.contains("_low", "name"))
+    return found.groupBy("bulletin_id").agg(F.array_sort(F.collect_set("zone_name")).alias("zones"))
 
 
 def tag_terms(bulletins: DataFrame, names: DataFrame) -> DataFrame:
     """Zones, severity terms and border terms mentioned in each bulletin.
 
     ``names`` holds the gazetteer (``zone_name``), one row per mapped zone.
-    Its distinct size is checked first: up to ``GAZETTEER_SHIP_LIMIT`` names
-    go to the tasks inside the matcher, one Aho-Corasick pass per bulletin;
-    a larger gazetteer is matched by ``names_found_by_join``.
     """
-    low = F.lower(collapse_ws("body"))
-    distinct = names.where(F.col("zone_name").isNotNull()).select("zone_name").distinct()
-    with_low = bulletins.withColumn("_low", low)
-    if distinct.limit(GAZETTEER_SHIP_LIMIT + 1).count() <= GAZETTEER_SHIP_LIMIT:
-        match = gazetteer_matcher([r["zone_name"] for r in distinct.collect()])
-        with_zones = with_low.withColumn("zones", match(F.col("_low")))
-    else:
-        found = names_found_by_join(with_low.select("bulletin_id", "_low"), "bulletin_id", "_low", distinct)
-        with_zones = with_low.join(found, "bulletin_id", "left")
-    return with_zones.select(
-        "*",
+    with_low = bulletins.withColumn("_low", F.lower(collapse_ws("body")))
+    found = names_in_texts(with_low.select("bulletin_id", "_low"), names)
+    return with_low.join(found, "bulletin_id", "left").select(
+        *bulletins.columns,
+        F.coalesce("zones", F.array().cast("array<string>")).alias("zones"),
         terms_in(F.col("_low"), SEVERITY_TERMS).alias("severity"),
         terms_in(F.col("_low"), BORDER_TERMS).alias("border"),
-    ).drop("_low")
-
-
-def briefing_sentence() -> Column:
-    """One-line briefing from counts, zones (first 8) and border mentions."""
-    parts = F.array_compact(F.array(
-        F.when(F.col("total_cases").isNotNull(), F.concat(F.format_number(F.col("total_cases"), 0), F.lit(" confirmed cases"))),
-        F.when(F.col("total_deaths").isNotNull(), F.concat(F.format_number(F.col("total_deaths"), 0), F.lit(" deaths"))),
-        F.when(F.col("case_fatality_ratio").isNotNull(),
-               F.concat(F.lit("case-fatality ratio "), F.col("case_fatality_ratio").cast("string"), F.lit("%"))),
-    ))
-    head = F.when(F.size(parts) > 0, F.array_join(parts, "; ")).otherwise(F.lit("counts not detected in text"))
-    zones = F.when(F.size("affected_zones") > 0,
-                   F.concat(F.lit(" Zones named: "), F.array_join(F.slice("affected_zones", 1, 8), ", "), F.lit("."))
-                   ).otherwise(F.lit(""))
-    border = F.when(F.size("cross_border") > 0, F.lit(" Cross-border risk flagged.")).otherwise(F.lit(""))
-    stem = F.regexp_replace("file_name", r"\.txt$", "")
-    return F.concat(F.lit("Bulletin "), stem, F.lit(" reports "), head, F.lit("."), zones, border)
+    )
+
+
+def briefing_summary() -> Column:
+    """The record in plain words: how many places are affected and how badly,
+    every place by name, then the warnings found in the text."""
+    def known(column: str, words: str) -> Column:
+        return F.concat(F.coalesce(F.col(column).cast("string"), F.lit("an unknown number of")), F.lit(words))
+
+    toll = F.concat(known("total_cases", " people with a confirmed infection and "), known("total_deaths", " who died"))
+    rate = F.coalesce(F.concat(F.lit(", one in "), F.round(100 / F.col("case_fatality_ratio")).cast("int").cast("string"), F.lit(" of them")), F.lit(""))
+    places = F.when(F.size("affected_zones") == 0, "No mapped zone is mentioned").otherwise(
+        F.concat(F.size("affected_zones").cast("string"), F.lit(" mapped zone(s) mentioned: "), F.array_join("affected_zones", ", ")))
+    warnings = F.array_distinct(F.concat("severity_flags", "cross_border"))
+    watch = F.when(F.size(warnings) > 0, F.concat(F.lit("\nWatch for: "), F.array_join(warnings, ", "))).otherwise("")
+    return F.concat(toll, rate, F.lit(".\n"), places, F.lit("."), watch)

@@ -48,7 +48,7 @@ def bulletin_briefing(spark: SparkSession, data_dir: str) -> DataFrame:
         .withColumnRenamed("border", "cross_border")
     return b.select(
         "bulletin_id", "total_cases", "total_deaths", "case_fatality_ratio", "affected_zones", "severity_flags",
-        "cross_border", bl.briefing_sentence().alias("summary"),
+        "cross_border", bl.briefing_summary().alias("summary"),
     )
 
 

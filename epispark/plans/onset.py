@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from epispark.operators import models
 from epispark.plans.features import MODEL_FEATURES, TRAIN_CUTOFF, build_model_table
-from epispark.session import work_dir
+from epispark.session import job_dir, work_dir
+from epispark.sources.sinks import path_exists, write_table
 
 
 def _split(t: DataFrame):
@@ -33,11 +34,25 @@ def train_onset_forest(spark: SparkSession, data_dir: str, path: str | None = No
 
 
 def onset_model_training(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train the onset forest, save it and score the test period."""
+    """Train the onset forest, save it and score the test period.
+
+    The scores and their evaluation (per-class precision, recall and F1, and
+    average precision) are written into one folder of the run.
+    """
+    return _trained(spark, data_dir)["scores"]
+
+
+def _trained(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    """Trains once and stores the scores and both evaluation tables."""
     table = build_model_table(spark, data_dir)
     model = train_onset_forest(spark, data_dir, table=table)
     _, test = _split(table)
-    return models.score_onset(model, test).select("zone", "date", "target", "probability", "prediction")
+    out = job_dir(spark, "onset_model_training", data_dir)
+    scores = models.score_onset(model, test).select("zone", "date", "target", "probability", "prediction")
+    stored = {"scores": write_table(scores, f"{out}/scores")}
+    stored["report"] = write_table(models.classification_report(stored["scores"]), f"{out}/classification_report")
+    stored["average_precision"] = write_table(models.average_precision(stored["scores"]), f"{out}/average_precision")
+    return stored
 
 
 def saved_forest(spark: SparkSession, data_dir: str, table: DataFrame | None = None):
@@ -46,11 +61,9 @@ def saved_forest(spark: SparkSession, data_dir: str, table: DataFrame | None = N
     from pyspark.ml import PipelineModel
 
     path = forest_path(spark, data_dir)
-    try:
-        return PipelineModel.load(path)
-    except Exception:
+    if not path_exists(spark, f"{path}/metadata"):
         train_onset_forest(spark, data_dir, path, table)
-        return PipelineModel.load(path)
+    return PipelineModel.load(path)
 
 
 def onset_risk_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,12 +80,12 @@ def onset_risk_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def classification_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-class precision, recall and F1 of the forest on the test period."""
-    return models.classification_report(onset_model_training(spark, data_dir))
+    return _trained(spark, data_dir)["report"]
 
 
 def average_precision(spark: SparkSession, data_dir: str) -> DataFrame:
     """Average precision of the forest's test probabilities."""
-    return models.average_precision(onset_model_training(spark, data_dir))
+    return _trained(spark, data_dir)["average_precision"]
 
 
 def onset_network_training(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -128,14 +128,10 @@ def per_capita_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 def translate_status_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report text columns with French status words translated to English.
 
-    Every text column of the raw reports other than the zone and province
-    names is profiled; a column that holds a status word anywhere is folded,
-    translated and title-cased as a whole.
+    Every text column of the raw reports is profiled; a column that holds a
+    status word anywhere is folded, translated and title-cased as a whole.
     """
-    raw = inputs.raw_reports(spark, data_dir)
-    cols = ["source_file", "report_date_raw", "value_raw"]
-    out, _ = cleaning.translate_status_columns(raw, cols)
-    return out
+    return cleaning.translate_status_columns(inputs.raw_reports(spark, data_dir))[0]
 
 
 # Reference SQL (DuckDB, over the tables as views of the same names): an

@@ -1,6 +1,7 @@
 """Bulletin parsing and note enrichment with the lexicon models."""
 
 import datetime as dt
+import os
 
 from pyspark.sql import functions as F
 
@@ -39,18 +40,41 @@ def test_tag_terms(spark):
     assert empty.zones == [] and empty.severity == [] and empty.border == []
 
 
-def test_gazetteer_join_matches_shipped_matcher(spark, monkeypatch):
-    # made-up bulletins: repeated, overlapping and short names, one text shorter than a window
+def test_names_of_any_length_are_found(spark):
+    # made-up bulletins: repeated, overlapping and short names, one text shorter than a piece
     rows = [(1, "f", "Outbreak in Mase Tugo and TUGO; also Bé."), (2, "f", "no"), (3, "f", "Goma, goma, GOMA-Ouest"),
             (4, "f", "")]
     df = spark.createDataFrame(rows, "bulletin_id long, file_name string, body string")
-    names = _names(spark, ["Mase Tugo", "Tugo", "Bé", "Goma", "Goma-Ouest", "Ouest", "x"])
-    shipped = {r.bulletin_id: r.zones for r in bl.tag_terms(df, names).collect()}
-    monkeypatch.setattr(bl, "GAZETTEER_SHIP_LIMIT", 0)
-    joined = {r.bulletin_id: r.zones for r in bl.tag_terms(df, names).collect()}
-    assert joined == shipped
-    assert shipped[1] == ["Bé", "Mase Tugo", "Tugo"] and shipped[2] == [] and shipped[4] == []
-    assert shipped[3] == ["Goma", "Goma-Ouest", "Ouest"]
+    for short in (["Bé", "x", "n"], []):
+        names = _names(spark, ["Mase Tugo", "Tugo", "Goma", "Goma-Ouest", "Ouest", *short])
+        found = {r.bulletin_id: r.zones for r in bl.tag_terms(df, names).collect()}
+        assert [z for z in found[1] if z not in short] == ["Mase Tugo", "Tugo"] and ("Bé" in found[1]) == bool(short)
+        assert found[2] == [n for n in short if n == "n"] and found[4] == []
+        assert found[3] == ["Goma", "Goma-Ouest", "Ouest"]
+
+
+def test_long_notes_are_read_to_the_end(spark):
+    # made-up note: what tells its subject stands after 4,000 characters
+    text = "Nothing else was said. " * 200 + "Laboratory samples, laboratory results and laboratory tests."
+    notes = spark.createDataFrame([(1, "monitoring", text)], "narrative_id long, pillar string, raw_text string")
+    assert nv.rank_pillars(notes).orderBy("rank").first().pillar_label == "laboratory"
+
+
+def test_model_is_built_once_per_task(spark, scratch):
+    class Counted:
+        def __init__(self):
+            open(f"{scratch}/{os.urandom(8).hex()}", "w").close()
+
+        def classify(self, text):
+            return "calm", 1.0
+
+    rows = spark.range(50).selectExpr("id AS narrative_id", "'text' AS raw_text").coalesce(1)
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 5)
+    try:
+        assert [r.emotion for r in nv.classify_emotion(rows, Counted).collect()] == ["calm"] * 50
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    assert len(os.listdir(scratch)) == 1
 
 
 def _notes(spark):
