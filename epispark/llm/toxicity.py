@@ -21,7 +21,7 @@ from epispark.sources.tables import read_table
 
 ORDERS = (3, 4, 5, 6)
 BITS = 21
-MAX_TRAINING_ROWS = 12_000
+MAX_TRAINING_ROWS = 8_000
 
 
 def ngram_buckets(text: str) -> Iterator[np.ndarray]:
@@ -62,8 +62,8 @@ class NgramModel:
         return NgramModel(weights, float(intercept))
 
 
-def fit_ngram_model(texts: list[str | None], labels: list[int], n_features: int = 30_000, smooth: float = 0.5,
-                    penalty: float = 1e-4, steps: int = 300) -> NgramModel:
+def fit_ngram_model(texts: list[str | None], labels: list[int], n_features: int = 10_000, smooth: float = 0.5,
+                    penalty: float = 1e-4, steps: int = 200) -> NgramModel:
     """Fits the ratios, keeps the ``n_features`` n-grams that tell most, and
     weighs them by logistic regression. Without both labels, every score is
     the share of label 1 (one half without any row)."""
