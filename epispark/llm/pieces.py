@@ -19,12 +19,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from epispark.llm.words import mix
 from epispark.sources.tables import read_table
 
 #: Longer runs without a space are cut; no piece crosses such a cut.
 RUN = 64
 _UNITS = re.compile(rf"▁{{0,{RUN}}}[^▁\n]{{1,{RUN}}}|▁{{1,{RUN}}}|\n")
-MAX_STATES = 1_500_000
+SCALE = 300.0  # for each character, so that long words keep within the range of numbers
 SAMPLE = "array<struct<sample int, n_tokens long, log_prob double, log_inclusion double, ids binary>>"
 
 
@@ -33,88 +34,109 @@ def default_pieces() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
 
 
+def piece_bytes(model) -> list[bytes]:
+    """The text of each piece id, as bytes; control pieces have none."""
+    return [b"" if model.is_control(i) or model.is_unknown(i) else bytes([int(model.id_to_piece(i)[3:5], 16)]) if model.is_byte(i)
+            else model.id_to_piece(i).replace("▁", " ").encode() for i in range(model.vocab_size())]
+
+
+def decode_ids(bytes_of: list[bytes], ids: bytes) -> str:
+    """The text of 32-bit ids; the space before a text is not part of it."""
+    return b"".join(map(bytes_of.__getitem__, np.frombuffer(ids, "<u4").tolist())).removeprefix(b" ").decode("utf-8", "replace")
+
+
 class PieceLattice:
-    """Probabilities of the next piece for every rest of a word seen so far.
+    """The ways to cut words into pieces, for a batch of words at a time.
 
     A piece weighs ``1 / rank``, its rank being its place in the vocabulary.
-    Characters without a piece are spelled in byte pieces.
+    Where no piece starts, the character is spelled in byte pieces. Every
+    character of every word is a state; a choice leads from a state to the one
+    after its piece, or to -1 at the end of the word.
     """
 
     def __init__(self, model_path: str):
         import sentencepiece
 
         model = sentencepiece.SentencePieceProcessor(model_file=model_path)
-        self.bytes_of = []
-        self.weight: dict[str, tuple[int, float]] = {}
-        rank = 0
-        for i in range(model.vocab_size()):
-            piece = model.id_to_piece(i)
-            if model.is_byte(i):
-                self.bytes_of.append(bytes([int(piece[3:5], 16)]))
-            elif model.is_control(i) or model.is_unknown(i):
-                self.bytes_of.append(b"")
-            else:
-                rank += 1
-                self.bytes_of.append(piece.replace("▁", " ").encode())
-                self.weight[piece] = (i, -np.log(1 + rank))
-        self.byte_id = [model.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
-        self.longest = max(map(len, self.weight))
-        self.clear()
-
-    def clear(self) -> None:
-        self.states: dict = {"": -1}
-        self.total: list[float] = []
-        self.rows: list[tuple[float, int, int, float, int]] = []
-        self.first: list[int] = []
-        self.table = np.zeros((5, 0))
-
-    def _add(self, key, choices: list[tuple[int, int, float]]) -> int:
-        """A state from (piece, next state, log weight of piece and rest)."""
-        state = len(self.total)
-        weights = [c[2] for c in choices]
-        top = max(weights)
-        total = top + float(np.log(sum(np.exp(w - top) for w in weights))) if len(weights) > 1 else top
-        self.first.append(len(self.rows))
-        done = 0.0
-        for piece, after, weight in choices:
-            share = float(np.exp(weight - total)) if len(weights) > 1 else 1.0
-            done += share
-            self.rows.append((state + done, piece, after, weight - total, state))
-        self.rows[-1] = (state + 1.0, *self.rows[-1][1:])
-        self.total.append(total)
-        self.states[key] = state
-        return state
-
-    def state(self, unit: str) -> int:
-        """The state before all of ``unit``."""
-        if unit in self.states:
-            return self.states[unit]
-        for at in range(len(unit) - 1, -1, -1):
-            rest = unit[at:]
-            if rest in self.states:
-                continue
-            choices = []
-            for n in range(1, min(self.longest, len(rest)) + 1):
-                found = self.weight.get(rest[:n])
-                if found:
-                    after = self.states[rest[n:]]
-                    choices.append((found[0], after, found[1] + (self.total[after] if after >= 0 else 0.0)))
-            if not choices:
-                after = self.states[rest[1:]]
-                raw = rest[0].encode("utf-8", "replace")
-                for i in range(len(raw) - 1, 0, -1):
-                    after = self._add((rest, i), [(self.byte_id[raw[i]], after, self.total[after] if after >= 0 else 0.0)])
-                choices = [(self.byte_id[raw[0]], after, self.total[after] if after >= 0 else 0.0)]
-            self._add(rest, choices)
-        return self.states[unit]
-
-    def ready(self) -> None:
-        """Makes new states part of the arrays that draws read."""
-        new = self.rows[self.table.shape[1]:]
-        if new:
-            self.table = np.concatenate((self.table, np.array(new).T), axis=1)
-        self.upto, self.logp = self.table[0], self.table[3]
-        self.piece, self.after, self.owner = (self.table[i].astype(np.int64) for i in (1, 2, 4))
+        self.bytes_of = piece_bytes(model)
+        ids = [i for i in range(model.vocab_size()) if self.bytes_of[i] and not model.is_byte(i)]
+        names = [model.id_to_piece(i) for i in ids]
+        self.size = len(self.bytes_of)
+        self.byte_id = np.array([model.piece_to_id(f"<0x{b:02X}>") for b in range(256)])
+        self.longest = max(map(len, names))
+        # A hash table of the pieces, its cells large enough for nearly all to be alone.
+        weight = 1 / np.arange(2, len(ids) + 2)
+        hashes, lengths = np.zeros(len(names), np.uint64), np.array([len(n) for n in names])
+        starts = np.cumsum(lengths) - lengths
+        for n, hashed in enumerate(self._hashes(_codes("".join(names))), 1):
+            hashes[lengths == n] = hashed[starts[lengths == n]]
+        self.cells = np.full((4, 1 << 18), -1, np.int32)
+        for i in range(len(ids)):
+            column = self.cells[:, hashes[i] >> np.uint64(46)]
+            column[np.flatnonzero(column < 0)[0]] = i
+        self.hashes, self.ids, self.weights = hashes, np.array(ids), weight
+
+    def _hashes(self, codes: np.ndarray):
+        """Hashes of all substrings of 1, 2, 3 ... characters, by start."""
+        rolled = np.zeros(len(codes), np.uint64)
+        for n in range(min(self.longest, len(codes))):
+            rolled = mix(rolled[:len(codes) - n] * np.uint64(31) + codes[n:])
+            yield rolled
+
+    def build(self, words: list[str]) -> np.ndarray:
+        """Takes the words of a batch in; returns the state before each."""
+        codes = _codes("".join(words))
+        lengths = np.array([len(w) for w in words], np.int64)
+        starts = np.cumsum(lengths) - lengths
+        left = np.repeat(starts + lengths, lengths) - np.arange(len(codes))
+        state, piece, width = [], [], []
+        for n, hashed in enumerate(self._hashes(codes), 1):
+            at = np.flatnonzero(left[:len(hashed)] >= n)
+            hashed = hashed[at]
+            for row in self.cells:
+                found = row[(hashed >> np.uint64(46)).astype(np.int64)]
+                hit = (found >= 0) & (self.hashes[found] == hashed)
+                state.append(at[hit])
+                piece.append(found[hit])
+                width.append(np.full(hit.sum(), n))
+        state, piece, width = (np.concatenate(x) if x else np.empty(0, np.int64) for x in (state, piece, width))
+        covered = np.zeros(len(codes), bool)
+        covered[state] = True
+        bare = np.flatnonzero(~covered)
+        # Codes beyond the vocabulary stand for characters in several byte pieces.
+        other = codes[bare].astype(np.int64)
+        ids = np.concatenate((self.ids[piece], np.where(other < 128, self.byte_id[other % 128], self.size + other)))
+        weight = np.concatenate((self.weights[piece], np.full(len(bare), 1 / self.size)))
+        state, width = np.concatenate((state, bare)), np.concatenate((width, np.ones(len(bare), np.int64)))
+        # Nearest the end of its word first: then all that follows a state is known.
+        order = np.lexsort((width, state, left[state]))
+        state, width, ids, weight = state[order], width[order], ids[order], weight[order]
+        after = np.where(left[state] > width, state + width, -1)
+        total = np.ones(len(codes) + 1)
+        cuts = np.searchsorted(left[state], np.arange(1, left.max(initial=0) + 2))
+        share = weight * SCALE ** width
+        for lo, hi in zip(cuts, cuts[1:]):
+            if hi > lo:
+                share[lo:hi] *= total[after[lo:hi]]
+                first = np.flatnonzero(np.diff(state[lo:hi], prepend=-1))
+                total[state[lo:hi][first]] = np.add.reduceat(share[lo:hi], first)
+        order = np.argsort(state, kind="stable")
+        self.owner, self.after, self.piece = state[order], after[order], ids[order]
+        p = share[order] / total[self.owner]
+        self.first = np.searchsorted(self.owner, np.arange(len(codes) + 1))
+        self.logp = np.log(np.maximum(p, 1e-300))
+        sums = np.cumsum(p)
+        begins = self.first[self.owner]
+        self.upto = self.owner + np.minimum(sums - sums[begins] + p[begins], 1.0)
+        self.upto[self.first[1:] - 1] = np.arange(1, len(codes) + 1)
+        return starts
+
+    def spelled(self, pieces: np.ndarray) -> np.ndarray:
+        """Piece ids, with characters beyond the vocabulary in bytes."""
+        if not (pieces >= self.size).any():
+            return pieces
+        return np.array([i for p in pieces.tolist() for i in
+                         ([p] if p < self.size else self.byte_id[list(chr(p - self.size).encode("utf-8", "replace"))])], np.int64)
 
     def walk(self, states: np.ndarray, rng: np.random.Generator) -> tuple[np.ndarray, np.ndarray]:
         """Draws a way through each state to its end: choices, and the index of their state."""
@@ -143,7 +165,7 @@ class PieceLattice:
             minus, _, fixed, where, barred = heapq.heappop(open_parts)
             if barred:
                 own = self.owner[barred[0]]
-                free = np.arange(self.first[own], self.first[own + 1] if own + 1 < len(self.first) else len(self.owner))
+                free = np.arange(self.first[own], self.first[own + 1])
                 free = free[~np.isin(free, barred)]
                 p = np.exp(self.logp[free])
                 choice = free[np.searchsorted(np.cumsum(p) / p.sum(), rng.random(), "right").clip(max=len(free) - 1)]
@@ -173,7 +195,7 @@ class PieceLattice:
                     count += 1
             out.append((self.piece[path], float(logp.sum())))
         best = -open_parts[0][0] if open_parts else -np.inf
-        return [(ids, logp, _log_chance(logp - best)) for ids, logp in out]
+        return [(self.spelled(ids), logp, _log_chance(logp - best)) for ids, logp in out]
 
     def _unit(self, where: np.ndarray, fixed: np.ndarray) -> int:
         """Index of the state that the choice after ``fixed`` belongs to."""
@@ -181,10 +203,9 @@ class PieceLattice:
             return 0
         return int(where[-1]) + (self.after[fixed[-1]] < 0)
 
-    def decode(self, ids: bytes) -> str:
-        """The text of 32-bit ids; the space before a text is not part of it."""
-        raw = b"".join(map(self.bytes_of.__getitem__, np.frombuffer(ids, "<u4").tolist()))
-        return raw[1:].decode("utf-8", "replace") if raw[:1] == b" " else raw.decode("utf-8", "replace")
+
+def _codes(text: str) -> np.ndarray:
+    return np.frombuffer(text.encode("utf-32-le", "replace"), "<u4").astype(np.uint64)
 
 
 def _log_chance(x: float) -> float:
@@ -208,11 +229,11 @@ def sample_pieces(key: Column, text: Column, model_path: str, k: int, seed: int
             lattices.append(PieceLattice(model_path))
         lattice, rows = lattices[0], []
         for start in range(0, len(texts), 1000):
-            if len(lattice.total) > MAX_STATES:
-                lattice.clear()
-            units = [_UNITS.findall("▁" + t.replace(" ", "▁")) if t else [] for t in texts.slice(start, 1000).to_pylist()]
-            states = [np.array([lattice.state(u) for u in found], np.int64) for found in units]
-            lattice.ready()
+            words: dict[str, int] = {}
+            found = [[words.setdefault(w, len(words)) for w in _UNITS.findall("▁" + t.replace(" ", "▁"))] if t else []
+                     for t in texts.slice(start, 1000).to_pylist()]
+            starts = lattice.build(list(words))
+            states = [starts[np.array(f, np.int64)] for f in found]
             for name, own in zip(keys.slice(start, 1000).to_pylist(), states):
                 rng = np.random.default_rng([seed, zlib.crc32(str(name).encode())])
                 rows.append([{"sample": i, "n_tokens": len(ids), "log_prob": logp, "log_inclusion": chance, "ids": ids.astype("<u4").tobytes()}
@@ -225,13 +246,15 @@ def sample_pieces(key: Column, text: Column, model_path: str, k: int, seed: int
 
 def decode_pieces(ids: Column, model_path: str) -> Column:
     """Texts of encodings made by this module or by the model itself."""
-    lattices: list[PieceLattice] = []
+    tables: list[list[bytes]] = []
 
     @F.arrow_udf("string")
     def decode(column: pa.Array) -> pa.Array:
-        if not lattices:
-            lattices.append(PieceLattice(model_path))
-        return pa.array([None if x is None else lattices[0].decode(x) for x in column.to_pylist()], pa.string())
+        if not tables:
+            import sentencepiece
+
+            tables.append(piece_bytes(sentencepiece.SentencePieceProcessor(model_file=model_path)))
+        return pa.array([None if x is None else decode_ids(tables[0], x) for x in column.to_pylist()], pa.string())
 
     return decode(ids)
 
