@@ -165,14 +165,29 @@ def missing_dates(dates: DataFrame, col: str = "date") -> DataFrame:
     return cal.join(present, "date", "left_anti")
 
 
+def case_level(values: list[Column]) -> Column:
+    """Mean of the non-null ``values``, floored at 0; null without any."""
+    n = sum((F.when(v.isNotNull(), 1).otherwise(0) for v in values), F.lit(0))
+    total = sum((F.coalesce(v, F.lit(0.0)) for v in values), F.lit(0.0))
+    return F.when(n > 0, F.greatest(total / n, F.lit(0.0)))
+
+
+def forecast_errors(panel: DataFrame, cols: list[str], days: int = 7) -> DataFrame:
+    """How far each day's level was from the zone's level 1 to ``days`` days later."""
+    levels = panel.select("zone", "date", case_level([F.col(c) for c in cols]).alias("level")).where("level IS NOT NULL")
+    issued = levels.select("zone", F.col("level").alias("forecast"), F.explode(F.sequence(F.lit(1), F.lit(days))).alias("horizon"), "date")
+    error = F.col("forecast") - F.col("level")
+    scored = issued.withColumn("date", F.date_add("date", F.col("horizon"))).join(levels, ["zone", "date"])
+    found = scored.groupBy("horizon").agg(F.count("*").alias("n_scored"), F.avg(F.abs(error)).alias("mean_abs_error"), F.avg(error).alias("mean_error"))
+    horizons = panel.sparkSession.range(1, days + 1).select(F.col("id").cast("int").alias("horizon"))
+    return horizons.join(found, "horizon", "left").select("horizon", F.coalesce("n_scored", F.lit(0)).alias("n_scored"), "mean_abs_error", "mean_error")
+
+
 def persistence_forecast(panel: DataFrame, cols: list[str], days: int = 7) -> DataFrame:
     """Each zone's last row: mean of its non-null ``cols``, floored at 0,
     repeated for the next ``days`` dates. Zones with no value give no rows."""
     last = panel.groupBy("zone").agg(F.max_by(F.struct(*cols), "date").alias("r"), F.max("date").alias("last_date"))
-    vals = [F.col(f"r.{c}") for c in cols]
-    n = sum((F.when(v.isNotNull(), 1).otherwise(0) for v in vals), F.lit(0))
-    s = sum((F.coalesce(v, F.lit(0.0)) for v in vals), F.lit(0.0))
-    level = F.when(n > 0, F.greatest(s / n, F.lit(0.0)))
+    level = case_level([F.col(f"r.{c}") for c in cols])
     return (
         last.withColumn("level", level)
         .where(F.col("level").isNotNull())

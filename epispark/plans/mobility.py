@@ -28,6 +28,19 @@ def mobility_daily_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     return mobility.daily_edges(flows(spark, data_dir), inputs.aliases(spark, data_dir))
 
 
+def inflow_from_active_zones(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Travellers into each zone per day, in all and from zones with active cases."""
+    panel = inputs.zone_panel(spark, data_dir).where("cumulative_suspected_cases > 0")
+    active = panel.select(F.col("date").alias("flow_date"), F.col("zone").alias("origin"), F.lit(True).alias("active"))
+    edges = mobility_daily_edges(spark, data_dir).where("flow_date IS NOT NULL AND origin != destination")
+    joined = edges.join(active, ["flow_date", "origin"], "left")
+    found = joined.groupBy("flow_date", "kind", "destination").agg(
+        F.sum("value").alias("total_inflow"), F.coalesce(F.sum(F.when(F.col("active"), F.col("value"))), F.lit(0.0)).alias("active_inflow"),
+        F.count_distinct(F.when(F.col("active"), F.col("origin"))).alias("n_active_origins"))
+    share = F.when(F.col("total_inflow") != 0, F.col("active_inflow") / F.col("total_inflow"))
+    return found.select("flow_date", "kind", "destination", "total_inflow", "active_inflow", share.alias("active_share"), "n_active_origins")
+
+
 def duplicate_column_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Agreement of twin copies of mobility values.
 
@@ -96,3 +109,10 @@ names AS (SELECT c.l, coalesce(a.alias_canonical, c.cleaned) AS name
 SELECT v.flow_date, v.kind, o.name AS origin, d.name AS destination, sum(v.value) AS value, count(*) AS n_cells
 FROM valid v JOIN names o ON o.l = v.origin_label JOIN names d ON d.l = v.destination_label
 GROUP BY v.flow_date, v.kind, o.name, d.name"""
+
+INFLOW_FROM_ACTIVE_ZONES_SQL = f"""WITH edges AS ({MOBILITY_DAILY_EDGES_SQL}),
+active AS (SELECT zone, date FROM ({sqlparts.with_ctes("zone_panel")} SELECT * FROM zone_panel) WHERE cumulative_suspected_cases > 0)
+SELECT flow_date, kind, destination, sum(value) AS total_inflow, coalesce(sum(value) FILTER (zone IS NOT NULL), 0.0) AS active_inflow,
+       coalesce(sum(value) FILTER (zone IS NOT NULL), 0.0) / nullif(sum(value), 0) AS active_share, count(DISTINCT zone) AS n_active_origins
+FROM edges LEFT JOIN active ON zone = origin AND date = flow_date
+WHERE flow_date IS NOT NULL AND origin <> destination GROUP BY ALL"""

@@ -82,6 +82,13 @@ def ingest_case_reports(spark: SparkSession, data_dir: str, out_dir: str | None
     return land_reports(spark, data_dir, out)["clean_reports"]
 
 
+def route_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Report lines without a zone or a date, with their raw columns; copies count once."""
+    routed = inputs.clean_reports(spark, data_dir).where(F.col("route").isin(cleaning.ROUTE_NO_ZONE, cleaning.ROUTE_NO_DATE))
+    return routed.select("report_id", "route", "source_file", "zone_raw", "province_raw", "report_date_raw", "value_raw",
+                         "ingested_at").dropDuplicates(["report_id"])
+
+
 def build_zone_panel(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Sparse zone x day panel with a nullable column per report metric,
     written partitioned by date."""
@@ -163,6 +170,11 @@ FROM clean_reports GROUP BY source_file, route"""
 INGEST_CASE_REPORTS_SQL = f"""{sqlparts.with_ctes("clean_long")}
 SELECT zone, date, metric, value, report_id, ingested_at, n_reports FROM clean_long"""
 
+ROUTE_QUARANTINE_SQL = f"""{sqlparts.with_ctes("clean_reports")}
+SELECT DISTINCT r.report_id, c.route, r.source_file, r.zone_raw, r.province_raw, r.report_date_raw, r.value_raw, r.ingested_at
+FROM case_reports r JOIN (SELECT DISTINCT report_id, route FROM clean_reports) c USING (report_id)
+WHERE c.route IN ('no_zone', 'no_date')"""
+
 BUILD_ZONE_PANEL_SQL = f"""{sqlparts.with_ctes("zone_panel")}
 SELECT * FROM zone_panel"""
 

@@ -176,6 +176,11 @@ def fallback_forecast(spark: SparkSession, data_dir: str, out_dir: str | None =
     return write_table(forecast_plan(spark, data_dir), f"{out}/predictions")
 
 
+def forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Errors of the persistence forecast against later reports, by horizon."""
+    return ts.forecast_errors(inputs.zone_panel(spark, data_dir), FORECAST_INPUTS)
+
+
 # Reference SQL (DuckDB, over the tables as views of the same names).
 
 BUILD_DENSE_SPINE_SQL = f"""{sqlparts.with_ctes("spine_scored")}
@@ -281,3 +286,13 @@ lv AS (SELECT zone, date,
        FROM last_rows)
 SELECT zone, CAST(date + CAST(h AS INTEGER) AS DATE) AS date, CAST(h AS INTEGER) AS horizon, greatest(level, 0.0) AS predicted_cases
 FROM lv, range(1, 8) t(h) WHERE level IS NOT NULL"""
+
+FORECAST_BACKTEST_SQL = f"""{sqlparts.with_ctes("zone_panel")},
+levels AS (SELECT zone, date, greatest(list_avg(list_filter([cumulative_suspected_cases, cumulative_confirmed_cases,
+                  new_suspected_cases, new_confirmed_cases], lambda x: x IS NOT NULL)), 0.0) AS level
+           FROM zone_panel
+           WHERE coalesce(cumulative_suspected_cases, cumulative_confirmed_cases, new_suspected_cases, new_confirmed_cases) IS NOT NULL),
+scored AS (SELECT date_diff('day', f.date, a.date) AS horizon, f.level - a.level AS error
+           FROM levels f JOIN levels a ON a.zone = f.zone AND a.date > f.date AND a.date <= f.date + 7)
+SELECT CAST(h AS INTEGER) AS horizon, count(error) AS n_scored, avg(abs(error)) AS mean_abs_error, avg(error) AS mean_error
+FROM range(1, 8) t(h) LEFT JOIN scored ON horizon = h GROUP BY h"""
