@@ -34,7 +34,7 @@ PATTERNS = {
     "ip": r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++",
     "card": r"(?<![0-9])[0-9](?:[\x20-]?[0-9])++",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
-    "secret": r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20,}+",
+    "secret": r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*+[0-9])[A-Za-z0-9+/_-]{20,}+",
 }
 #: Texts without a match of the kind's trigger are not searched for it.
 TRIGGERS = {"email": "@", "ip": "[0-9]\\.[0-9]", "card": "[0-9][\\x20-]?[0-9]", "phone": "\\+[0-9]", "secret": "[0-9]"}
@@ -81,6 +81,9 @@ def is_valid(span: Column) -> Column:
             .when(span["kind"] == "phone", n.between(10, 15)).otherwise(False))
 
 
+FEATURES = ("kind", "length", "digits", "capitals", "letters", "signs", "switches", "valid", "quoted", "assigned", "spaced")
+
+
 def features(span: Column) -> dict[str, Column]:
     """Format and context of a proposed span, as numbers."""
     value = span["value"]
@@ -96,7 +99,7 @@ def features(span: Column) -> dict[str, Column]:
         "valid": is_valid(span), "quoted": last.isin('"', "'") & (span["after"] == last),
         "assigned": F.regexp_like(span["before"], F.lit("[=:][\\s\"']*$")), "spaced": F.regexp_like(last, F.lit("^\\s?$")),
     }
-    return {name: F.coalesce(c.cast("double"), F.lit(0.0)) for name, c in columns.items()}
+    return {name: F.coalesce(columns[name].cast("double"), F.lit(0.0)) for name in FEATURES}
 
 
 @dataclass
@@ -121,14 +124,14 @@ class SpanTrees:
             margin = margin + walk(tree) * weight
         return 1 / (1 + F.exp(-2 * margin))
 
-    def accepts(self, span: Column) -> Column:
-        """Whether the trees add a span that is not valid by itself."""
+    def accepts(self, kind_of: Column, named: dict[str, Column]) -> Column:
+        """Whether the trees add a span that is not valid by itself, by its ``features``."""
         if not self.thresholds:
             return F.lit(False)
         least = F.lit(2.0)
         for kind, threshold in self.thresholds.items():
-            least = F.when(span["kind"] == kind, threshold).otherwise(least)
-        return self.probability(features(span)) >= least
+            least = F.when(kind_of == kind, threshold).otherwise(least)
+        return self.probability(named) >= least
 
 
 def _tree(node) -> tuple | float:
@@ -177,24 +180,30 @@ def fit_spans(docs: DataFrame, out_dir: str, max_documents: int = MAX_TRAINING_D
 
 def private_spans(text: Column, model: SpanTrees) -> Column:
     """Private spans of a text in order: kind, start, end (exclusive, in code
-    points) and valid. Spans that only the trees accept never overlap valid ones."""
+    points) and valid. Spans that only the trees accept neither overlap valid ones
+    nor lie within longer ones."""
     order = F.lit(list(KINDS))
 
     def finished(x: Column) -> Column:
         return F.struct(x["start"].alias("start"), F.array_position(order, x["kind"]).alias("order"), x["kind"].alias("kind"),
                         (x["start"] + F.length(x["value"])).alias("end"), x["valid"].alias("valid"))
 
+    def described(x: Column) -> Column:
+        # Stored with the span, so that every node of every tree reads them and none works them out.
+        named = F.struct(*[c.alias(n) for n, c in features(x).items()])
+        return F.struct(x["kind"].alias("kind"), x["start"].alias("start"), x["value"].alias("value"), is_valid(x).alias("valid"), named.alias("features"))
+
     def judged(x: Column) -> Column:
-        valid = is_valid(x)
-        return F.struct(x["kind"].alias("kind"), x["start"].alias("start"), x["value"].alias("value"), valid.alias("valid"),
-                        (valid | model.accepts(x)).alias("keep"))
+        accepted = model.accepts(x["kind"], {n: x["features"][n] for n in FEATURES})
+        return F.struct(*[x[n].alias(n) for n in ("kind", "start", "value", "valid")], (x["valid"] | accepted).alias("keep"))
 
     def split(kept: Column) -> Column:
         sure = F.filter(kept, lambda x: x["valid"])
-        more = F.filter(kept, lambda x: ~x["valid"] & ~F.exists(sure, lambda s: (s["start"] < x["end"]) & (x["start"] < s["end"])))
+        more = F.filter(kept, lambda x: ~x["valid"] & ~F.exists(sure, lambda s: (s["start"] < x["end"]) & (x["start"] < s["end"]))
+                        & ~F.exists(kept, lambda k: (k["start"] <= x["start"]) & (x["end"] <= k["end"]) & (k["end"] - k["start"] > x["end"] - x["start"])))
         return F.concat(sure, more)
 
-    kept = F.transform(F.filter(F.transform(proposals(text), judged), lambda x: x["keep"]), finished)
+    kept = F.transform(F.filter(F.transform(F.transform(proposals(text), described), judged), lambda x: x["keep"]), finished)
     return F.array_sort(F.flatten(F.transform(F.array(kept), split)))
 
 

@@ -145,7 +145,7 @@ def test_private_spans_and_redaction(spark, docs, none, scratch):
 
 def test_trees_add_named_secrets(spark, scratch):
     # Made-up tokens for the test.
-    rows = [(i, f'words here token = "{zlib.crc32(b"%d" % i):08x}q{zlib.crc32(b"x%d" % i):08x}q{i:06x}" and {"-" * 24}1 more') for i in range(400)]
+    rows = [(i, f'words here token = "{zlib.crc32(b"%d" % i):08x}q{zlib.crc32(b"x%d" % i):08x}q{i:06x}" and {"-" * 24}{i % 10} more') for i in range(400)]
     table = spark.createDataFrame(rows, "doc_id long, text string")
     found = pii.find_private(table, pii.fit_spans(table, scratch)).select("text", F.explode("spans").alias("s")).collect()
     assert len(found) >= 390 and all(r.s.kind == "secret" and r.text[r.s.start - 1] == '"' for r in found)
