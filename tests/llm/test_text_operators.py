@@ -126,6 +126,35 @@ def test_long_lists_and_blocks_change_nothing(spark, scratch, monkeypatch):
     assert [(r.n_shingles, r.component_id) for r in found] == linked(texts, 3, 85)
 
 
+@pytest.mark.parametrize("block", [1_000_000, 100])
+def test_every_link_is_returned(spark, scratch, monkeypatch, block):
+    monkeypatch.setattr(ngram_join, "BLOCK_NGRAMS", block)
+    words = [f"a{i}" for i in range(60)]
+    texts = []
+    for k in range(12):  # each text links with some of the others only
+        texts.append(" ".join(words))
+        words[5 * k] = f"x{k}"
+    texts.append(texts[3])
+    sets = [set(ngram_join.ngram_set(t, 3).tolist()) for t in texts[:12]]
+    wanted = [(i, j, len(sets[i] & sets[j])) for i in range(12) for j in range(i + 1, 12) if 100 * len(sets[i] & sets[j]) >= 80 * len(sets[i] | sets[j])]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: r.n_links for r in ngram_join.near_copies(table, scratch, words=3, percent=80).collect()}
+    assert 11 < len(wanted) < 66 and sorted(map(tuple, ngram_join.read_links(spark, scratch).collect())) == wanted
+    assert found == {i: sum((3 if i == 12 else i) in pair[:2] for pair in wanted) for i in range(13)}
+
+
+def test_links_by_common_and_by_rare_ngrams():
+    rng = np.random.default_rng(8)
+    sets = [np.unique(rng.integers(0, 12, 9)) for _ in range(150)] + [np.unique(rng.integers(0, 300, 4)) for _ in range(150)]
+    sets = [sets[i].astype(np.uint64) for i in rng.permutation(300)]
+    for split in (0, 120):
+        a, b, shared, _ = ngram_join.links_among(sets, 50, split)
+        pairs = [(i, j) for i in range(split or 300) for j in range(max(split, i + 1), 300)]
+        both = {(i, j): len(np.intersect1d(sets[i], sets[j])) for i, j in pairs}
+        wanted = [(i, j, n) for (i, j), n in both.items() if 100 * n >= 50 * (len(sets[i]) + len(sets[j]) - n)]
+        assert list(zip(a, b, shared)) == wanted
+
+
 # Made-up addresses and numbers for the test.
 PRIVATE = ["a.b@mail.example.org, a@b.co_x@d.e", "10.0.0.255 and 10.0.0.256", "card 4111 1111 1111 1111 not 4111 1111 1111 1112",
            "call +49 (30) 555-1234 now", "é𝒳 x@y.example"]
