@@ -19,6 +19,16 @@ def test_article_text(spark, scratch):
     assert html_text.extract_text(pages.limit(0), f"{scratch}/b").count() == 0
 
 
+@pytest.mark.parametrize("html, text", [
+    ('<article><p class="notice">Note<p>Main text</article>', "Main text"),
+    ('<article><ul><li class="ad">Buy<ul><li>now</ul><li>Main</ul>text</article>', "Main\ntext"),
+    ('<article><div><div class="promo">Buy<p>now</article><article>Main text</article>', "Main text"),
+    ('<article><div class="ad">Buy<article>x</article></p></li> now</div>Main <span class="ad">a<span>b</span>c</span>text</article>', "Main\ntext"),
+    ('<head><meta charset=x><body><article>Main text', "Main text")])
+def test_left_out_elements_end_without_their_end_tag(html, text):
+    assert "\n".join(html_text.page_blocks(html)[0]) == text
+
+
 def test_runs_that_recur_on_a_host_go(spark, scratch):
     notice = "this site belongs to the example news company of the north"
     rows = [(i, "http://b.example/", f"<div>{notice}</div><div>story {i} tells of {i * 7} and {i * 11} boats</div>") for i in range(20)]
