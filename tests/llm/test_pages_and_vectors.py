@@ -37,20 +37,36 @@ def test_runs_that_recur_on_a_host_go(spark, scratch):
     assert all("news company" not in t and f"{i * 7} and {i * 11} boats" in t for i, t in found.items() if i > 0)
 
 
-def test_repeats_match_a_plain_search():
+def test_copies_and_quotations_stay(spark, scratch):
+    article = " ".join(f"word{i}" for i in range(300))
+    quoted = "a quotation of more than eight words that two pages share"
+    texts = [article] * 8 + [f"{quoted} page {i} " + " ".join(f"p{i}w{k}" for k in range(40)) for i in range(2)]
+    pages = spark.createDataFrame([(i, f"http://c.example/{i}", f"<div>{t}</div>") for i, t in enumerate(texts)], "page_id long, url string, html string")
+    assert [r.text for r in sorted(html_text.extract_text(pages, scratch).collect())] == texts
+
+
+def test_rare_notice_goes_on_a_large_host(spark, scratch):
+    notice = "this site belongs to the example news company of the north"
+    own = [" ".join(f"p{i}w{k}" for k in range(20)) for i in range(6_000)]
+    rows = [(i, f"http://d.example/{i}", f"<div>{t}</div>" + f"<div>{notice}</div>" * (i % 600 == 0)) for i, t in enumerate(own)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    assert [r.text for r in sorted(html_text.extract_text(pages, scratch).collect())] == own
+
+
+def test_shared_runs_match_a_plain_search(spark, scratch):
     rng = np.random.default_rng(5)
-    words, pages = rng.integers(0, 2, 400), np.sort(rng.integers(0, 8, 400))
-    n = html_text.RUN
-    runs = {}
-    for i in range(400 - n + 1):
-        if pages[i] == pages[i + n - 1]:
-            runs.setdefault(tuple(words[i:i + n]), []).append(i)
-    wanted = np.zeros(400, bool)
-    for at in runs.values():
-        if len({pages[i] for i in at}) > 1:
-            for i in at:
-                wanted[i:i + n] = True
-    assert (html_text.repeated_words(pages, words) == wanted).all()
+    n, pages = html_text.RUN, [[str(w) for w in rng.integers(0, 2, 50)] + [f"p{p}w{k}" for k in range(400)] for p in range(40)]
+    contents, wanted = {}, []
+    for words in pages:
+        least = html_text.mix(html_text.page_runs([" ".join(words)])).min()
+        for i in range(len(words) - n + 1):
+            contents.setdefault(tuple(words[i:i + n]), set()).add(least)
+    for words in pages:
+        gone = {k for i in range(len(words) - n + 1) if len(contents[tuple(words[i:i + n])]) >= html_text.MANY_PAGES for k in range(i, i + n)}
+        wanted.append(" ".join(w for k, w in enumerate(words) if k not in gone))
+    table = spark.createDataFrame([(p, "http://e.example/", " ".join(words)) for p, words in enumerate(pages)], "page_id long, url string, html string")
+    assert [r.text for r in sorted(html_text.extract_text(table, scratch).collect())] == wanted
+    assert any(len(text.split()) < 450 for text in wanted)
 
 
 @pytest.mark.parametrize("folder", ["sf0.001", "sf0.01"])
