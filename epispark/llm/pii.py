@@ -34,10 +34,23 @@ PATTERNS = {
     "ip": r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++",
     "card": r"(?<![0-9])[0-9](?:[\x20-]?[0-9])++",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
-    "secret": r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*+[0-9])[A-Za-z0-9+/_-]{20,}+",
+    "secret": r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20,}+",
 }
 #: Texts without a match of the kind's trigger are not searched for it.
-TRIGGERS = {"email": "@", "ip": "[0-9]\\.[0-9]", "card": "[0-9][\\x20-]?[0-9]", "phone": "\\+[0-9]", "secret": "[0-9]"}
+TRIGGERS = {"email": "@", "ip": "[0-9]\\.[0-9]", "card": "[0-9][\\x20-]?[0-9]", "phone": "\\+[0-9]", "secret": "[A-Za-z0-9+/_-]{20}"}
+#: Other ways to write an address or number, with their triggers. They never count by themselves; the trees judge them.
+WIDE = {
+    "email": (rf"(?i)(?<![{_MAIL}])[{_MAIL}]++(?:\x20?[(\[{{]\x20?at\x20?[)\]}}]\x20?|\x20at\x20)[a-z0-9-]++(?:(?:\.|\x20?[(\[{{]\x20?dot\x20?[)\]}}]\x20?|\x20dot\x20)[a-z0-9-]++)++",
+              r"(?i)[(\[{\x20]at[)\]}\x20]"),
+    "ip": (r"(?<![0-9A-Za-z:.])(?:[0-9A-Fa-f]{0,4}:){2,7}(?:[0-9]{1,3}(?:\.[0-9]{1,3}){3}|[0-9A-Fa-f]{0,4})(?![0-9A-Za-z:])", ":[0-9A-Fa-f]{0,4}:"),
+    "phone": (r"(?<![0-9A-Za-z+])(?:\([0-9]{2,5}\)|[0-9]{2,5})(?:[\x20./-]{0,2}[0-9]{2,5}){1,5}+(?![0-9A-Za-z])", "[0-9]{2}[)\\x20./-]{0,3}[0-9]{2}"),
+}
+#: Among the other ways, the forms that hardly anything else has.
+FORMED = {
+    "email": r"(?i)[(\[{]\x20?at\x20?[)\]}].*[a-z]{2}$",
+    "ip": r"^(?=.*[0-9])(?:(?:[0-9A-Fa-f]{1,4}:){7}[0-9A-Fa-f]{1,4}|(?!.*::.*::)(?=.*::)(?:[0-9A-Fa-f]{1,4}:|:){2,7}[0-9A-Fa-f.]{1,15})$",
+    "phone": r"^(?:\([0-9]{3}\)\x20?|[0-9]{3}[\x20.-])[0-9]{3}[\x20.-][0-9]{4}$|^\(0[0-9]{1,4}\)[\x20/-]?[0-9][0-9\x20-]{5,10}$",
+}
 #: Shorter proposals are parts of something else, whatever stands before them.
 LEAST_NAMED = 8
 #: Words that name private data right before it.
@@ -48,26 +61,35 @@ def _total(lengths: Column, n: Column) -> Column:
     return F.aggregate(F.slice(lengths, F.lit(1), n), F.lit(0), lambda a, b: a + b)
 
 
-def _matches(text: Column, kind: str) -> Column:
+def _matches(text: Column, kind: str, pattern: str, trigger: str, wide: bool) -> Column:
     """Matches of a kind's pattern with their start, in code points, and surroundings."""
-    found = F.regexp_extract_all(text, F.lit(PATTERNS[kind]), F.lit(0))
-    gaps = F.split(text, PATTERNS[kind], -1)
+    found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
+    gaps = F.split(text, pattern, -1)
 
     def spans(parts: Column) -> Column:
         gap, match = F.transform(parts["gaps"], F.length), F.transform(parts["found"], F.length)
         return F.transform(parts["found"], lambda m, i: F.struct(
-            F.lit(kind).alias("kind"), (_total(gap, i + 1) + _total(match, i)).alias("start"), m.alias("value"),
+            F.lit(kind).alias("kind"), F.lit(wide).alias("wide"), (_total(gap, i + 1) + _total(match, i)).alias("start"), m.alias("value"),
             F.right(F.element_at(parts["gaps"], i + 1), F.lit(24)).alias("before"),
             F.left(F.element_at(parts["gaps"], i + 2), F.lit(1)).alias("after")))
 
     # One element, so that the texts are matched once and not for every use.
     once = F.flatten(F.transform(F.array(F.struct(found.alias("found"), gaps.alias("gaps"))), spans))
-    return F.when(F.regexp_like(text, F.lit(TRIGGERS[kind])), once)
+    return F.when(F.regexp_like(text, F.lit(trigger)), once)
 
 
 def proposals(text: Column) -> Column:
-    """All proposed spans of a text: kind, start, value, before and after."""
-    return F.flatten(F.array_compact(F.array(*[_matches(text, kind) for kind in KINDS])))
+    """All proposed spans of a text: kind, wide, start, value, before and after."""
+    base = [_matches(text, kind, PATTERNS[kind], TRIGGERS[kind], False) for kind in KINDS]
+    return F.flatten(F.array_compact(F.array(*base, *[_matches(text, kind, *found, True) for kind, found in WIDE.items()])))
+
+
+def is_formed(span: Column) -> Column:
+    """Whether a span of ``WIDE`` has one of the forms that hardly anything else has."""
+    formed = F.lit(False)
+    for kind, pattern in FORMED.items():
+        formed = F.when(span["kind"] == kind, F.regexp_like(span["value"], F.lit(pattern))).otherwise(formed)
+    return span["wide"] & formed
 
 
 def is_valid(span: Column) -> Column:
@@ -76,12 +98,12 @@ def is_valid(span: Column) -> Column:
     parts = F.transform(F.split(span["value"], r"\."), lambda p: F.regexp_replace(p, "^0+", ""))
     small = F.forall(parts, lambda p: (F.length(p) < 3) | ((F.length(p) == 3) & (p <= "255")))
     n = F.length(digits)
-    return (F.when(span["kind"] == "email", True).when(span["kind"] == "ip", small)
+    return (F.when(span["wide"], False).when(span["kind"] == "email", True).when(span["kind"] == "ip", small)
             .when(span["kind"] == "card", n.between(14, 19) & F.call_function("luhn_check", digits))
             .when(span["kind"] == "phone", n.between(10, 15)).otherwise(False))
 
 
-FEATURES = ("kind", "length", "digits", "capitals", "letters", "signs", "switches", "valid", "quoted", "assigned", "spaced")
+FEATURES = ("kind", "length", "digits", "capitals", "letters", "signs", "switches", "valid", "formed", "quoted", "assigned", "spaced")
 
 
 def features(span: Column) -> dict[str, Column]:
@@ -96,7 +118,7 @@ def features(span: Column) -> dict[str, Column]:
         "kind": F.array_position(F.lit(list(KINDS)), span["kind"]), "length": length,
         "digits": count("[^0-9]") / length, "capitals": count("[^A-Z]") / length, "letters": count("[^A-Za-z]") / length,
         "signs": count("[A-Za-z0-9]") / length, "switches": F.size(F.split(value, "(?<=[0-9])(?=[A-Za-z])", -1)),
-        "valid": is_valid(span), "quoted": last.isin('"', "'") & (span["after"] == last),
+        "valid": is_valid(span), "formed": is_formed(span), "quoted": last.isin('"', "'") & (span["after"] == last),
         "assigned": F.regexp_like(span["before"], F.lit("[=:][\\s\"']*$")), "spaced": F.regexp_like(last, F.lit("^\\s?$")),
     }
     return {name: F.coalesce(columns[name].cast("double"), F.lit(0.0)) for name in FEATURES}
@@ -145,8 +167,8 @@ def _tree(node) -> tuple | float:
 def fit_spans(docs: DataFrame, out_dir: str, max_documents: int = MAX_TRAINING_DOCUMENTS, precision: float = 0.97) -> SpanTrees:
     """Fits the trees on proposals from about ``max_documents`` documents at most.
 
-    A proposal counts as private when its format is valid or when the words
-    before it name it so; the trees do not see those words. Proposals of every
+    A proposal counts as private when its format is valid or hardly anything
+    else has it, or when the words before it name it so; the trees do not see those words. Proposals of every
     fourth document set each kind's threshold: the least probability from
     which on the ``precision`` share of them is private. Without both outcomes
     nothing is added to the valid spans.
@@ -156,7 +178,7 @@ def fit_spans(docs: DataFrame, out_dir: str, max_documents: int = MAX_TRAINING_D
     chosen = docs.filter(part < int(share * 1_000_000))
     spans = chosen.select("doc_id", F.explode(proposals(F.col("text"))).alias("span"))
     named = F.regexp_like(F.col("span")["before"], F.lit(NAMED)) & (F.length(F.col("span")["value"]) >= LEAST_NAMED)
-    private = is_valid(F.col("span")) | named
+    private = is_valid(F.col("span")) | is_formed(F.col("span")) | named
     rows = spans.select(F.col("span")["kind"].alias("of"), (F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(4)) == 0).alias("unseen"),
                         private.cast("double").alias("private"), *[c.alias(n) for n, c in features(F.col("span")).items()])
     rows = write_table(rows, f"{out_dir}/proposals")

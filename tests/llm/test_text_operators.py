@@ -180,6 +180,21 @@ def test_trees_add_named_secrets(spark, scratch):
     assert len(found) >= 390 and all(r.s.kind == "secret" and r.text[r.s.start - 1] == '"' for r in found)
 
 
+def test_trees_add_other_ways_to_write_private_data(spark, scratch):
+    # Made-up numbers, addresses and secrets for the test.
+    forms = [("phone", "(743) 555-%04d"), ("ip", "2001:db8::%x"), ("email", "name%d (at) mail.example"), ("secret", "qwertyuiopasdfghjkl%s")]
+    rows = []
+    for i in range(800):
+        kind, form = forms[i % 4]
+        value = form % ("".join(chr(97 + int(c)) for c in str(1000 + i)) if kind == "secret" else 1000 + i)
+        named = f'token = "{value}"' if kind == "secret" else value
+        rows.append((i, f"words {named} more, on 2024-05-{i % 28 + 1:02d} at 12:{i % 60:02d}:07", kind, value))
+    table = spark.createDataFrame(rows, "doc_id long, text string, kind string, value string")
+    found = pii.find_private(table, pii.fit_spans(table, scratch)).collect()
+    missed = [r.text for r in found if [(s.kind, r.text[s.start:s.end], s.valid) for s in r.spans] != [(r.kind, r.value, False)]]
+    assert missed == []
+
+
 @pytest.mark.parametrize("job, label, parts, part, least", [(toxicity.toxic_documents, "toxic", 3, 1, 0.9), (quality.document_quality, "quality", 5, 0, 0.95)])
 def test_scores_agree_with_held_out_labels(spark, mid_dir, job, label, parts, part, least):
     scored = job(spark, mid_dir).join(spark.read.parquet(f"{mid_dir}/labels.parquet"), "doc_id").collect()
