@@ -78,7 +78,7 @@ class NeighbourModel:
         for i in range(0, len(texts), block):
             near = self.latent(np.stack([style_terms(t or "") for t in texts[i:i + block]])) @ self.vectors.T
             best = np.argpartition(-near, k - 1, axis=1)[:, :k]
-            vote = np.maximum(np.take_along_axis(near, best, 1), 1e-6) ** 8
+            vote = np.maximum(np.take_along_axis(near, best, 1).astype(float), 1e-6) ** 8
             out[i:i + block] = (vote * self.labels[best]).sum(1) / vote.sum(1)
         return out
 

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from epispark.llm.training import fit_in_one_task, held_out, labelled_sample
+from epispark.llm.words import distinct
 from epispark.sources.tables import read_table
 
 ORDERS = (3, 4, 5, 6)
@@ -36,6 +37,35 @@ def ngram_buckets(text: str) -> Iterator[np.ndarray]:
             yield (rolled * np.uint32(0xC2B2AE35)) >> np.uint32(32 - BITS)
 
 
+def present_buckets(text: str | None) -> np.ndarray:
+    """The distinct buckets of a text's n-grams."""
+    found = list(ngram_buckets(text or ""))
+    return distinct(np.concatenate(found)) if found else np.empty(0, np.uint32)
+
+
+def _feature_blocks(texts: list[str | None], place: np.ndarray, size: int = 1_000_000) -> Iterator[tuple[int, list]]:
+    """Blocks of texts: the first one's position, and the features of each,
+    as numbers that ``place`` gives the buckets it keeps. A block holds about
+    ``size`` features, so that a step over it needs little memory."""
+    kind = np.uint16 if place.max() < 1 << 16 else np.int32
+    first, cols, held = 0, [], 0
+    for i, text in enumerate(texts):
+        found = place[present_buckets(text)]
+        cols.append(found[found >= 0].astype(kind))
+        held += len(cols[-1])
+        if held >= size or i + 1 == len(texts):
+            yield first, cols
+            first, cols, held = i + 1, [], 0
+
+
+def _row_sums(values: np.ndarray, n: np.ndarray) -> np.ndarray:
+    """Sums of consecutive runs of ``values``; run i has ``n[i]`` of them, maybe none."""
+    sums, some = np.zeros(len(n)), n > 0
+    if some.any():
+        sums[some] = np.add.reduceat(values, (np.cumsum(n) - n)[some])
+    return sums
+
+
 @dataclass
 class NgramModel:
     """A linear model: a weight for each n-gram bucket, and an intercept."""
@@ -45,9 +75,8 @@ class NgramModel:
 
     def score(self, text: str | None) -> float:
         found = [b[self.weights[b] != 0] for b in ngram_buckets(text or "")]
-        present = np.unique(np.concatenate(found)) if found else []
-        return float(1 / (1 + np.exp(-np.clip(self.intercept + self.weights[present].sum(), -500, 500)))) if len(present) else \
-            float(1 / (1 + np.exp(-self.intercept)))
+        total = self.weights[distinct(np.concatenate(found))].sum() if found else 0.0
+        return float(1 / (1 + np.exp(-np.clip(self.intercept + total, -500, 500))))
 
     def pack(self) -> bytes:
         """The model as bytes, without its zero weights."""
@@ -72,35 +101,40 @@ def fit_ngram_model(texts: list[str | None], labels: list[int], n_features: int
     if toxic.all() or not toxic.any():
         share = (toxic.sum() + 0.5) / (len(toxic) + 1)
         return NgramModel(np.zeros(size, np.float32), float(np.log(share / (1 - share))))
-    present = [np.unique(np.concatenate([*ngram_buckets(t or ""), np.empty(0, np.uint32)])).astype(np.uint32) for t in texts]
-    yes, no = (np.bincount(np.concatenate([p for p, t in zip(present, toxic) if t == side]), minlength=size) for side in (True, False))
+    # Each text's n-grams are worked out twice, so that only those of one text are held at a time.
+    yes, no = np.zeros(size, np.int32), np.zeros(size, np.int32)
+    for text, side in zip(texts, toxic):
+        (yes if side else no)[present_buckets(text)] += 1
     n_yes, n_no = toxic.sum(), (~toxic).sum()
-    ratio = np.log((yes + smooth) / (n_yes + 2 * smooth)) - np.log((no + smooth) / (n_no + 2 * smooth))
     told = np.abs(yes / n_yes - no / n_no) / np.sqrt((yes + no + 1) / len(toxic))
     told[yes + no < 3] = 0
     best = np.argsort(-told)[:n_features]
+    ratio = np.log((yes[best] + smooth) / (n_yes + 2 * smooth)) - np.log((no[best] + smooth) / (n_no + 2 * smooth))
+    del told, yes, no
     place = np.full(size, -1, np.int32)
     place[best] = np.arange(len(best))
-    columns = [place[p] for p in present]
-    columns = [c[c >= 0] for c in columns]
-    row = np.repeat(np.arange(len(columns)), [len(c) for c in columns])
-    col = np.concatenate(columns)
-    value = ratio[best][col]
+    blocks = [(np.concatenate(cols), np.array([len(c) for c in cols]), first) for first, cols in _feature_blocks(texts, place)]
+    length = np.concatenate([_row_sums(ratio[col] ** 2, n) for col, n, _ in blocks])
     # Accelerated gradient steps; both classes count alike.
     target, weight = toxic.astype(float), np.where(toxic, 0.5 / n_yes, 0.5 / n_no)
-    spread = np.bincount(row, value**2, len(toxic)).max() / 4 + 1
+    spread = length.max() / 4 + 1
     w, b = np.zeros(len(best)), 0.0
     ahead_w, ahead_b, t = w, b, 1.0
     for _ in range(steps):
-        p = 1 / (1 + np.exp(-np.clip(np.bincount(row, value * ahead_w[col], len(toxic)) + ahead_b, -30, 30)))
-        error = weight * (p - target)
-        new_w = ahead_w - (np.bincount(col, value * error[row], len(best)) + penalty * ahead_w) / spread * 4
-        new_b = ahead_b - error.sum()
+        scaled, slope, slope_b = ratio * ahead_w, np.zeros(len(best)), 0.0
+        for col, n, first in blocks:
+            rows = slice(first, first + len(n))
+            p = 1 / (1 + np.exp(-np.clip(_row_sums(scaled[col], n) + ahead_b, -30, 30)))
+            error = weight[rows] * (p - target[rows])
+            slope += np.bincount(col, np.repeat(error, n), len(best))
+            slope_b += error.sum()
+        new_w = ahead_w - (ratio * slope + penalty * ahead_w) / spread * 4
+        new_b = ahead_b - slope_b
         t, before = (1 + np.sqrt(1 + 4 * t * t)) / 2, t
         ahead_w, ahead_b = new_w + (before - 1) / t * (new_w - w), new_b + (before - 1) / t * (new_b - b)
         w, b = new_w, new_b
     weights = np.zeros(size, np.float32)
-    weights[best] = w * ratio[best]
+    weights[best] = w * ratio
     return NgramModel(weights, float(b))
 
 

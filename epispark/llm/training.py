@@ -31,11 +31,13 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, max_rows: in
 def fit_in_one_task(rows: DataFrame, fit: Callable[[list, list], bytes]) -> bytes:
     """Runs ``fit(texts, labels)`` on an executor and returns the model's bytes.
 
-    ``rows`` must be bounded, since one task holds them all.
+    ``rows`` must be bounded, since one task holds them all. Without any row
+    no task runs, and ``fit`` gets two empty lists.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found = sorted((r["doc_id"], r["text"] or "", r["label"]) for b in batches for r in b.to_pylist())
         yield pa.record_batch({"model": pa.array([fit([r[1] for r in found], [r[2] for r in found])], pa.binary())})
 
-    return bytes(rows.repartition(1).mapInArrow(run, "model binary").first()["model"])
+    fitted = rows.repartition(1).mapInArrow(run, "model binary").first()
+    return bytes(fitted["model"]) if fitted else fit([], [])

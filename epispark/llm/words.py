@@ -52,3 +52,10 @@ def shingles(words: np.ndarray, size: int) -> np.ndarray:
     for i in range(size):
         out = mix(out * np.uint64(31) + words[i:i + len(out)])
     return out
+
+
+def distinct(values: np.ndarray) -> np.ndarray:
+    """The distinct values in ascending order. On whole numbers a sort is many
+    times as fast as ``np.unique``, which builds a hash table."""
+    ordered = np.sort(values)
+    return ordered[np.concatenate([[True], ordered[1:] != ordered[:-1]])] if len(ordered) else ordered
