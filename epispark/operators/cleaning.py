@@ -266,3 +266,38 @@ def translate_status_columns(df: DataFrame, cols: list[str] | None = None) -> tu
     for c in hits:
         df = df.withColumn(c, title_case(F.coalesce(F.try_element_at(mapping, folded[c]), folded[c])))
     return df, hits
+
+
+# French headers of delivered tables and their published names.
+HEADER_TRANSLATIONS = {
+    "nom_zone": "health_zone", "zone_sante": "health_zone", "province": "province", "date_rapport": "date",
+    "cas_confirmes": "confirmed_cases", "cas_suspects": "suspected_cases", "deces": "deaths",
+}
+
+
+def translate_headers(df: DataFrame) -> DataFrame:
+    """Headers in their published English form, whatever their case and outer
+    spaces; an unknown one is trimmed and lower-cased. Fails when two columns
+    would get the same name."""
+    names = [HEADER_TRANSLATIONS.get(c.strip().lower(), c.strip().lower()) for c in df.columns]
+    repeated = sorted({n for n in names if names.count(n) > 1})
+    if repeated:
+        raise ValueError(f"several columns mean {', '.join(repeated)}")
+    return df.toDF(*names)
+
+
+def clean_delivered_table(df: DataFrame) -> DataFrame:
+    """A delivered table with French headers in the published English form.
+
+    Places are cleaned (without aliases), dates and counts parsed, and text
+    columns that hold status words translated. ``health_zone`` and ``date``
+    come first; other columns keep their order. Works on any columns.
+    """
+    df = translate_headers(df)
+    parsers = {"health_zone": clean_zone, "province": clean_zone, "date": parse_date,
+               "confirmed_cases": plain_number, "suspected_cases": plain_number, "deaths": plain_number}
+    text = [f.name for f in df.schema.fields if f.name not in parsers and f.dataType.simpleString() == "string"]
+    df = translate_status_columns(df, text)[0] if text else df
+    df = df.withColumns({c: parse(c) for c, parse in parsers.items() if c in df.columns})
+    first = [c for c in ("health_zone", "date") if c in df.columns]
+    return df.select(*first, *[c for c in df.columns if c not in first])
