@@ -55,12 +55,8 @@ PIECE = 3
 
 def _pieces(text: Column, sizes: range) -> Column:
     """Distinct substrings of ``text`` with a length in ``sizes``."""
-
-    def of_size(n: int) -> Column:
-        cut = F.transform(F.sequence(F.lit(1), F.length(text) - n + 1), lambda i: F.substring(text, i, F.lit(n)))
-        return F.when(F.length(text) >= n, cut).otherwise(F.array().cast("array<string>"))
-
-    return F.array_distinct(F.flatten(F.array(*map(of_size, sizes))))
+    # A look-ahead matches at every position without using up the text.
+    return F.array_distinct(F.flatten(F.array(*[F.regexp_extract_all(text, F.lit(f"(?s)(?=(.{{{n}}}))"), 1) for n in sizes])))
 
 
 def names_in_texts(texts: DataFrame, names: DataFrame) -> DataFrame:
@@ -107,7 +103,7 @@ def briefing_summary() -> Column:
         return F.concat(F.coalesce(F.col(column).cast("string"), F.lit("an unknown number of")), F.lit(words))
 
     toll = F.concat(known("total_cases", " people with a confirmed infection and "), known("total_deaths", " who died"))
-    rate = F.coalesce(F.concat(F.lit(", one in "), F.round(100 / F.col("case_fatality_ratio")).cast("int").cast("string"), F.lit(" of them")), F.lit(""))
+    rate = F.coalesce(F.concat(F.lit(", one in "), F.round(F.try_divide(F.col("total_cases"), F.col("total_deaths"))).cast("long").cast("string"), F.lit(" of them")), F.lit(""))
     places = F.when(F.size("affected_zones") == 0, "No mapped zone is mentioned").otherwise(
         F.concat(F.size("affected_zones").cast("string"), F.lit(" mapped zone(s) mentioned: "), F.array_join("affected_zones", ", ")))
     warnings = F.array_distinct(F.concat("severity_flags", "cross_border"))

@@ -268,6 +268,33 @@ def translate_status_columns(df: DataFrame, cols: list[str] | None = None) -> tu
     return df, hits
 
 
+def within_dates(df: DataFrame, start: str | None = None, end: str | None = None, col: str = "date") -> DataFrame:
+    """Rows from ``start`` to ``end``, both included; an end left out is open."""
+    for limit, keep in ((start, F.col(col) >= F.lit(start).cast("date")), (end, F.col(col) <= F.lit(end).cast("date"))):
+        df = df.where(keep) if limit else df
+    return df
+
+
+def complete_rows(df: DataFrame, target: str, carried: list[str], zeroed: list[str], max_null: float = 0.70) -> DataFrame:
+    """Zone-days without gaps. In this order:
+
+    1. a column that lacks more than ``max_null`` of its values is given up:
+       it stays, all null, and no later step looks at it (never the target);
+    2. ``carried`` columns keep their last value within a zone;
+    3. rows without the target go;
+    4. gaps in ``zeroed`` columns become 0;
+    5. rows with any other gap go.
+    """
+    from epispark.operators.timeseries import forward_fill
+
+    features = [c for c in df.columns if c not in ("zone", "date", target)]
+    sparse = {r["column"] for r in null_shares(df, features, max_null).where(~F.col("kept")).collect()}
+    df = df.withColumns({c: F.lit(None).cast(df.schema[c].dataType) for c in sparse}) if sparse else df
+    df = forward_fill(df, [c for c in carried if c not in sparse]).where(F.col(target).isNotNull())
+    used = [c for c in features if c not in sparse]
+    return df.fillna(0.0, subset=[c for c in zeroed if c in used]).dropna(subset=[*used, target]).select("zone", "date", target, *features)
+
+
 # French headers of delivered tables and their published names.
 HEADER_TRANSLATIONS = {
     "nom_zone": "health_zone", "zone_sante": "health_zone", "province": "province", "date_rapport": "date",

@@ -52,3 +52,15 @@ def new_since(stored: DataFrame, incoming: DataFrame, mode: str = "changed") ->
         return incoming.where(F.when(last.isNull(), F.lit(True)).otherwise(F.col("date") > last))
     cond = [incoming[k].eqNullSafe(stored[k]) for k in KEYS] + [incoming["value"].eqNullSafe(stored["value"])]
     return incoming.join(stored, cond, "left_anti")
+
+
+def changed_records(stored: DataFrame, incoming: DataFrame) -> DataFrame:
+    """What clean ``incoming`` rows would change in the stored table.
+
+    One row per key that is ``new``, or ``modified`` to another value; a null
+    differs from a number but not from another null. Rows of any date count.
+    """
+    old = stored.select(*KEYS, F.col("value").alias("old_value"), F.lit(True).alias("known"))
+    both = incoming.select(*KEYS, F.col("value").alias("new_value")).join(old, KEYS, "left")
+    changed = both.where(F.col("known").isNull() | ~F.col("old_value").eqNullSafe(F.col("new_value")))
+    return changed.select(*KEYS, F.when(F.col("known"), "modified").otherwise("new").alias("change"), "old_value", "new_value")

@@ -13,7 +13,7 @@ from collections.abc import Iterator
 
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 import epispark.functions.lexicon as lexicon
@@ -29,19 +29,6 @@ PILLARS = [
     "management", "monitoring", "protection_sexual_exploitation_abuse", "security",
 ]
 
-# Default activities to tell apart within each pillar; callers may pass their own.
-ACTIVITIES = {
-    "community_engagement": ["dialogue with residents", "health education", "local leaders visited", "refusal or protest"],
-    "coordination": ["planning session", "funds and staffing", "partner agencies", "situation review"],
-    "infection_prevention_controle": ["disinfection of facilities", "dignified burial", "hygiene supplies", "staff briefing"],
-    "laboratory": ["samples collected", "results returned", "reagents missing", "machine repair"],
-    "logistics": ["trucks and fuel", "medicine delivery", "building works", "phones and internet"],
-    "management": ["new patients admitted", "recovered patients released", "patient died", "treatment centre beds"],
-    "monitoring": ["contacts followed", "suspected cases found", "alerts checked", "travellers screened"],
-    "protection_sexual_exploitation_abuse": ["complaints received", "survivors helped", "staff code of conduct", "public information"],
-    "security": ["armed group attack", "road closed", "staff threatened or abducted", "calm restored"],
-}
-
 PREFIX_CHARS = 1500
 
 
@@ -54,9 +41,10 @@ def pillar_of(source_file: Column | str) -> Column:
     return out
 
 
-def ingest_notes(notes: DataFrame, aliases: DataFrame) -> DataFrame:
+def ingest_notes(notes: DataFrame, aliases: DataFrame, unnamed: bool = False) -> DataFrame:
     """Notes with a pillar and non-blank text: canonical zone, parsed date
-    (``dd-MM-yyyy``, else ISO) and the trimmed text."""
+    (``dd-MM-yyyy``, else ISO) and the trimmed text. With ``unnamed``, notes
+    whose file names no pillar stay too."""
     text = strip_ws(F.regexp_replace("text", "﻿", ""))
     d = F.regexp_replace(strip_ws("date_raw"), "﻿", "")
     date = F.coalesce(
@@ -66,11 +54,46 @@ def ingest_notes(notes: DataFrame, aliases: DataFrame) -> DataFrame:
     base = notes.select(
         "narrative_id", "source_file", "zone_raw", pillar_of("source_file").alias("pillar"),
         date.alias("date"), text.alias("raw_text"),
-    ).where(F.col("pillar").isNotNull() & F.col("raw_text").isNotNull() & (F.col("raw_text") != ""))
+    ).where((F.col("pillar").isNotNull() | F.lit(unnamed)) & F.col("raw_text").isNotNull() & (F.col("raw_text") != ""))
     base = attach_canonical_zone(base, "zone_raw", aliases, "zone")
     return base.select("narrative_id", "zone", "date", "pillar", "source_file", "raw_text")
 
 
+def merge_notes(notes: DataFrame) -> DataFrame:
+    """One row per zone and day with the notes of each pillar side by side.
+
+    Takes ``ingest_notes`` output. Several notes of one zone, day and pillar
+    are joined by a line break in the order of their ids. Notes without a
+    pillar stand in ``other_files``; a null zone or date is a group of its own,
+    so that every note occurs exactly once.
+    """
+    def joined(belongs: Column) -> Column:
+        own = F.array_sort(F.collect_list(F.when(belongs, F.struct("narrative_id", "raw_text"))))
+        return F.when(F.size(own) > 0, F.array_join(own["raw_text"], "\n"))
+
+    columns = [joined(F.col("pillar") == p).alias(f"response_{p}_en__daily") for p in PILLARS]
+    return notes.groupBy("zone", "date").agg(*columns, joined(F.col("pillar").isNull()).alias("other_files"))
+
+
+def distinctive_terms(notes: DataFrame, k: int = 4) -> dict[str, list[str]]:
+    """The ``k`` words that set each pillar's notes apart from all others.
+
+    A word counts once per note. It ranks by the share of the pillar's notes
+    that hold it, times how much likelier it is there than in all notes. Only
+    the ``k`` best words of the nine pillars leave the executors. A pillar
+    without words is known by its own name.
+    """
+    held = notes.select("pillar", F.explode(F.array_distinct(F.regexp_extract_all(F.lower("raw_text"), F.lit(r"\p{L}{4,}"), 0))).alias("word"))
+    counts = held.groupBy("pillar", "word").agg(F.count("*").alias("n"))
+    everywhere = counts.groupBy("word").agg(F.sum("n").alias("n_all"))
+    sizes = notes.groupBy("pillar").agg(F.count("*").alias("size"))
+    share, overall = F.col("n") / F.col("size"), F.col("n_all") / notes.agg(F.count("*")).scalar()
+    ranked = counts.join(everywhere, "word").join(sizes, "pillar").withColumn("weight", share * F.log(share / overall))
+    place = F.row_number().over(Window.partitionBy("pillar").orderBy(F.desc("weight"), "word"))
+    best = ranked.withColumn("place", place).filter(F.col("place") <= k).orderBy("pillar", "place").select("pillar", "word").collect()
+    return {p: [r["word"] for r in best if r["pillar"] == p] or [p.replace("_", " ")] for p in PILLARS}
+
+
 def word_count(col: Column | str) -> Column:
     c = F.col(col) if isinstance(col, str) else col
     return F.coalesce(F.size(F.split(strip_ws(c), r"\s+")), F.lit(0)) * F.when(strip_ws(c) != "", 1).otherwise(0)
@@ -93,11 +116,12 @@ def _labels_of(activities: dict[str, list[str]]) -> Column:
     return by_pillar[F.col("pillar")]
 
 
-def classify_by_pillar(notes: DataFrame, factory=lexicon.LexiconZeroShot, activities: dict[str, list[str]] = ACTIVITIES) -> DataFrame:
+def classify_by_pillar(notes: DataFrame, factory=lexicon.LexiconZeroShot, activities: dict[str, list[str]] | None = None) -> DataFrame:
     """Best of the note's pillar's candidate labels for its first 1,500
-    characters, with the score to 4 decimals."""
+    characters, with the score to 4 decimals. By default the labels are the
+    pillar's most distinctive words."""
     run = _zero_shot_udf(factory)
-    out = notes.withColumn("_labels", _labels_of(activities)).withColumn(
+    out = notes.withColumn("_labels", _labels_of(activities or distinctive_terms(notes))).withColumn(
         "_c", run(F.substring("raw_text", 1, PREFIX_CHARS), F.col("_labels"))
     )
     return out.select("*", F.col("_c.label").alias("label"), F.col("_c.score").alias("score")).drop("_c", "_labels")
@@ -181,12 +205,12 @@ def classify_emotion(notes: DataFrame, factory=lexicon.EmotionLexicon) -> DataFr
 
 def enrich(notes: DataFrame, zero_shot=lexicon.LexiconZeroShot, summarizer=lexicon.FrequencySummarizer,
            ner=lexicon.CapitalisedEntities, emotion=lexicon.EmotionLexicon,
-           activities: dict[str, list[str]] = ACTIVITIES) -> DataFrame:
+           activities: dict[str, list[str]] | None = None) -> DataFrame:
     """Pillar label, summary, entities and emotion of every whole note as four JSON
     columns in one Python pass. A row whose model call fails gets an
     ``{"error": ...}`` value in that column only; the batch carries on."""
     lo, hi = summary_bounds(F.col("raw_text"))
-    staged = notes.withColumn("_labels", _labels_of(activities)).withColumn("_lo", lo).withColumn("_hi", hi).withColumn(
+    staged = notes.withColumn("_labels", _labels_of(activities or distinctive_terms(notes))).withColumn("_lo", lo).withColumn("_hi", hi).withColumn(
         "_short", word_count("raw_text") < 20
     )
     cols = staged.columns

@@ -66,9 +66,9 @@ def serving_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     the training table, the onset-model table and the seven-day predictions."""
     panel = inputs.zone_panel(spark, data_dir)
     tables = {
-        "training_table": features.build_training_table(spark, data_dir, panel=panel),
-        "model_table": features.model_table_from_panel(spark, data_dir, panel),
-        "predictions": persistence_forecast(panel, series.FORECAST_INPUTS, 7),
+        "training_table_final": features.build_training_table(spark, data_dir, panel=panel),
+        "model_data": features.model_table_from_panel(spark, data_dir, panel),
+        "model_predictions": persistence_forecast(panel, series.FORECAST_INPUTS, 7),
     }
     return {name: df.withColumnRenamed("zone", "health_zone") for name, df in tables.items()}
 
@@ -80,10 +80,15 @@ def sync_serving_tables(spark: SparkSession, data_dir: str, store_dir: str | Non
     else recreated (see ``publish_table``). Returns one row per table with
     the action taken, the stored row count and the path.
     """
-    store = (store_dir or f"{job_dir(spark, 'sync_serving_tables', data_dir)}/serving").rstrip("/")
+    store = store_dir or f"{job_dir(spark, 'sync_serving_tables', data_dir)}/serving"
+    return publish_tables(spark, serving_tables(spark, data_dir), store)
+
+
+def publish_tables(spark: SparkSession, tables: dict[str, DataFrame], store_dir: str) -> DataFrame:
+    """Refresh each table of a serving store; a row per table says what was done to it."""
     report = None
-    for name, df in serving_tables(spark, data_dir).items():
-        path = f"{store}/{name}"
+    for name, df in tables.items():
+        path = f"{store_dir.rstrip('/')}/{name}"
         action = publish_table(df, path)
         one = spark.read.parquet(path).agg(F.count(F.lit(1)).alias("n_rows")).select(
             F.lit(name).alias("table"), F.lit(action).alias("action"), "n_rows", F.lit(path).alias("path"))

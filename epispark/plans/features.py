@@ -30,8 +30,16 @@ def build_model_table(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 
 def model_table_from_panel(spark: SparkSession, data_dir: str, panel: DataFrame) -> DataFrame:
-    """Model-table rows of a given zone panel; density and travel time come
-    from the static tables of ``data_dir``."""
+    """Model-table rows of a given zone panel: features and label."""
+    labelled = ts.label_next_rows(model_features(spark, data_dir, panel), "value", 7)
+    return labelled.select("zone", "date", *MODEL_FEATURES, "target")
+
+
+def model_features(spark: SparkSession, data_dir: str, panel: DataFrame, epicenter: str | None = None) -> DataFrame:
+    """Model features of every zone-day with a cumulative confirmed count, the
+    newest included. Density and travel time come from the static tables of
+    ``data_dir``; the epicenter is the zone with the most report lines there
+    unless given."""
     p = panel.where(F.col("cumulative_confirmed_cases").isNotNull()).select(
         "zone", "date", F.col("cumulative_confirmed_cases").alias("value")
     )
@@ -45,16 +53,13 @@ def model_table_from_panel(spark: SparkSession, data_dir: str, panel: DataFrame)
     p = p.join(density.select("zone", F.col("density").alias("pop_density")), "zone", "left").withColumn(
         "pop_density", F.coalesce("pop_density", median, F.lit(0.0))
     )
-    epi = inputs.default_epicenter(spark, data_dir)
+    epi = epicenter or inputs.default_epicenter(spark, data_dir)
     travel = geo.travel_time_to(inputs.travel_edges(spark, data_dir), epi).select(
         F.col("origin").alias("zone"), F.col("minutes").alias("travel_time_to_epicenter")
     )
-    p = p.join(travel, "zone", "left").withColumn(
-        "travel_time_to_epicenter", F.coalesce("travel_time_to_epicenter", F.lit(-1.0))
-    )
-    labelled = ts.label_next_rows(p, "value", 7)
-    return labelled.select("zone", "date", "value", "days_since_first_case", "pop_density",
-                           "travel_time_to_epicenter", "target")
+    return p.join(travel, "zone", "left").select(
+        "zone", "date", "value", "days_since_first_case", "pop_density",
+        F.coalesce("travel_time_to_epicenter", F.lit(-1.0)).alias("travel_time_to_epicenter"))
 
 
 def accelerating_zones(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,6 +114,36 @@ def build_training_table(spark: SparkSession, data_dir: str, target: str = "new_
     return t.dropna()
 
 
+MOBILITY = ["outflow_20260524__static", "inflow_20260524__static"]
+GROWTH_FEATURES = [
+    "new_suspected_cases", "new_confirmed_cases", "cumulative_suspected_cases", "cumulative_confirmed_cases", "cumulative_suspected_deaths",
+    "contacts_seen", "contacts_followed", "hospitalised_active", "alerts_investigated", "min_minutes_to_active_zone", *MOBILITY, "pop_count", "pop_density",
+]
+
+
+def growth_training_table(spark: SparkSession, data_dir: str, start: str | None = None, end: str | None = None,
+                          out_dir: str | None = None) -> DataFrame:
+    """Training rows without gaps, each with its zone's growth ratio.
+
+    The panel meets proximity to active zones and the static metrics, gaps are
+    closed as in ``cleaning.complete_rows``, and the four-day growth ratio of
+    suspected cases is attached; 1.0 stands for an unknown one. ``start`` and
+    ``end`` (ISO dates, both included) limit the days that are cleaned; growth
+    and proximity always follow from all reports.
+    """
+    out = out_dir or job_dir(spark, "growth_training_table", data_dir)
+    panel = write_table(inputs.zone_panel(spark, data_dir), f"{out}/zone_panel")
+    near = geo.nearest_active_zone(inputs.travel_edges(spark, data_dir), geo.active_zones(panel))
+    near = near.select(F.col("origin").alias("zone"), "date", "min_minutes_to_active_zone")
+    static = inputs.static_panel(spark, data_dir).select("zone", *MOBILITY, "pop_count", "pop_density")
+    joined = cleaning.within_dates(panel, start, end).join(near, ["zone", "date"], "left").join(static, "zone", "left")
+    joined = write_table(joined.select("zone", "date", *GROWTH_FEATURES), f"{out}/joined")
+    rows = cleaning.complete_rows(joined, "new_suspected_cases", [c for c in GROWTH_FEATURES if c.startswith("cumulative_")], MOBILITY)
+    growth = ts.rt_proxy_cumulative(panel, "cumulative_suspected_cases").select("zone", "date", "rt_proxy")
+    rows = rows.join(growth, ["zone", "date"], "left").withColumn("rt_proxy_is_imputed", F.col("rt_proxy").isNull())
+    return write_table(rows.withColumn("rt_proxy", F.coalesce("rt_proxy", F.lit(1.0))), f"{out}/growth_training_table")
+
+
 def standardize_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Model features z-scored with the train period's mean and population
     deviation, for train and test rows."""

@@ -4,6 +4,7 @@ static panel and the repaired travel-time edges."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from epispark.operators import cleaning, panel
 from epispark.sources import read_table
@@ -47,6 +48,11 @@ def geography(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def default_epicenter(spark: SparkSession, data_dir: str) -> str | None:
-    from epispark.operators import geo
-
-    return geo.busiest_zone(clean_reports(spark, data_dir))
+    """The zone with the most report lines, ties to the smallest name. Lines are
+    counted per spelling first, so names are cleaned once per spelling."""
+    lines = read_table(spark, data_dir, "case_reports", ["source_file", "zone_raw"])
+    lines = lines.where(~F.startswith(F.col("source_file"), F.lit(cleaning.NATIONAL_FILE_PREFIX)) & F.col("zone_raw").isNotNull())
+    spellings = lines.groupBy("zone_raw").agg(F.count("*").alias("n"))
+    zones = cleaning.zone_name_map(spellings, aliases(spark, data_dir)).join(spellings, "zone_raw").where("canonical IS NOT NULL")
+    first = zones.groupBy("canonical").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "canonical").first()
+    return first["canonical"] if first else None

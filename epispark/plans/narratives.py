@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from epispark.operators import narratives as nv
 from epispark.plans import inputs, sqlparts
+from epispark.session import job_dir
 from epispark.sources import read_table
+from epispark.sources.sinks import write_table
 
 
 def narrative_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -16,6 +18,13 @@ def narrative_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return nv.ingest_notes(notes, inputs.aliases(spark, data_dir))
 
 
+def merge_response_notes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """All notes merged into one row per zone and day, a text column per pillar."""
+    notes = read_table(spark, data_dir, "narratives", ["narrative_id", "source_file", "zone_raw", "date_raw", "text"])
+    out = out_dir or job_dir(spark, "merge_response_notes", data_dir)
+    return write_table(nv.merge_notes(nv.ingest_notes(notes, inputs.aliases(spark, data_dir), unnamed=True)), f"{out}/response_notes")
+
+
 def classify_by_pillar(spark: SparkSession, data_dir: str) -> DataFrame:
     """Best candidate activity label of each note within its pillar."""
     out = nv.classify_by_pillar(narrative_ingest(spark, data_dir))

@@ -7,8 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from epispark.operators import models
-from epispark.plans.features import MODEL_FEATURES, TRAIN_CUTOFF, build_model_table
+from epispark.operators.cleaning import attach_canonical_zone
+from epispark.plans import inputs
+from epispark.plans.features import MODEL_FEATURES, TRAIN_CUTOFF, build_model_table, model_features
 from epispark.session import job_dir, work_dir
+from epispark.sources import read_table
 from epispark.sources.sinks import path_exists, write_table
 
 
@@ -78,6 +81,27 @@ def onset_risk_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def zone_risk(spark: SparkSession, zones: DataFrame, features: DataFrame, model, aliases: DataFrame) -> DataFrame:
+    """Each mapped zone with the features and onset probability of its newest report.
+
+    ``features`` holds model features per zone and date (``model_features``).
+    Zones without a name or report keep null values; zones that share a
+    canonical name share the values.
+    """
+    newest = features.groupBy("zone").agg(F.max_by(F.struct("date", *MODEL_FEATURES), "date").alias("newest")).select("zone", "newest.*")
+    scored = models.score_onset(model, newest).select("zone", F.col("date").alias("as_of"), *MODEL_FEATURES, F.col("probability").alias("next7d_prob"))
+    named = attach_canonical_zone(zones.select("zscode", "zone_name", "province"), "zone_name", aliases, "zone")
+    return named.join(scored, "zone", "left").select("zscode", "zone_name", "province", "as_of", *MODEL_FEATURES, "next7d_prob")
+
+
+def zone_risk_table(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Rebuilds the serving table of zones in one batch with the saved onset model."""
+    out = out_dir or job_dir(spark, "zone_risk_table", data_dir)
+    features = model_features(spark, data_dir, inputs.zone_panel(spark, data_dir))
+    zones = read_table(spark, data_dir, "health_zones", ["zscode", "zone_name", "province"])
+    return write_table(zone_risk(spark, zones, features, saved_forest(spark, data_dir), inputs.aliases(spark, data_dir)), f"{out}/zone_risk")
+
+
 def classification_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-class precision, recall and F1 of the forest on the test period."""
     return _trained(spark, data_dir)["report"]

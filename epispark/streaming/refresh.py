@@ -30,8 +30,8 @@ def refresh_serving(spark: SparkSession, affected_zones: DataFrame, clean_long:
                     aliases: DataFrame, model, features_fn, serving_path: str) -> DataFrame:
     """Rescore the affected zones and republish the serving table.
 
-    ``features_fn(panel)`` turns a zone panel into onset model-table rows;
-    the latest row of each affected zone is scored with ``model``.
+    ``features_fn(panel)`` turns a zone panel into model features;
+    the newest row of each affected zone is scored with ``model``.
     """
     zones = affected_zones.select("zone").distinct()
     p = panel_from_clean(clean_long.join(zones, "zone", "left_semi"))
