@@ -7,6 +7,8 @@ as Parquet below the session's shared work folder and reads it for the next.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,28 +25,40 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return docs.filter(toxicity.toxicity_score(F.col("text"), model) < 0.7)
 
 
-def _keep(docs: DataFrame, kept: DataFrame) -> DataFrame:
-    """Documents whose id is in ``kept``, which holds each id once. Rows
-    without an id have no group of their own and all stay."""
-    return docs.filter("doc_id IS NULL").union(docs.join(kept, "doc_id", "left_semi").select(docs.columns))
+def _one_of_each(docs: DataFrame, out_dir: str, group: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """One row of each group: the one with the smallest id, any one of several.
+
+    Rows get numbers of their own, since ids may be null or repeat. ``group``
+    takes these as doc_id, with the texts, and returns doc_id and group_id.
+    """
+    number = "row"
+    while number in docs.columns:
+        number += "_"
+    numbered = write_table(docs.withColumn(number, F.monotonically_increasing_id()), f"{out_dir}/numbered")
+    groups = group(numbered.select(F.col(number).alias("doc_id"), "text")).withColumnRenamed("doc_id", "at")
+    ids = groups.join(numbered.select(F.col(number).alias("at"), F.col("doc_id").cast("long").alias("id")), "at")
+    first = ids.groupBy("group_id").agg(F.min_by("at", F.coalesce("id", F.lit(2**63 - 1))).alias(number))
+    return numbered.join(first.select(number), number, "left_semi").select(docs.columns)
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keeps the smallest id of all documents with the same text."""
-    groups = exact_dedup.exact_duplicates(docs, run_dir(spark, "drop_copies"))
-    return _keep(docs, groups.filter("kept").select("doc_id"))
+    out = run_dir(spark, "drop_copies")
+    return _one_of_each(docs, out, lambda rows: exact_dedup.exact_duplicates(rows, out).select("doc_id", F.col("keep_id").alias("group_id")))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keeps the smallest id of each group of near copies."""
-    groups = ngram_join.near_copies(docs, run_dir(spark, "drop_near_copies"))
-    return _keep(docs, groups.filter("doc_id = component_id").select("doc_id"))
+    out = run_dir(spark, "drop_near_copies")
+    return _one_of_each(docs, out, lambda rows: ngram_join.near_copies(rows, out).select("doc_id", F.col("component_id").alias("group_id")))
 
 
 def redact_private_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replaces private data in the texts by its kind in brackets."""
-    found = pii.find_private(docs, pii.fit_spans(docs, run_dir(spark, "redact_private_data")))
-    columns = [pii.redact(F.col("text"), F.col("spans")).alias("text") if c == "text" else F.col(c) for c in docs.columns]
+    # The columns travel in a struct, out of the way of those that the search adds.
+    given = docs.select("text", F.struct(*docs.columns).alias("given"))
+    found = pii.find_private(given, pii.fit_spans(docs, run_dir(spark, "redact_private_data")))
+    columns = [pii.redact(F.col("text"), F.col("spans")).alias("text") if c == "text" else F.col("given")[c].alias(c) for c in docs.columns]
     redacted = found.select(*columns)
     return redacted.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else redacted
 
