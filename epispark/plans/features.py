@@ -202,3 +202,25 @@ FROM t, m"""
 BALANCED_CLASS_WEIGHTS_SQL = f"""WITH {_MODEL_TABLE},
 t AS (SELECT target FROM model_table WHERE date < DATE '{TRAIN_CUTOFF}')
 SELECT target, count(*) AS n_class, (SELECT count(*) FROM t) / (2.0 * count(*)) AS weight FROM t GROUP BY target"""
+
+_GAPS = [c for c in GROWTH_FEATURES if c != "new_suspected_cases"]
+
+
+def _filled(c: str) -> str:
+    """A column after the missing-value steps that come before rows are dropped."""
+    if c.startswith("cumulative_"):
+        return f"last_value({c} IGNORE NULLS) OVER (PARTITION BY zone ORDER BY date)"
+    return f"coalesce({c}, 0.0)" if c in MOBILITY else c
+
+
+GROWTH_TRAINING_TABLE_SQL = f"""{sqlparts.with_ctes("zone_panel", "static_panel")},
+near AS ({geography.NEAREST_ACTIVE_ZONE_SQL}),
+growth AS ({series.RT_PROXY_CUMULATIVE_SQL}),
+joined AS (SELECT p.zone, p.date, {", ".join(GROWTH_FEATURES)}
+           FROM zone_panel p LEFT JOIN near n ON n.origin = p.zone AND n.date = p.date LEFT JOIN static_panel s ON s.zone = p.zone),
+sparse AS (SELECT {", ".join(f"avg(CASE WHEN {c} IS NULL THEN 1.0 ELSE 0.0 END) > 0.70 AS no_{c}" for c in _GAPS)} FROM joined),
+filled AS (SELECT zone, date, new_suspected_cases, {", ".join(f"CASE WHEN NOT no_{c} THEN {_filled(c)} END AS {c}, no_{c}" for c in _GAPS)}
+           FROM joined, sparse)
+SELECT f.zone, f.date, {", ".join(f"f.{c}" for c in GROWTH_FEATURES)}, coalesce(g.rt_proxy, 1.0) AS rt_proxy, g.rt_proxy IS NULL AS rt_proxy_is_imputed
+FROM filled f LEFT JOIN growth g ON g.zone = f.zone AND g.date = f.date
+WHERE f.new_suspected_cases IS NOT NULL AND {" AND ".join(f"(no_{c} OR f.{c} IS NOT NULL)" for c in _GAPS)}"""

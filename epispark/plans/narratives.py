@@ -83,3 +83,14 @@ kept AS (SELECT *, {sqlparts.clean_zone('zone_raw')} AS cleaned FROM n
          WHERE pillar IS NOT NULL AND raw_text IS NOT NULL AND raw_text <> '')
 SELECT k.narrative_id, coalesce(a.alias_canonical, k.cleaned) AS zone, k.date, k.pillar, k.source_file, k.raw_text
 FROM kept k LEFT JOIN alias_lookup a ON a.alias_key = k.cleaned"""
+
+_ALL_NOTES_SQL = NARRATIVE_INGEST_SQL.replace("pillar IS NOT NULL AND ", "")
+
+
+def _joined(condition: str) -> str:
+    return f"string_agg(raw_text, chr(10) ORDER BY narrative_id) FILTER (WHERE {condition})"
+
+
+MERGE_RESPONSE_NOTES_SQL = f"""SELECT zone, date, {", ".join(f"{_joined(f"pillar = '{p}'")} AS response_{p}_en__daily" for p in nv.PILLARS)},
+       {_joined("pillar IS NULL")} AS other_files
+FROM ({_ALL_NOTES_SQL}) GROUP BY zone, date"""
