@@ -22,11 +22,11 @@ from pyspark.sql import functions as F
 from epispark.llm.words import mix
 from epispark.sources.tables import read_table
 
-#: Longer runs without a space are cut; no piece crosses such a cut.
-RUN = 64
-_UNITS = re.compile(rf"▁{{0,{RUN}}}[^▁\n]{{1,{RUN}}}|▁{{1,{RUN}}}|\n")
-SCALE = 300.0  # for each character, so that long words keep within the range of numbers
+#: Characters whose lattice is held at a time, about.
+BATCH = 400_000
+_WORDS = re.compile(r"▁*[^▁\n]+|▁+|\n")
 SAMPLE = "array<struct<sample int, n_tokens long, log_prob double, log_inclusion double, ids binary>>"
+RESULT = pa.list_(pa.struct([("sample", pa.int32()), ("n_tokens", pa.int64()), ("log_prob", pa.float64()), ("log_inclusion", pa.float64()), ("ids", pa.binary())]))
 
 
 def default_pieces() -> str:
@@ -112,19 +112,23 @@ class PieceLattice:
         order = np.lexsort((width, state, left[state]))
         state, width, ids, weight = state[order], width[order], ids[order], weight[order]
         after = np.where(left[state] > width, state + width, -1)
-        total = np.ones(len(codes) + 1)
+        # In logarithms, since a word may have any length.
+        total, logp = np.zeros(len(codes) + 1), np.log(weight)
         cuts = np.searchsorted(left[state], np.arange(1, left.max(initial=0) + 2))
-        share = weight * SCALE ** width
         for lo, hi in zip(cuts, cuts[1:]):
             if hi > lo:
-                share[lo:hi] *= total[after[lo:hi]]
+                ways = logp[lo:hi] + total[after[lo:hi]]
                 first = np.flatnonzero(np.diff(state[lo:hi], prepend=-1))
-                total[state[lo:hi][first]] = np.add.reduceat(share[lo:hi], first)
+                size = np.diff(np.append(first, hi - lo))
+                most = np.maximum.reduceat(ways, first)
+                most += np.log(np.add.reduceat(np.exp(ways - np.repeat(most, size)), first))
+                total[state[lo:hi][first]] = most
+                logp[lo:hi] = ways - np.repeat(most, size)
         order = np.argsort(state, kind="stable")
         self.owner, self.after, self.piece = state[order], after[order], ids[order]
-        p = share[order] / total[self.owner]
         self.first = np.searchsorted(self.owner, np.arange(len(codes) + 1))
-        self.logp = np.log(np.maximum(p, 1e-300))
+        self.logp = logp[order]
+        p = np.exp(self.logp)
         sums = np.cumsum(p)
         begins = self.first[self.owner]
         self.upto = self.owner + np.minimum(sums - sums[begins] + p[begins], 1.0)
@@ -213,6 +217,20 @@ def _log_chance(x: float) -> float:
     return 0.0 if x > 5 else float(x) if x < -30 else float(np.log(-np.expm1(-np.exp(x))))
 
 
+def _drawn(lattice: PieceLattice, words: list[str], names: list, texts: list[np.ndarray], k: int, seed: int) -> pa.Array:
+    """The samples of some texts, given by the numbers of their words."""
+    starts = lattice.build(words)
+    columns, borders = ([], [], [], [], []), [0]
+    for name, text in zip(names, texts):
+        rng = np.random.default_rng([seed, zlib.crc32(str(name).encode())])
+        for i, (ids, logp, chance) in enumerate(lattice.sample(starts[text], k, rng), 1):
+            for column, value in zip(columns, (i, len(ids), logp, chance, ids.astype("<u4").tobytes())):
+                column.append(value)
+        borders.append(len(columns[0]))
+    fields = list(RESULT.value_type)
+    return pa.ListArray.from_arrays(pa.array(borders, pa.int32()), pa.StructArray.from_arrays([pa.array(c, f.type) for c, f in zip(columns, fields)], fields=fields))
+
+
 def sample_pieces(key: Column, text: Column, model_path: str, k: int, seed: int = 0) -> Column:
     """Up to ``k`` distinct encodings of each whole text, the likeliest draws first.
 
@@ -227,19 +245,18 @@ def sample_pieces(key: Column, text: Column, model_path: str, k: int, seed: int
     def sample(keys: pa.Array, texts: pa.Array) -> pa.Array:
         if not lattices:
             lattices.append(PieceLattice(model_path))
-        lattice, rows = lattices[0], []
-        for start in range(0, len(texts), 1000):
-            words: dict[str, int] = {}
-            found = [[words.setdefault(w, len(words)) for w in _UNITS.findall("▁" + t.replace(" ", "▁"))] if t else []
-                     for t in texts.slice(start, 1000).to_pylist()]
-            starts = lattice.build(list(words))
-            states = [starts[np.array(f, np.int64)] for f in found]
-            for name, own in zip(keys.slice(start, 1000).to_pylist(), states):
-                rng = np.random.default_rng([seed, zlib.crc32(str(name).encode())])
-                rows.append([{"sample": i, "n_tokens": len(ids), "log_prob": logp, "log_inclusion": chance, "ids": ids.astype("<u4").tobytes()}
-                             for i, (ids, logp, chance) in enumerate(lattice.sample(own, k, rng), 1)])
-        return pa.array(rows, pa.list_(pa.struct([("sample", pa.int32()), ("n_tokens", pa.int64()), ("log_prob", pa.float64()),
-                                                  ("log_inclusion", pa.float64()), ("ids", pa.binary())])))
+        done = [pa.array([], RESULT)]
+        words: dict[str, int] = {}
+        names, found, size = [], [], 0
+        for name, text in zip(keys.to_pylist(), texts):
+            text = text.as_py() or ""
+            names.append(name)
+            found.append(np.array([words.setdefault(w, len(words)) for w in _WORDS.findall("▁" + text.replace(" ", "▁"))] if text else [], np.int64))
+            size += len(text)
+            if size >= BATCH or len(names) + sum(map(len, done)) == len(texts):
+                done.append(_drawn(lattices[0], list(words), names, found, k, seed))
+                words, names, found, size = {}, [], [], 0
+        return pa.concat_arrays(done)
 
     return sample(key, text)
 
