@@ -92,7 +92,7 @@ def nearest_by_product(vectors: DataFrame, out_dir: str, k: int) -> DataFrame:
     fewer than ``k`` rows where there are fewer vectors, none for an empty
     table. Rows with a null id or a null vector or component take no part;
     repeated ids are told apart by nothing, so they are not neighbours of each
-    other. Other columns are ignored. Tables are written below ``out_dir``.
+    other, but each counts as a neighbour of other rows. Other columns are ignored. Tables are written below ``out_dir``.
     """
     spark = vectors.sparkSession
     whole = F.col("vector").isNotNull() & F.forall("vector", lambda x: x.isNotNull()) & F.col("id").isNotNull()
@@ -132,8 +132,10 @@ def nearest_by_product(vectors: DataFrame, out_dir: str, k: int) -> DataFrame:
         table = table.combine_chunks()
         is_query = table["query"].to_numpy()
         ids, x = table["id"].to_numpy(), _matrix(table["vector"].combine_chunks())
+        # A query row that occurs twice is answered once.
+        asked = np.array(list({(int(ids[i]), x[i].tobytes()): i for i in np.flatnonzero(is_query)}.values()), np.int64)
         order = np.argsort(ids[~is_query], kind="stable")
-        found, data_x, queries, query_x = ids[~is_query][order], x[~is_query][order], ids[is_query], x[is_query]
+        found, data_x, queries, query_x = ids[~is_query][order], x[~is_query][order], ids[asked], x[asked]
         rows = []
         products = (row for at in range(0, len(queries), 64) for row in query_x[at:at + 64] @ data_x.T)
         for query, scores in zip(queries, products):
@@ -149,7 +151,7 @@ def nearest_by_product(vectors: DataFrame, out_dir: str, k: int) -> DataFrame:
         return pa.table({n: pa.array(c, pa.int64()) for n, c in zip(("query_id", "id", "score"), columns)})
 
     local = data.union(asked).groupBy("group_cell", "query_block", "data_block").applyInArrow(solve, "query_id long, id long, score long")
-    best = F.slice(F.array_sort(F.collect_set(F.struct((-F.col("score")).alias("loss"), "id"))), 1, k)
+    best = F.slice(F.array_sort(F.collect_list(F.struct((-F.col("score")).alias("loss"), "id"))), 1, k)
     ranked = local.groupBy("query_id").agg(best.alias("best")).select("query_id", F.posexplode("best").alias("at", "found"))
     return ranked.select("query_id", (F.col("at") + 1).cast("int").alias("rank"), F.col("found.id").alias("id"), (-F.col("found.loss")).alias("score"))
 

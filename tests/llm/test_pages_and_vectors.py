@@ -92,6 +92,13 @@ def test_nearest_of_odd_vectors(spark, scratch, monkeypatch):
     assert vector_search.nearest_by_product(table.limit(0), f"{scratch}/b", k=4).count() == 0
 
 
+def test_copies_of_a_row_are_neighbours_each(spark, scratch):
+    rows = [(1, [1, 0], True), (1, [1, 0], True), (2, [3, 0], False), (2, [3, 0], False), (3, [1, 1], False)]
+    table = spark.createDataFrame(rows, "id long, vector array<int>, query boolean")
+    found = sorted(map(tuple, vector_search.nearest_by_product(table, scratch, k=2).collect()))
+    assert found == [(1, 1, 2, 3), (1, 2, 2, 3)]
+
+
 def test_components_of_a_chain(spark, scratch):
     edges = [(i, i + 1) for i in range(50)] + [(100, 101), (7, 7)]
     found = components.connected_components(spark.createDataFrame(edges, "a long, b long"), scratch).collect()
