@@ -13,6 +13,7 @@ import heapq
 import os
 import re
 import zlib
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -22,8 +23,10 @@ from pyspark.sql import functions as F
 from epispark.llm.words import mix
 from epispark.sources.tables import read_table
 
-#: Characters whose lattice is held at a time, about.
+#: Characters of the texts that are drawn at a time, about.
 BATCH = 400_000
+#: Characters of the words whose lattices are kept for later texts, about.
+KEPT = 1_000_000
 _WORDS = re.compile(r"▁*[^▁\n]+|▁+|\n")
 SAMPLE = "array<struct<sample int, n_tokens long, log_prob double, log_inclusion double, ids binary>>"
 RESULT = pa.list_(pa.struct([("sample", pa.int32()), ("n_tokens", pa.int64()), ("log_prob", pa.float64()), ("log_inclusion", pa.float64()), ("ids", pa.binary())]))
@@ -45,13 +48,22 @@ def decode_ids(bytes_of: list[bytes], ids: bytes) -> str:
     return b"".join(map(bytes_of.__getitem__, np.frombuffer(ids, "<u4").tolist())).removeprefix(b" ").decode("utf-8", "replace")
 
 
+class Numbers(dict):
+    """Numbers words in the order in which they are first looked up."""
+
+    def __missing__(self, word: str) -> int:
+        self[word] = n = len(self)
+        return n
+
+
 class PieceLattice:
-    """The ways to cut words into pieces, for a batch of words at a time.
+    """The ways to cut words into pieces, kept for the words of later texts.
 
     A piece weighs ``1 / rank``, its rank being its place in the vocabulary.
     Where no piece starts, the character is spelled in byte pieces. Every
     character of every word is a state; a choice leads from a state to the one
-    after its piece, or to -1 at the end of the word.
+    after its piece, or to -1 at the end of the word. A state's choices lie
+    together, the longest piece first, since it is mostly the likeliest.
     """
 
     def __init__(self, model_path: str):
@@ -75,6 +87,15 @@ class PieceLattice:
             column = self.cells[:, hashes[i] >> np.uint64(46)]
             column[np.flatnonzero(column < 0)[0]] = i
         self.hashes, self.ids, self.weights = hashes, np.array(ids), weight
+        self.clear()
+
+    def clear(self) -> None:
+        """Forgets all words."""
+        self.words = Numbers()
+        self.starts, self.first = np.empty(0, np.int64), np.zeros(1, np.int64)
+        self.owner, self.after, self.piece = (np.empty(0, np.int32) for _ in range(3))
+        # Each choice's log-probability, that of all other choices of its state, and the share of the choices up to it.
+        self.logp, self.others, self.upto = (np.empty(0) for _ in range(3))
 
     def _hashes(self, codes: np.ndarray):
         """Hashes of all substrings of 1, 2, 3 ... characters, by start."""
@@ -83,8 +104,9 @@ class PieceLattice:
             rolled = mix(rolled[:len(codes) - n] * np.uint64(31) + codes[n:])
             yield rolled
 
-    def build(self, words: list[str]) -> np.ndarray:
-        """Takes the words of a batch in; returns the state before each."""
+    def build(self) -> None:
+        """Takes in the words that were numbered since the last call."""
+        words = list(islice(self.words, len(self.starts), None))
         codes = _codes("".join(words))
         lengths = np.array([len(w) for w in words], np.int64)
         starts = np.cumsum(lengths) - lengths
@@ -93,9 +115,12 @@ class PieceLattice:
         for n, hashed in enumerate(self._hashes(codes), 1):
             at = np.flatnonzero(left[:len(hashed)] >= n)
             hashed = hashed[at]
+            cell = (hashed >> np.uint64(46)).astype(np.int64)
             for row in self.cells:
-                found = row[(hashed >> np.uint64(46)).astype(np.int64)]
-                hit = (found >= 0) & (self.hashes[found] == hashed)
+                found = row[cell]
+                used = np.flatnonzero(found >= 0)
+                at, hashed, cell, found = at[used], hashed[used], cell[used], found[used]
+                hit = self.hashes[found] == hashed
                 state.append(at[hit])
                 piece.append(found[hit])
                 width.append(np.full(hit.sum(), n))
@@ -109,7 +134,7 @@ class PieceLattice:
         weight = np.concatenate((self.weights[piece], np.full(len(bare), 1 / self.size)))
         state, width = np.concatenate((state, bare)), np.concatenate((width, np.ones(len(bare), np.int64)))
         # Nearest the end of its word first: then all that follows a state is known.
-        order = np.lexsort((width, state, left[state]))
+        order = np.argsort((left[state] << 40) + state * 256 - width)
         state, width, ids, weight = state[order], width[order], ids[order], weight[order]
         after = np.where(left[state] > width, state + width, -1)
         # In logarithms, since a word may have any length.
@@ -125,15 +150,22 @@ class PieceLattice:
                 total[state[lo:hi][first]] = most
                 logp[lo:hi] = ways - np.repeat(most, size)
         order = np.argsort(state, kind="stable")
-        self.owner, self.after, self.piece = state[order], after[order], ids[order]
-        self.first = np.searchsorted(self.owner, np.arange(len(codes) + 1))
-        self.logp = logp[order]
-        p = np.exp(self.logp)
-        sums = np.cumsum(p)
-        begins = self.first[self.owner]
-        self.upto = self.owner + np.minimum(sums - sums[begins] + p[begins], 1.0)
-        self.upto[self.first[1:] - 1] = np.arange(1, len(codes) + 1)
-        return starts
+        state, after, ids, logp = state[order], after[order], ids[order], logp[order]
+        first = np.searchsorted(state, np.arange(len(codes) + 1))
+        p = np.exp(logp)
+        upto, size = p.copy(), np.diff(first)
+        for n in range(1, size.max(initial=0)):
+            at = first[:-1][size > n] + n
+            upto[at] += upto[at - 1]
+        upto[first[1:] - 1] = 1.0
+        others = np.log(np.maximum(1 - p, 1e-300))
+        others[p > 1 - 1e-12] = -np.inf
+        states, choices = len(self.first) - 1, len(self.owner)
+        new = {"starts": starts + states, "first": first[1:] + choices, "owner": state + states, "after": np.where(after >= 0, after + states, -1),
+               "piece": ids, "logp": logp, "others": others, "upto": upto}
+        for name, values in new.items():
+            held = getattr(self, name)
+            setattr(self, name, np.concatenate((held, values.astype(held.dtype))))
 
     def spelled(self, pieces: np.ndarray) -> np.ndarray:
         """Piece ids, with characters beyond the vocabulary in bytes."""
@@ -147,7 +179,11 @@ class PieceLattice:
         found, index = [], []
         at = np.arange(len(states))
         while len(states):
-            choice = np.searchsorted(self.upto, states + rng.random(len(states)), "right")
+            drawn, choice = rng.random(len(states)), self.first[states]
+            late = np.flatnonzero(self.upto[choice] <= drawn)
+            while len(late):
+                choice[late] += 1
+                late = late[self.upto[choice[late]] <= drawn[late]]
             found.append(choice)
             index.append(at)
             states = self.after[choice]
@@ -183,15 +219,15 @@ class PieceLattice:
                 path, units = self.walk(states, rng)
             logp = self.logp[path]
             before = np.cumsum(logp) - logp
-            closed = np.exp(logp)
+            left = self.others[path]
             if barred:
-                closed[len(fixed)] += np.exp(self.logp[list(barred)]).sum()
-            left = np.log(np.maximum(1 - closed, 1e-300))
-            left[closed > 1 - 1e-12] = -np.inf
+                closed = np.exp(logp[len(fixed)]) + np.exp(self.logp[list(barred)]).sum()
+                left[len(fixed)] = np.log(1 - closed) if closed <= 1 - 1e-12 else -np.inf
             mass = (before + left)[len(fixed):]
             drawn = mass + rng.gumbel(size=len(mass))
             bound = np.minimum(drawn, -minus) - np.log1p(np.exp(-np.abs(drawn + minus)))
-            for i in np.argsort(-bound)[:k + 1 - len(out)]:
+            wanted = k + 1 - len(out)
+            for i in np.argpartition(-bound, wanted)[:wanted] if len(bound) > wanted else range(len(bound)):
                 if np.isfinite(mass[i]):
                     at = len(fixed) + int(i)
                     shut = (int(path[at]), *(barred if at == len(fixed) else ()))
@@ -217,20 +253,37 @@ def _log_chance(x: float) -> float:
     return 0.0 if x > 5 else float(x) if x < -30 else float(np.log(-np.expm1(-np.exp(x))))
 
 
-def _drawn(lattice: PieceLattice, words: list[str], names: list, texts: list[np.ndarray], k: int, seed: int) -> pa.Array:
+def _drawn(lattice: PieceLattice, names: list, texts: list[np.ndarray], k: int, seed: int) -> pa.Array:
     """The samples of some texts, given by the numbers of their words."""
-    starts = lattice.build(words)
+    lattice.build()
     columns, borders = ([], [], [], [], []), [0]
     for name, text in zip(names, texts):
         rng = np.random.default_rng([seed, zlib.crc32(str(name).encode())])
-        for i, (ids, logp, chance) in enumerate(lattice.sample(starts[text], k, rng), 1):
+        for i, (ids, logp, chance) in enumerate(lattice.sample(lattice.starts[text], k, rng), 1):
             for column, value in zip(columns, (i, len(ids), logp, chance, ids.astype("<u4").tobytes())):
                 column.append(value)
         borders.append(len(columns[0]))
+    if len(lattice.first) > KEPT:
+        lattice.clear()
     fields = list(RESULT.value_type)
     return pa.ListArray.from_arrays(pa.array(borders, pa.int32()), pa.StructArray.from_arrays([pa.array(c, f.type) for c, f in zip(columns, fields)], fields=fields))
 
 
+def sample_texts(lattice: PieceLattice, keys: list, texts: pa.Array, k: int, seed: int) -> pa.Array:
+    """The samples of each text, worked out for a bounded number of characters at a time."""
+    done, names, found, size = [pa.array([], RESULT)], [], [], 0
+    for at, (name, text) in enumerate(zip(keys, texts), 1):
+        text = text.as_py() or ""
+        words = _WORDS.findall("▁" + text.replace(" ", "▁")) if text else []
+        names.append(name)
+        found.append(np.fromiter(map(lattice.words.__getitem__, words), np.int64, len(words)))
+        size += len(text)
+        if size >= BATCH or at == len(texts):
+            done.append(_drawn(lattice, names, found, k, seed))
+            names, found, size = [], [], 0
+    return pa.concat_arrays(done)
+
+
 def sample_pieces(key: Column, text: Column, model_path: str, k: int, seed: int = 0) -> Column:
     """Up to ``k`` distinct encodings of each whole text, the likeliest draws first.
 
@@ -245,18 +298,7 @@ def sample_pieces(key: Column, text: Column, model_path: str, k: int, seed: int
     def sample(keys: pa.Array, texts: pa.Array) -> pa.Array:
         if not lattices:
             lattices.append(PieceLattice(model_path))
-        done = [pa.array([], RESULT)]
-        words: dict[str, int] = {}
-        names, found, size = [], [], 0
-        for name, text in zip(keys.to_pylist(), texts):
-            text = text.as_py() or ""
-            names.append(name)
-            found.append(np.array([words.setdefault(w, len(words)) for w in _WORDS.findall("▁" + text.replace(" ", "▁"))] if text else [], np.int64))
-            size += len(text)
-            if size >= BATCH or len(names) + sum(map(len, done)) == len(texts):
-                done.append(_drawn(lattices[0], list(words), names, found, k, seed))
-                words, names, found, size = {}, [], [], 0
-        return pa.concat_arrays(done)
+        return sample_texts(lattices[0], keys.to_pylist(), texts, k, seed)
 
     return sample(key, text)
 

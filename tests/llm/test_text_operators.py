@@ -4,6 +4,7 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -220,10 +221,21 @@ def test_sampled_pieces_restore_texts(docs):
     assert len({(r.doc_id, r.ids) for r in rows}) == len(rows) and {r.doc_id for r in rows} == set(range(len(ODD_TEXTS)))
 
 
+def test_samples_do_not_depend_on_other_texts():
+    lattice = pieces.PieceLattice(pieces.default_pieces())
+    texts = pa.array(["the cat sat", "un été à la mer " * 30, None, "the cat\nsat on  the mat"])
+    together = pieces.sample_texts(lattice, [1, 2, 3, 4], texts, 2, 0).to_pylist()
+    for i in (3, 1, 0, 2):
+        lattice.clear()
+        alone = pieces.sample_texts(lattice, [i + 1], texts[i:i + 1], 2, 0).to_pylist()[0]
+        assert [s["ids"] for s in alone] == [s["ids"] for s in together[i]]
+
+
 def test_pieces_are_drawn_as_often_as_they_should():
     lattice = pieces.PieceLattice(pieces.default_pieces())
-    states = lattice.build(["▁the"])
-    draws = [lattice.sample(states, 2, np.random.default_rng(i)) for i in range(3000)]
+    word = lattice.words["▁the"]
+    lattice.build()
+    draws = [lattice.sample(lattice.starts[[word]], 2, np.random.default_rng(i)) for i in range(3000)]
     first, both = [tuple(d[0][0]) for d in draws], [tuple(s[0]) for d in draws for s in d]
     chance = {tuple(s[0]): np.exp(s[1]) for d in draws for s in d}
     best = max(chance, key=chance.get)
