@@ -13,10 +13,12 @@ import heapq
 import os
 import re
 import zlib
+from collections.abc import Iterator
 from itertools import islice
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -269,9 +271,9 @@ def _drawn(lattice: PieceLattice, names: list, texts: list[np.ndarray], k: int,
     return pa.ListArray.from_arrays(pa.array(borders, pa.int32()), pa.StructArray.from_arrays([pa.array(c, f.type) for c, f in zip(columns, fields)], fields=fields))
 
 
-def sample_texts(lattice: PieceLattice, keys: list, texts: pa.Array, k: int, seed: int) -> pa.Array:
-    """The samples of each text, worked out for a bounded number of characters at a time."""
-    done, names, found, size = [pa.array([], RESULT)], [], [], 0
+def sample_texts(lattice: PieceLattice, keys: list, texts: pa.Array, k: int, seed: int) -> Iterator[pa.Array]:
+    """The samples of each text, in arrays for a bounded number of characters."""
+    names, found, size = [], [], 0
     for at, (name, text) in enumerate(zip(keys, texts), 1):
         text = text.as_py() or ""
         words = _WORDS.findall("▁" + text.replace(" ", "▁")) if text else []
@@ -279,9 +281,8 @@ def sample_texts(lattice: PieceLattice, keys: list, texts: pa.Array, k: int, see
         found.append(np.fromiter(map(lattice.words.__getitem__, words), np.int64, len(words)))
         size += len(text)
         if size >= BATCH or at == len(texts):
-            done.append(_drawn(lattice, names, found, k, seed))
+            yield _drawn(lattice, names, found, k, seed)
             names, found, size = [], [], 0
-    return pa.concat_arrays(done)
 
 
 def sample_pieces(key: Column, text: Column, model_path: str, k: int, seed: int = 0) -> Column:
@@ -298,7 +299,7 @@ def sample_pieces(key: Column, text: Column, model_path: str, k: int, seed: int
     def sample(keys: pa.Array, texts: pa.Array) -> pa.Array:
         if not lattices:
             lattices.append(PieceLattice(model_path))
-        return sample_texts(lattices[0], keys.to_pylist(), texts, k, seed)
+        return pa.concat_arrays([pa.array([], RESULT), *sample_texts(lattices[0], keys.to_pylist(), texts, k, seed)])
 
     return sample(key, text)
 
@@ -318,9 +319,32 @@ def decode_pieces(ids: Column, model_path: str) -> Column:
     return decode(ids)
 
 
+def sample_documents(docs: DataFrame, model_path: str, k: int, seed: int = 0) -> DataFrame:
+    """The samples of ``sample_pieces`` as a row each, for whole tables.
+
+    ``docs`` holds doc_id and text; other columns are ignored. Beside the
+    samples' fields, ``restored`` tells whether the ids decode to the text.
+    Tasks pass rows on as they are drawn and hold few of them at a time. Equal
+    ids and texts get equal samples; an empty table gives no rows.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        lattice = PieceLattice(model_path)
+        for batch in batches:
+            at = 0
+            for part in sample_texts(lattice, batch["doc_id"].to_pylist(), batch["text"], k, seed):
+                rows, drawn = pc.add(pc.list_parent_indices(part), at), part.flatten()
+                at += len(part)
+                ids = drawn.field("ids")
+                restored = [decode_ids(lattice.bytes_of, x.as_py()) == (batch["text"][row].as_py() or "") for row, x in zip(rows.to_pylist(), ids)]
+                yield pa.record_batch([batch["doc_id"].take(rows), *drawn.flatten(), pa.array(restored, pa.bool_())],
+                                      names=["doc_id", *(f.name for f in drawn.type), "restored"])
+
+    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    return rows.mapInArrow(run, "doc_id long, sample int, n_tokens long, log_prob double, log_inclusion double, ids binary, restored boolean")
+
+
 def sampled_encodings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Two sampled encodings of every document, and whether each decodes to its text."""
-    docs = read_table(spark, data_dir, "documents", ["doc_id", "text"])
-    drawn = docs.select("doc_id", "text", F.explode(sample_pieces(F.col("doc_id"), F.col("text"), default_pieces(), k=2)).alias("drawn"))
-    return drawn.select("doc_id", "drawn.sample", "drawn.n_tokens", "drawn.log_prob", "drawn.log_inclusion", F.crc32("drawn.ids").alias("ids_crc32"),
-                        (decode_pieces(F.col("drawn.ids"), default_pieces()) == F.coalesce("text", F.lit(""))).alias("restored"))
+    drawn = sample_documents(read_table(spark, data_dir, "documents", ["doc_id", "text"]), default_pieces(), k=2)
+    return drawn.select("doc_id", "sample", "n_tokens", "log_prob", "log_inclusion", F.crc32("ids").alias("ids_crc32"), "restored")

@@ -219,15 +219,19 @@ def test_sampled_pieces_restore_texts(docs):
     rows = drawn.select("doc_id", "text", "s.*", pieces.decode_pieces(F.col("s.ids"), path).alias("back")).collect()
     assert all(r.back == (r.text or "") and r.log_inclusion <= 0 for r in rows)
     assert len({(r.doc_id, r.ids) for r in rows}) == len(rows) and {r.doc_id for r in rows} == set(range(len(ODD_TEXTS)))
+    table = pieces.sample_documents(docs, path, k=3).collect()
+    assert all(r.restored for r in table)
+    assert {(r.doc_id, r.sample, bytes(r.ids)) for r in table} == {(r.doc_id, r.sample, bytes(r.ids)) for r in rows}
+    assert pieces.sample_documents(docs.limit(0), path, k=3).count() == 0
 
 
 def test_samples_do_not_depend_on_other_texts():
     lattice = pieces.PieceLattice(pieces.default_pieces())
     texts = pa.array(["the cat sat", "un été à la mer " * 30, None, "the cat\nsat on  the mat"])
-    together = pieces.sample_texts(lattice, [1, 2, 3, 4], texts, 2, 0).to_pylist()
+    together = next(pieces.sample_texts(lattice, [1, 2, 3, 4], texts, 2, 0)).to_pylist()
     for i in (3, 1, 0, 2):
         lattice.clear()
-        alone = pieces.sample_texts(lattice, [i + 1], texts[i:i + 1], 2, 0).to_pylist()[0]
+        alone = next(pieces.sample_texts(lattice, [i + 1], texts[i:i + 1], 2, 0)).to_pylist()[0]
         assert [s["ids"] for s in alone] == [s["ids"] for s in together[i]]
 
 
