@@ -46,6 +46,29 @@ def alias_lookup(aliases: DataFrame) -> DataFrame:
     )
 
 
+def combined_aliases(aliases: DataFrame, places: DataFrame) -> DataFrame:
+    """All known spellings of zones and provinces in one lookup table.
+
+    ``aliases`` holds alias_row, observed_name and canonical_name; ``places``
+    the map's zone_name and province. Returns a row per kind (``zone`` or
+    ``province``) and cleaned spelling (``alias_key``): canonical_name and
+    ``listed``, whether an alias row decided it rather than the map. The last
+    alias row wins over earlier ones and over the map. An alias counts as a
+    province if it leads to one and to no zone of that name. Rows without a
+    spelling are left out.
+    """
+    named = F.explode(F.array(F.struct(F.lit("zone").alias("kind"), F.col("zone_name").alias("name")),
+                              F.struct(F.lit("province").alias("kind"), F.col("province").alias("name"))))
+    official = places.select(named.alias("place")).select("place.*").distinct().withColumn("key", clean_zone("name")).where("key IS NOT NULL")
+    kinds = official.groupBy(F.col("key").alias("goal")).agg(F.max("kind").alias("kind"))  # "zone" comes after "province"
+    listed = aliases.withColumn("goal", clean_zone("canonical_name")).join(kinds, "goal", "left").select(
+        F.coalesce("kind", F.lit("zone")).alias("kind"), clean_zone("observed_name").alias("alias_key"), "canonical_name", "alias_row")
+    known = official.select("kind", F.col("key").alias("alias_key"), F.col("name").alias("canonical_name"), F.lit(None).cast("int").alias("alias_row"))
+    last = F.max(F.struct(F.col("alias_row").alias("row"), "canonical_name"))
+    return listed.union(known).where("alias_key IS NOT NULL").groupBy("kind", "alias_key").agg(last.alias("last")).select(
+        "kind", "alias_key", "last.canonical_name", F.col("last.row").isNotNull().alias("listed"))
+
+
 def canonicalize(df: DataFrame, cleaned_col: str, aliases: DataFrame, out_col: str,
                  flag_col: str | None = None) -> DataFrame:
     """Map an already cleaned name column to canonical names, one hop.

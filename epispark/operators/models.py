@@ -14,6 +14,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from epispark.operators.ranking import running_counts
+
 
 def standardize(df: DataFrame, cols: list[str], train: Column, prefix: str = "z_") -> DataFrame:
     """``z = (x - mean) / sd`` with the train rows' mean and population
@@ -84,14 +86,13 @@ def classification_report(scored: DataFrame, label: str = "target", pred: str =
 def average_precision(scored: DataFrame, label: str = "target", prob: str = "probability") -> DataFrame:
     """Step-wise average precision over distinct thresholds, descending.
 
-    Rows are first aggregated per distinct score, so the ordered running
-    sums run over distinct scores rather than rows.
+    Rows are first aggregated per distinct score; the running sums over these
+    are worked out range by range.
     """
     by_score = scored.groupBy(prob).agg(
         F.count(F.lit(1)).alias("n"), F.count_if(F.col(label) == 1).alias("pos")
     )
-    w = Window.orderBy(F.desc(prob)).rowsBetween(Window.unboundedPreceding, 0)
-    cum = by_score.select(prob, "pos", F.sum("n").over(w).alias("cn"), F.sum("pos").over(w).alias("cp"))
+    cum = running_counts(by_score, [F.desc(prob)], {"cn": F.col("n"), "cp": F.col("pos")})
     totals = scored.agg(F.count(F.lit(1)).alias("n_rows"), F.count_if(F.col(label) == 1).alias("n_positive"))
     ap = cum.agg(F.sum(F.col("cp") / F.col("cn") * F.col("pos")).alias("s"))
     t = totals.first()

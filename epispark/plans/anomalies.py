@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from epispark.operators import anomaly, geo, models, panel, timeseries as ts
+from epispark.operators.ranking import running_counts
 from epispark.plans import inputs
 from epispark.plans.features import TRAIN_CUTOFF
 from epispark.session import job_dir, work_dir
@@ -70,9 +71,9 @@ def top_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     n_train = scored.agg(F.count_if((F.col("split") == "train") & (F.col("prediction") == -1))).scalar()
     n_test = scored.agg(F.count_if((F.col("split") == "test") & (F.col("prediction") == -1))).scalar()
     flagged = scored.where((F.col("split") == "test") & (F.col("prediction") == -1))
-    rank = F.row_number().over(Window.orderBy("anomaly_score", "zone", "date"))
-    return flagged.select(
-        rank.cast("int").alias("rank"), "zone", "date", "anomaly_score",
+    ranked = running_counts(flagged, [F.col("anomaly_score"), F.col("zone"), F.col("date")], {"rank": F.lit(1)})
+    return ranked.select(
+        F.col("rank").cast("int").alias("rank"), "zone", "date", "anomaly_score",
         n_train.cast("long").alias("n_flagged_train"),
         n_test.cast("long").alias("n_flagged_test"),
     )

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from epispark.operators import geo
+from epispark.operators import cleaning, geo
 from epispark.plans import inputs, sqlparts
 from epispark.sources import read_table
 
@@ -37,6 +37,12 @@ def unmatched_active_zones(spark: SparkSession, data_dir: str) -> DataFrame:
     return geo.unmatched_active_zones(edges, active)
 
 
+def build_alias_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Known spellings of zones and provinces, from the alias table and the map."""
+    places = read_table(spark, data_dir, "health_zones", ["zone_name", "province"])
+    return cleaning.combined_aliases(inputs.aliases(spark, data_dir), places)
+
+
 def dim_geography(spark: SparkSession, data_dir: str) -> DataFrame:
     """Geography dimension from the map features."""
     return inputs.geography(spark, data_dir)

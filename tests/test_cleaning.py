@@ -148,3 +148,14 @@ def test_arrival_order_is_exact_and_zone_free(spark):
     spark.conf.set("spark.sql.session.timeZone", "UTC")
     latest = df.agg(F.max_by("k", arrival_order(df)).alias("k")).first().k
     assert latest == 2
+
+
+def test_combined_aliases_tag_zones_and_provinces(spark):
+    aliases = spark.createDataFrame([(1, "Po-wa", "Powa"), (2, "po-wa", "Lôzi"), (3, "Nord Walango", "Walangô"), (4, "Sami", "Sami"), (5, " ", "Powa"), (6, "Far", "Unmapped")],
+                                    "alias_row int, observed_name string, canonical_name string")
+    places = spark.createDataFrame([("Powa", "Walangô"), ("Lôzi", "Walangô"), ("Sami", "Sami"), (None, None)], "zone_name string, province string")
+    found = {(r.kind, r.alias_key): (r.canonical_name, r.listed) for r in cleaning.combined_aliases(aliases, places).collect()}
+    assert found == {
+        ("zone", "Po-Wa"): ("Lôzi", True), ("zone", "Powa"): ("Powa", False), ("zone", "Lozi"): ("Lôzi", False), ("zone", "Sami"): ("Sami", True),
+        ("zone", "Far"): ("Unmapped", True), ("province", "Nord Walango"): ("Walangô", True), ("province", "Walango"): ("Walangô", False),
+        ("province", "Sami"): ("Sami", False)}
