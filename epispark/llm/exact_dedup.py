@@ -1,10 +1,11 @@
 """Exact de-duplication of texts by sorting their content.
 
-Sampled splitters range-partition the normalised texts by first bytes, digest
-and slot. Each task sorts its range on disk if need be, so equal texts become
-neighbours, and neighbours are compared in full. Slots cut a group of copies
-into many ranges: no task has to hold a text that fills a third of the table.
-Everything runs in built-in functions.
+Sampled splitters range-partition the normalised texts. Each task sorts its
+range on disk if need be, so equal texts become neighbours, and comparing
+neighbours in full tells where a run of copies begins. Texts with the same
+first bytes are spread by a part of their digest, and copies of one text by
+slots, so that neither has to fit into one task. Runs of one text in several
+slots are joined afterwards, a row each. Everything runs in built-in functions.
 """
 
 from __future__ import annotations
@@ -39,18 +40,22 @@ def exact_duplicates(docs: DataFrame, out_dir: str, keep: str = "smallest") -> D
     """
     text = lower_ascii(F.coalesce(F.col("text").cast("string"), F.lit("")))
     rows = docs.select("doc_id", text.alias("norm")).select(
-        "doc_id", "norm", F.sha2("norm", 256).alias("digest"), F.substring("norm", 1, 16).alias("head"),
-        F.pmod(F.xxhash64("doc_id"), F.lit(SLOTS)).alias("slot"))
+        "doc_id", "norm", F.sha2("norm", 256).alias("text_sha256"), F.substring("norm", 1, 16).alias("head"),
+        F.pmod(F.xxhash64("doc_id"), F.lit(SLOTS)).alias("slot")).withColumn("part", F.substring("text_sha256", 1, 4))
     # The window's keys are those of the ranges, so the sort follows without another shuffle.
-    ranges = ["head", "digest", "slot"]
-    before = F.lag("norm").over(Window.partitionBy(*ranges).orderBy("norm", "doc_id"))
-    differs = before.isNotNull() & (before != F.col("norm"))
-    checked = rows.repartitionByRange(*ranges).withColumn("differs", differs).select(
-        "doc_id", F.when(F.col("differs"), F.raise_error(F.lit("two texts share a digest"))).otherwise(F.col("digest")).alias("text_sha256"))
-    members = write_table(checked, f"{out_dir}/members")
+    ranges = ["head", "part", "slot"]
+    in_order = Window.partitionBy(*ranges).orderBy("norm")
+    placed = rows.repartitionByRange(*ranges).withColumn("at", F.monotonically_increasing_id())
+    begins = placed.withColumn("begins", ~F.col("norm").eqNullSafe(F.lag("norm").over(in_order)))
+    # A run is named by the place of its first row.
+    run = F.last(F.when(F.col("begins"), F.col("at")), ignorenulls=True).over(in_order.rowsBetween(Window.unboundedPreceding, 0))
+    members = write_table(begins.select("doc_id", "text_sha256", run.alias("run")), f"{out_dir}/members")
     best = {"smallest": F.min, "largest": F.max}[keep]
-    groups = write_table(members.groupBy("text_sha256").agg(best("doc_id").alias("keep_id"), F.count("*").alias("group_size")), f"{out_dir}/groups")
-    return members.join(groups, "text_sha256").select(
+    runs = members.groupBy("run", "text_sha256").agg(best("doc_id").alias("keep_id"), F.count("*").alias("n"))
+    # A text has a run in each slot at most.
+    groups = runs.groupBy("text_sha256").agg(best("keep_id").alias("keep_id"), F.sum("n").alias("group_size"), F.collect_list("run").alias("runs"))
+    groups = write_table(groups.select(F.explode("runs").alias("run"), "keep_id", "group_size"), f"{out_dir}/groups")
+    return members.join(groups, "run").select(
         "doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"), "text_sha256")
 
 
