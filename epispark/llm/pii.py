@@ -15,7 +15,6 @@ from dataclasses import dataclass, field
 
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,6 +24,8 @@ from epispark.sources.tables import read_table
 
 KINDS = ("email", "ip", "card", "phone", "secret")
 MAX_TRAINING_DOCUMENTS = 20_000
+#: Probabilities are told apart in steps this fine when a threshold is set.
+STEPS = 50
 
 # Possessive forms of the formats: the same matches, but no stack or second
 # look at long runs. \G lets a match start right after the one before it.
@@ -103,7 +104,8 @@ def is_valid(span: Column) -> Column:
             .when(span["kind"] == "phone", n.between(10, 15)).otherwise(False))
 
 
-FEATURES = ("kind", "length", "digits", "capitals", "letters", "signs", "switches", "valid", "formed", "quoted", "assigned", "spaced")
+FEATURES = ("kind", "length", "digits", "capitals", "letters", "signs", "switches", "numbers", "last_number", "dots", "colons", "brackets", "quoted",
+            "assigned", "spaced")
 
 
 def features(span: Column) -> dict[str, Column]:
@@ -118,7 +120,8 @@ def features(span: Column) -> dict[str, Column]:
         "kind": F.array_position(F.lit(list(KINDS)), span["kind"]), "length": length,
         "digits": count("[^0-9]") / length, "capitals": count("[^A-Z]") / length, "letters": count("[^A-Za-z]") / length,
         "signs": count("[A-Za-z0-9]") / length, "switches": F.size(F.split(value, "(?<=[0-9])(?=[A-Za-z])", -1)),
-        "valid": is_valid(span), "formed": is_formed(span), "quoted": last.isin('"', "'") & (span["after"] == last),
+        "numbers": F.size(F.split(value, "[^0-9]+", -1)), "last_number": F.length(F.regexp_extract(value, "[0-9]*$", 0)),
+        "dots": count("[^.]"), "colons": count("[^:]"), "brackets": count(r"[^(){}\[\]]"), "quoted": last.isin('"', "'") & (span["after"] == last),
         "assigned": F.regexp_like(span["before"], F.lit("[=:][\\s\"']*$")), "spaced": F.regexp_like(last, F.lit("^\\s?$")),
     }
     return {name: F.coalesce(columns[name].cast("double"), F.lit(0.0)) for name in FEATURES}
@@ -164,39 +167,46 @@ def _tree(node) -> tuple | float:
     return split.featureIndex(), float(split.threshold()), _tree(node.leftChild()), _tree(node.rightChild())
 
 
+def _described(docs: DataFrame) -> DataFrame:
+    """Proposed spans of ``docs``: kind (``of``), valid, private and their features.
+
+    A proposal counts as private when its format is valid or hardly anything
+    else has it, or when the words before it name it so. The trees see neither
+    these tests nor those words.
+    """
+    span = F.col("span")
+    named = F.regexp_like(span["before"], F.lit(NAMED)) & (F.length(span["value"]) >= LEAST_NAMED)
+    spans = docs.select(F.explode(proposals(F.col("text"))).alias("span"))
+    return spans.select(span["kind"].alias("of"), is_valid(span).alias("valid"), (is_valid(span) | is_formed(span) | named).cast("double").alias("private"),
+                        *[c.alias(n) for n, c in features(span).items()])
+
+
 def fit_spans(docs: DataFrame, out_dir: str, max_documents: int = MAX_TRAINING_DOCUMENTS, precision: float = 0.97) -> SpanTrees:
     """Fits the trees on proposals from about ``max_documents`` documents at most.
 
-    A proposal counts as private when its format is valid or hardly anything
-    else has it, or when the words before it name it so; the trees do not see those words. Proposals of every
-    fourth document set each kind's threshold: the least probability from
-    which on the ``precision`` share of them is private. Without both outcomes
-    nothing is added to the valid spans.
+    All other documents, a quarter of the table at least, set each kind's
+    threshold: the least probability from which on the ``precision`` share of
+    their proposals is private, those with a valid format left out. Without
+    both outcomes nothing is added to the valid spans.
     """
-    share = min(1.0, max_documents / max(1, docs.count()))
-    part = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000))
-    chosen = docs.filter(part < int(share * 1_000_000))
-    spans = chosen.select("doc_id", F.explode(proposals(F.col("text"))).alias("span"))
-    named = F.regexp_like(F.col("span")["before"], F.lit(NAMED)) & (F.length(F.col("span")["value"]) >= LEAST_NAMED)
-    private = is_valid(F.col("span")) | is_formed(F.col("span")) | named
-    rows = spans.select(F.col("span")["kind"].alias("of"), (F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(4)) == 0).alias("unseen"),
-                        private.cast("double").alias("private"), *[c.alias(n) for n, c in features(F.col("span")).items()])
-    rows = write_table(rows, f"{out_dir}/proposals")
-    seen = rows.filter("NOT unseen")
+    share = min(0.75, max_documents / max(1, docs.count()))
+    chosen = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000)
+    seen = write_table(_described(docs.filter(chosen)), f"{out_dir}/proposals")
     if seen.select("private").distinct().count() < 2:
         return SpanTrees()
-    names = rows.columns[3:]
-    vectors = VectorAssembler(inputCols=names, outputCol="features")
-    fitted = GBTClassifier(labelCol="private", maxIter=8, maxDepth=4, stepSize=0.3, seed=1).fit(vectors.transform(seen.coalesce(2)))
+    vectors = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(seen.coalesce(2))
+    fitted = GBTClassifier(labelCol="private", maxIter=12, maxDepth=4, stepSize=0.3, seed=1).fit(vectors)
     model = SpanTrees([_tree(t._call_java("rootNode")) for t in fitted.trees], list(fitted.treeWeights))
-    judged = fitted.transform(vectors.transform(rows.filter("unseen AND valid = 0")))
-    steps = judged.groupBy("of", F.floor(vector_to_array("probability")[1] * 50).alias("step")).agg(F.sum("private").alias("private"), F.count("*").alias("n"))
+    judged = _described(docs.filter(~chosen)).filter("NOT valid")
+    step = F.floor(model.probability({n: F.col(n) for n in FEATURES}) * STEPS).alias("step")
+    # A row for each kind and step at most.
+    steps = judged.groupBy("of", step).agg(F.sum("private").alias("private"), F.count("*").alias("n")).orderBy(F.desc("step")).collect()
     for kind in KINDS:
         right = n = 0.0
-        for row in steps.filter(F.col("of") == kind).orderBy(F.desc("step")).collect():
+        for row in (r for r in steps if r["of"] == kind):
             right, n = right + row["private"], n + row["n"]
             if right / n >= precision:
-                model.thresholds[kind] = row["step"] / 50
+                model.thresholds[kind] = row["step"] / STEPS
     return model
 
 

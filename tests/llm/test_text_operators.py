@@ -86,6 +86,18 @@ def test_copies_of_odd_texts(docs, none, scratch):
     assert exact_dedup.exact_duplicates(none, f"{scratch}/b").count() == 0
 
 
+def test_copies_in_many_slots_are_one_group(spark, scratch):
+    head = "the same first words stand before "
+    texts = [head + ("all of these copies" if i % 3 else f"text {i % 40}") for i in range(3_000)]
+    table = spark.createDataFrame([(i, t.upper() if i % 2 else t) for i, t in enumerate(texts)], "doc_id long, text string").repartition(7)
+    wanted = {}
+    for i, t in enumerate(texts):
+        wanted.setdefault(t, []).append(i)
+    found = sorted(exact_dedup.exact_duplicates(table, scratch).collect())
+    assert [(r.doc_id, r.keep_id, r.group_size) for r in found] == [(i, wanted[t][0], len(wanted[t])) for i, t in enumerate(texts)]
+    assert sum(r.kept for r in found) == len(wanted)
+
+
 def linked(texts, words, percent):
     """Components by comparing every pair."""
     sets = []
@@ -173,6 +185,31 @@ def test_private_spans_and_redaction(spark, docs, none, scratch):
     assert pii.find_private(none, pii.fit_spans(none, f"{scratch}/b")).count() == 0
 
 
+def luhn(digits):
+    doubled = [int(d) * (1 + i % 2) for i, d in enumerate(reversed(digits))]
+    return sum(d - 9 * (d > 9) for d in doubled) % 10 == 0
+
+
+PLAIN_SEARCH = {  # kind: pattern and the test of a match
+    "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda v, d: True),
+    "ip": (r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", lambda v, d: max(map(int, v.split("."))) <= 255),
+    "card": (r"[0-9]([\x20-]?[0-9])+", lambda v, d: 14 <= len(d) <= 19 and luhn(d)),
+    "phone": (r"\+[0-9][\x20().0-9-]+[0-9]", lambda v, d: 10 <= len(d) <= 15),
+}
+
+
+def test_valid_spans_match_a_plain_search(spark):
+    rng = np.random.default_rng(9)
+    # Made-up pieces of private data, joined at random.
+    parts = ["a.b+c@", "mail", ".example", "-", " ", "@", ".", "+", "(0)", "4111 1111 1111 1111", "4111-1111", "+49 30 1234567", "10.0.0.1", "256", "7", "é", "😀", "\n", "%", "_"]
+    texts = ["".join(parts[i] for i in rng.integers(0, len(parts), 40)) for _ in range(1_500)]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    for row in pii.find_private(table, pii.SpanTrees()).collect():
+        wanted = [(m.start(), at, kind, m.end()) for at, (kind, (pattern, test)) in enumerate(PLAIN_SEARCH.items())
+                  for m in re.finditer(pattern, row.text) if test(m[0], re.sub("[^0-9]", "", m[0]))]
+        assert [(s.start, s.kind, s.end) for s in row.spans] == [(start, kind, end) for start, _, kind, end in sorted(wanted)], row.text
+
+
 def test_trees_add_named_secrets(spark, scratch):
     # Made-up tokens for the test.
     rows = [(i, f'words here token = "{zlib.crc32(b"%d" % i):08x}q{zlib.crc32(b"x%d" % i):08x}q{i:06x}" and {"-" * 24}{i % 10} more') for i in range(400)]
