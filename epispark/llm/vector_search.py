@@ -1,11 +1,13 @@
 """Exact nearest neighbours by inner product, with a Voronoi join.
 
-Pivots divide all vectors into cells. Summaries of the cells (their reach and
-the scores of a few members) bound how good the neighbours of each group of
-queries must be, and a vector is only sent to the groups where it could still
-be among them. Each group then solves its part with one matrix product. Cells
-and groups are dealt out in blocks, so that no task depends on how many equal
-vectors there are.
+Pivots divide all vectors into cells. Each query is first compared with its
+own cell, which tells how good its neighbours are at least. With each cell's
+reach, this bounds where better ones can be: a query goes on only to those
+cells, and of a cell only the vectors far enough from its pivot are sent to
+meet the queries. Every cell then solves its part with matrix products. Cells
+are dealt out in blocks, so that no task depends on how many equal vectors
+there are. Bounds shut out cells whose vectors keep close together; among
+vectors that scatter evenly in many dimensions, no cell can be ruled out.
 """
 
 from __future__ import annotations
@@ -21,9 +23,8 @@ from epispark.session import run_dir
 from epispark.sources.sinks import write_table
 from epispark.sources.tables import read_table
 
-MAX_PIVOTS = 256
-#: Queries for each pivot, about: every pivot with queries may need its own copy of some vectors.
-PIVOT_QUERIES = 512
+#: Cells. A query may have to visit them all, so their number bounds how often it is sent.
+MAX_PIVOTS = 64
 QUERY_BLOCK = 8_192
 DATA_BLOCK = 32_768
 
@@ -35,8 +36,7 @@ def _matrix(column: pa.Array) -> np.ndarray:
 
 def _pivots(vectors: DataFrame) -> np.ndarray:
     """A few distinct vectors, the first by their hash."""
-    n = min(MAX_PIVOTS, max(4, vectors.filter("query").count() // PIVOT_QUERIES))
-    rows = vectors.select("vector", F.xxhash64("vector").alias("h")).distinct().orderBy("h").limit(n).collect()
+    rows = vectors.select("vector", F.xxhash64("vector").alias("h")).distinct().orderBy("h").limit(MAX_PIVOTS).collect()
     return np.array([r["vector"] for r in rows], np.float64)
 
 
@@ -54,68 +54,39 @@ def _place(vectors: DataFrame, pivots: np.ndarray) -> DataFrame:
     return vectors.mapInArrow(run, "id long, query boolean, vector array<long>, cell int, far double")
 
 
-def _needed_cells(groups: list, cells: list, pivots: np.ndarray, k: int) -> list[tuple[int, int, float]]:
-    """For each group of queries, the cells that may hold neighbours, and how
-    far from its pivot such a neighbour lies at least.
+def _other_cells(asked: DataFrame, pivots: np.ndarray, reach: dict[int, float]) -> DataFrame:
+    """The cells besides its own in which a query may find a neighbour.
 
-    For a query q within ``reach`` of its pivot p, any vector x scores at most
-    ``p.x + reach * |x|`` and at least ``p.x - reach * |x|``. With x within
-    its own cell's reach of a pivot c, both follow from p.c, |p| and |c|.
+    ``asked`` holds id, vector, cell and floor, the score that a neighbour must
+    reach. A vector x at most ``reach`` from its pivot p scores at most
+    ``q.p + |q| * reach``. ``away`` is the distance from p that x must have.
     """
-    norm = np.linalg.norm(pivots, axis=1)
-    out = []
-    for group, reach in groups:
-        most, least, counts = np.zeros(len(cells)), np.zeros(len(cells)), np.zeros(len(cells))
-        for at, (cell, n, far) in enumerate(cells):
-            middle = pivots[group] @ pivots[cell]
-            slack = reach * (norm[cell] + far)
-            most[at], least[at], counts[at] = middle + norm[group] * far + slack, middle - norm[group] * far - slack, n
-        order = np.argsort(-least)
-        # The k best vectors score at least this; one more stands for the query itself.
-        enough = np.searchsorted(np.cumsum(counts[order]), k + 1)
-        floor = least[order[enough]] if enough < len(cells) else -np.inf
-        for at, (cell, _, far) in enumerate(cells):
-            if most[at] >= floor - 1e-6 * (1 + abs(floor)):
-                # |x - c| must reach this for x to get over the floor.
-                middle, steep = pivots[group] @ pivots[cell] + reach * norm[cell], norm[group] + reach
-                away = float((floor - middle) / steep) - 1e-6 * (1 + far) if np.isfinite(floor) and steep else 0.0
-                out.append((group, cell, max(0.0, away)))
-    return out
+    cells = np.array(list(reach), np.int64)
+    far = np.array(list(reach.values()))
 
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            x = _matrix(batch.column("vector"))
+            floor = batch.column("floor").to_numpy(zero_copy_only=False)[:, None]
+            middle, norm = x @ pivots[cells].T, np.linalg.norm(x, axis=1)[:, None]
+            slack = 1e-9 * (1 + np.abs(middle) + norm * far)
+            row, at = np.nonzero((middle + norm * far + slack >= floor) & (batch.column("cell").to_numpy()[:, None] != cells))
+            away = (floor - middle - slack)[row, at] / np.maximum(norm[row, 0], 1e-9)
+            yield pa.record_batch({"id": batch.column("id").take(pa.array(row)), "vector": batch.column("vector").take(pa.array(row)),
+                                   "cell": pa.array(cells[at], pa.int32()), "away": np.maximum(away * (1 - 1e-9), 0)})
 
-def nearest_by_product(vectors: DataFrame, out_dir: str, k: int) -> DataFrame:
-    """The ``k`` vectors with the largest inner product for each query.
+    return asked.mapInArrow(run, "id long, vector array<long>, cell int, away double")
 
-    ``vectors`` holds ``id``, ``vector`` (equally long arrays of integers) and
-    ``query``, which marks the rows to search for; a row is never its own
-    neighbour. Ties go to the smaller id. Returns query_id, rank, id and score:
-    fewer than ``k`` rows where there are fewer vectors, none for an empty
-    table. Rows with a null id or a null vector or component take no part;
-    repeated ids are told apart by nothing, so they are not neighbours of each
-    other, but each counts as a neighbour of other rows. Other columns are ignored. Tables are written below ``out_dir``.
+
+def _best_in_cells(placed: DataFrame, asked: DataFrame, plan: list[tuple[int, float, int, int]], k: int) -> DataFrame:
+    """The ``k`` best vectors of each block of a cell for each query sent there.
+
+    ``plan`` has a row for each cell: the distance from its pivot from which on
+    vectors matter, and the numbers of queries and of vectors.
     """
-    spark = vectors.sparkSession
-    whole = F.col("vector").isNotNull() & F.forall("vector", lambda x: x.isNotNull()) & F.col("id").isNotNull()
-    vectors = vectors.filter(whole).select(F.col("id").cast("long"), F.coalesce("query", F.lit(False)).alias("query"), F.col("vector").cast("array<long>"))
-    pivots = _pivots(vectors)
-    schema = "query_id long, rank int, id long, score long"
-    if not len(pivots):
-        return spark.createDataFrame([], schema)
-    placed = write_table(_place(vectors, pivots), f"{out_dir}/placed")
-    # At most one row for each pivot.
-    cells = placed.groupBy("cell").agg(F.count("*").alias("n"), F.max("far").alias("far"), F.count_if("query").alias("queries"),
-                                       F.max(F.when(F.col("query"), F.col("far"))).alias("reach")).orderBy("cell").collect()
-    needed = _needed_cells([(c["cell"], c["reach"]) for c in cells if c["queries"]], [(c["cell"], c["n"], c["far"]) for c in cells], pivots, k)
-    if not needed:
-        return spark.createDataFrame([], schema)
-    held = {c["cell"]: (c["n"], c["queries"]) for c in cells}
-    reached: dict[int, int] = {}
-    for group, cell, _ in needed:
-        reached[group] = reached.get(group, 0) + held[cell][0]
-    plan = [(g, c, least, -(-held[g][1] // QUERY_BLOCK), -(-reached[g] // DATA_BLOCK)) for g, c, least in needed]
-    # At most MAX_PIVOTS squared short rows.
-    plan = F.broadcast(spark.createDataFrame(plan, "group_cell int, cell int, least double, query_blocks int, data_blocks int"))
-    groups = F.broadcast(plan.select("group_cell", "query_blocks", "data_blocks").distinct())
+    rows = [(cell, least, -(-queries // QUERY_BLOCK), -(-n // DATA_BLOCK)) for cell, least, queries, n in plan]
+    # At most MAX_PIVOTS short rows.
+    blocks = F.broadcast(placed.sparkSession.createDataFrame(rows, "cell int, least double, query_blocks int, data_blocks int"))
 
     def block(n: str) -> Column:
         return F.pmod(F.xxhash64("id"), F.col(n)).cast("int")
@@ -123,10 +94,10 @@ def nearest_by_product(vectors: DataFrame, out_dir: str, k: int) -> DataFrame:
     def each(n: str) -> Column:
         return F.explode(F.sequence(F.lit(0), F.col(n) - 1))
 
-    data = placed.join(plan, "cell").filter("far >= least").select(
-        "group_cell", each("query_blocks").alias("query_block"), block("data_blocks").alias("data_block"), "id", "vector", F.lit(False).alias("query"))
-    asked = placed.filter("query").withColumnRenamed("cell", "group_cell").join(groups, "group_cell").select(
-        "group_cell", block("query_blocks").alias("query_block"), each("data_blocks").alias("data_block"), "id", "vector", F.lit(True).alias("query"))
+    data = placed.join(blocks, "cell").filter("far >= least").select(
+        "cell", each("query_blocks").alias("query_block"), block("data_blocks").alias("data_block"), "id", "vector", F.lit(False).alias("query"))
+    asked = asked.join(blocks, "cell").select(
+        "cell", block("query_blocks").alias("query_block"), each("data_blocks").alias("data_block"), "id", "vector", F.lit(True).alias("query"))
 
     def solve(table: pa.Table) -> pa.Table:
         table = table.combine_chunks()
@@ -150,9 +121,41 @@ def nearest_by_product(vectors: DataFrame, out_dir: str, k: int) -> DataFrame:
         columns = zip(*rows) if rows else ((), (), ())
         return pa.table({n: pa.array(c, pa.int64()) for n, c in zip(("query_id", "id", "score"), columns)})
 
-    local = data.union(asked).groupBy("group_cell", "query_block", "data_block").applyInArrow(solve, "query_id long, id long, score long")
+    return data.union(asked).groupBy("cell", "query_block", "data_block").applyInArrow(solve, "query_id long, id long, score long")
+
+
+def nearest_by_product(vectors: DataFrame, out_dir: str, k: int) -> DataFrame:
+    """The ``k`` vectors with the largest inner product for each query.
+
+    ``vectors`` holds ``id``, ``vector`` (equally long arrays of integers) and
+    ``query``, which marks the rows to search for; a row is never its own
+    neighbour. Ties go to the smaller id. Returns query_id, rank, id and score:
+    fewer than ``k`` rows where there are fewer vectors, none for an empty
+    table. Rows with a null id or a null vector or component take no part;
+    repeated ids are told apart by nothing, so they are not neighbours of each
+    other, but each counts as a neighbour of other rows. Other columns are ignored. Tables are written below ``out_dir``.
+    """
+    spark = vectors.sparkSession
+    whole = F.col("vector").isNotNull() & F.forall("vector", lambda x: x.isNotNull()) & F.col("id").isNotNull()
+    vectors = vectors.filter(whole).select(F.col("id").cast("long"), F.coalesce("query", F.lit(False)).alias("query"), F.col("vector").cast("array<long>"))
+    pivots = _pivots(vectors)
+    if not len(pivots):
+        return spark.createDataFrame([], "query_id long, rank int, id long, score long")
+    placed = write_table(_place(vectors, pivots), f"{out_dir}/placed")
+    # At most one row for each pivot.
+    cells = placed.groupBy("cell").agg(F.count("*").alias("n"), F.max("far").alias("far"), F.count_if("query").alias("queries")).orderBy("cell").collect()
+    queries = placed.filter("query").select("id", "vector", "cell")
+    near = write_table(_best_in_cells(placed, queries, [(c["cell"], 0.0, c["queries"], c["n"]) for c in cells if c["queries"]], k), f"{out_dir}/near")
+
+    floors = near.groupBy("query_id").agg(F.get(F.sort_array(F.collect_list("score"), asc=False), F.lit(k - 1)).cast("double").alias("floor"))
+    asked = queries.join(floors, queries["id"] == floors["query_id"], "left").select("id", "vector", "cell", F.coalesce("floor", F.lit(float("-inf"))).alias("floor"))
+    asked = write_table(_other_cells(asked, pivots, {c["cell"]: c["far"] for c in cells}), f"{out_dir}/asked")
+    sizes = {c["cell"]: c["n"] for c in cells}
+    needed = asked.groupBy("cell").agg(F.min("away").alias("least"), F.count("*").alias("n")).orderBy("cell").collect()
+    others = _best_in_cells(placed, asked, [(c["cell"], c["least"], c["n"], sizes[c["cell"]]) for c in needed], k)
+
     best = F.slice(F.array_sort(F.collect_list(F.struct((-F.col("score")).alias("loss"), "id"))), 1, k)
-    ranked = local.groupBy("query_id").agg(best.alias("best")).select("query_id", F.posexplode("best").alias("at", "found"))
+    ranked = near.union(others).groupBy("query_id").agg(best.alias("best")).select("query_id", F.posexplode("best").alias("at", "found"))
     return ranked.select("query_id", (F.col("at") + 1).cast("int").alias("rank"), F.col("found.id").alias("id"), (-F.col("found.loss")).alias("score"))
 
 

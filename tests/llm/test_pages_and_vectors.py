@@ -92,6 +92,23 @@ def test_nearest_of_odd_vectors(spark, scratch, monkeypatch):
     assert vector_search.nearest_by_product(table.limit(0), f"{scratch}/b", k=4).count() == 0
 
 
+def test_queries_visit_only_cells_that_may_hold_neighbours(spark, scratch, monkeypatch):
+    monkeypatch.setattr(vector_search, "MAX_PIVOTS", 12)
+    rng = np.random.default_rng(4)
+    centres = np.eye(6, dtype=np.int64) * 1_000
+    x = centres[rng.integers(0, 6, 3_000)] + rng.integers(-40, 41, (3_000, 6))
+    table = spark.createDataFrame([(i, v.tolist(), i % 50 == 0) for i, v in enumerate(x)], "id long, vector array<long>, query boolean")
+    found = sorted(map(tuple, vector_search.nearest_by_product(table, scratch, k=5).collect()))
+    wanted = []
+    for q in range(0, 3_000, 50):
+        scores = x @ x[q]
+        best = [i for i in np.lexsort((np.arange(3_000), -scores)) if i != q][:5]
+        wanted += [(q, rank, int(i), int(scores[i])) for rank, i in enumerate(best, 1)]
+    assert found == wanted
+    # Of 60 queries and 11 other cells each, most pairs are ruled out.
+    assert spark.read.parquet(f"{scratch}/asked").count() < 60 * 11 / 2
+
+
 def test_copies_of_a_row_are_neighbours_each(spark, scratch):
     rows = [(1, [1, 0], True), (1, [1, 0], True), (2, [3, 0], False), (2, [3, 0], False), (3, [1, 1], False)]
     table = spark.createDataFrame(rows, "id long, vector array<int>, query boolean")
