@@ -45,7 +45,7 @@ def duplicate_column_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Agreement of twin copies of mobility values.
 
     Two kinds of twins are checked: the repeated lines of one zone in a
-    static mobility file (compared with the zone's first line), and the cells
+    static mobility file (compared with the zone's least value), and the cells
     of one static matrix whose origin and destination labels name the same
     pair of zones once copy markers are removed (compared with the first
     such cell). Each row reports the comparisons made, disagreements under
@@ -55,8 +55,8 @@ def duplicate_column_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
     static = read_table(spark, data_dir, "static_metrics", ["source_file", "zone_label", "value_raw"])
     lines = static_lines(static.where(F.col("source_file").startswith("mobility__")), inputs.aliases(spark, data_dir))
-    lines = lines.withColumn("_pos", F.monotonically_increasing_id())
-    w = Window.partitionBy("source_file", "zone").orderBy("_pos")
+    # Lines carry no position, so the least value stands for the zone, however the file is stored.
+    w = Window.partitionBy("source_file", "zone").orderBy(F.col("value").asc_nulls_last())
     vec = lines.withColumn("b", F.first("value").over(w)).withColumn("_n", F.row_number().over(w)).where("_n > 1")
     vec = vec.select(F.col("source_file").alias("source"), F.lit("vector").alias("kind"), F.col("value").alias("a"), "b")
     cells = flows(spark, data_dir).where(F.col("matrix_file").contains("__static")).select(
