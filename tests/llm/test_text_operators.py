@@ -156,6 +156,20 @@ def test_every_link_is_returned(spark, scratch, monkeypatch, block):
     assert found == {i: sum((3 if i == 12 else i) in pair[:2] for pair in wanted) for i in range(13)}
 
 
+def test_stored_rows_follow_the_number_of_near_copies(spark, scratch):
+    words = [f"a{i}" for i in range(300)]
+    table = spark.createDataFrame([(k, " ".join(words[:k] + [f"x{k}"] + words[k + 1:])) for k in range(60)], "doc_id long, text string")
+    assert all(r.n_links == 59 and r.component_id == 0 for r in ngram_join.near_copies(table, scratch, words=3, percent=80).collect())
+    assert spark.read.parquet(f"{scratch}/links").count() < 2 * 60
+    assert ngram_join.read_links(spark, scratch).count() == 60 * 59 // 2
+
+
+def test_pairs_behind_many_ngrams_meet_in_one_task(spark):
+    rows = [(gram, 1, group, 100) for gram in range(50) for group in range(1, 6)]
+    pairs = ngram_join._pairs(spark.createDataFrame(rows, "gram long, head long, group_id long, n long"))
+    assert pairs.count() == 50 * 10 and pairs.withColumn("task", F.spark_partition_id()).select("a", "b", "task").distinct().count() == 10
+
+
 def test_links_by_common_and_by_rare_ngrams():
     rng = np.random.default_rng(8)
     sets = [np.unique(rng.integers(0, 12, 9)) for _ in range(150)] + [np.unique(rng.integers(0, 300, 4)) for _ in range(150)]
