@@ -23,6 +23,9 @@ PIECE_SCHEMA = "doc_id long, start long, length long, doc_tokens long, sequence_
 _ARROW = pa.schema([("doc_id", pa.int64()), ("start", pa.int64()), ("length", pa.int64()), ("doc_tokens", pa.int64()),
                     ("sequence_id", pa.int64()), ("offset", pa.int64()), ("ids", pa.binary())])
 
+#: Ids that leave a task at once, about.
+BATCH_BYTES = 4 << 20
+
 
 class OpenWindows:
     """Windows that still have room, in a segment tree over their free length."""
@@ -106,10 +109,17 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, end_id: int, window: in
             rows.clear()
             return batch
 
-        def settle() -> None:
+        def settle() -> Iterator[pa.RecordBatch]:
+            """Places what waits, longest first, and lets go of it bit by bit."""
+            nonlocal size
             waiting.sort(key=lambda piece: -len(piece[3]))
-            rows.extend(placed(*piece) for piece in waiting)
-            waiting.clear()
+            waiting.reverse()
+            while waiting:
+                rows.append(placed(*waiting.pop()))
+                size += len(rows[-1][-1])
+                if size > BATCH_BYTES:
+                    yield flush()
+                    size = 0
 
         for batch in batches:
             for at in range(0, batch.num_rows, 2000):
@@ -123,13 +133,13 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, end_id: int, window: in
                     if whole < len(ids):
                         waiting.append((doc, whole // ID_BYTES, total, ids[whole:]))
                         held += len(ids) - whole
-                    if held > pool_bytes:
-                        settle()
-                        size, held = size + held, 0
-                    if size > pool_bytes // 4:
+                    if size > BATCH_BYTES:
                         yield flush()
                         size = 0
-        settle()
+                    if held > pool_bytes:
+                        yield from settle()
+                        held = 0
+        yield from settle()
         if rows:
             yield flush()
 

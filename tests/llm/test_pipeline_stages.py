@@ -1,6 +1,8 @@
 """The pipeline's filtering stages over a few documents made up for the test."""
 
 import corpus_pipeline
+import pytest
+
 from epispark.llm import ngram_join
 from epispark.session import run_dir
 
@@ -34,3 +36,10 @@ def test_near_copies_without_ids_are_linked(spark):
     rows = [(None, SENTENCE * 3), (None, SENTENCE * 3 + " x"), (2, "short"), (2, SENTENCE * 3 + " y")]
     found = ngram_join.near_copies(spark.createDataFrame(rows, "doc_id long, text string"), run_dir(spark, "near_copies")).collect()
     assert sorted(r.n_links for r in found) == [0, 2, 2, 2] and all(r.component_id == 2 for r in found)
+
+
+@pytest.mark.parametrize("stage", [corpus_pipeline.drop_copies, corpus_pipeline.drop_near_copies])
+def test_leaving_out_copies_does_not_shuffle_the_texts(spark, stage, capsys):
+    stage(spark, documents(spark), "").explain()
+    plan = capsys.readouterr().out
+    assert "LeftAnti" in plan and "Exchange hashpartitioning" not in plan

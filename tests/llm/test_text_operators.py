@@ -45,6 +45,13 @@ def test_packing_places_every_id_once(docs, none):
     assert packing.pack_documents(none, wordbpe.default_tokenizer(), end_id=1).count() == 0
 
 
+def test_packing_in_small_batches_places_the_same(spark, monkeypatch):
+    docs = spark.createDataFrame([(i, "word " * (i * 37 % 900)) for i in range(300)], "doc_id long, text string").coalesce(1)
+    whole = sorted(packing.pack_documents(docs, wordbpe.default_tokenizer(), end_id=1, window=256).collect())
+    monkeypatch.setattr(packing, "BATCH_BYTES", 500)
+    assert sorted(packing.pack_documents(docs, wordbpe.default_tokenizer(), end_id=1, window=256).collect()) == whole
+
+
 def test_tightest_window_is_taken():
     windows = packing.OpenWindows(10)
     for free, name in ((7, 1), (3, 2), (9, 3)):
