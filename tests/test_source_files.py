@@ -51,6 +51,17 @@ def test_each_matrix_is_read_by_its_own_header(spark, scratch):
         ("static.csv", "None", "A", "A", "0"), ("static.csv", "None", "origin", "A", "7")])
 
 
+def test_large_and_small_matrices_are_read_alike(spark, scratch, monkeypatch):
+    put(Path(scratch) / "m/a.csv", "date,origin,A,B\n2026-03-01,A,1,2\n\n2026-03-02,B, ,4")
+    put(Path(scratch) / "m/long.csv", "origin,A\n" + "B,5\n" * 50)
+    put(Path(scratch) / "m/empty.csv", "")
+    found = []
+    for limit in (0, 100, 10_000):  # all files are large, one is, none is
+        monkeypatch.setattr(files, "WHOLE_BYTES", limit)
+        found.append(sorted(map(str, files.read_matrices(spark, f"{scratch}/m").collect())))
+    assert len(found[0]) == 53 and found[0] == found[1] == found[2]
+
+
 def test_map_features_count_skipped_ones(spark, scratch):
     shape = {"type": "Polygon", "coordinates": [[[0, 1.5], [2, 3]]]}
     rows = [{"nom": " Béni ", "province": "Nord", "zscode": "Z1"}, {"Nom": " ", "PROVINCE": "Nord", "ZSCode": "Z2"}, {"nom": "Goma", "zscode": "Z3"},
