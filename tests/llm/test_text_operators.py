@@ -1,6 +1,7 @@
 """Operators on documents: rows built here, among them null, empty, long and repeated ones."""
 
 import re
+import tracemalloc
 import zlib
 
 import numpy as np
@@ -189,6 +190,33 @@ def test_links_by_common_and_by_rare_ngrams():
         assert list(zip(a, b, shared)) == wanted
 
 
+def test_repeated_ngrams_match_a_plain_count():
+    rng = np.random.default_rng(9)
+    sets = [np.unique(rng.integers(0, 400, 30)).astype(np.uint64) for _ in range(40)]
+    grams, n = np.unique(np.concatenate(sets), return_counts=True)
+    found = ngram_join.repeated_ngrams(sets)
+    assert 0 < (n >= 3).sum() < len(n) and list(zip(*found)) == list(zip(grams[n >= 3], n[n >= 3]))
+
+
+def test_comparing_near_copies_needs_little_memory():
+    words = [f"a{i}" for i in range(60)]
+    sets = [ngram_join.ngram_set(" ".join(words + [f"x{k}"]), 3) for k in range(1_500)]
+    tracemalloc.start()
+    n_links = sum(len(others) for _, others, _, _ in ngram_join.links_by_set(sets, 80))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert n_links == 1_500 * 1_499 // 2 and peak < 10_000_000
+
+
+def test_counting_ngrams_needs_little_memory():
+    sets = [np.arange(i, i + 1_000, dtype=np.uint64) for i in range(0, 1_000_000, 1_000)]
+    tracemalloc.start()
+    grams, _ = ngram_join.repeated_ngrams(sets)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(grams) == 0 and peak < 2 * 8_000_000
+
+
 # Made-up addresses and numbers for the test.
 PRIVATE = ["a.b@mail.example.org, a@b.co_x@d.e", "10.0.0.255 and 10.0.0.256", "card 4111 1111 1111 1111 not 4111 1111 1111 1112",
            "call +49 (30) 555-1234 now", "é𝒳 x@y.example"]
