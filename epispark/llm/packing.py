@@ -122,8 +122,8 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, end_id: int, window: in
                     size = 0
 
         for batch in batches:
-            for at in range(0, batch.num_rows, 2000):
-                part = batch.slice(at, 2000)
+            for at in range(0, batch.num_rows, 250):
+                part = batch.slice(at, 250)
                 for doc, ids in zip(part.column(0).to_pylist(), encoder.encode(part.column(1))):
                     ids += end
                     total, step = len(ids) // ID_BYTES, window * ID_BYTES

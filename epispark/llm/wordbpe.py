@@ -35,12 +35,11 @@ class WordBpeEncoder:
 
     def __init__(self, tokenizer_path: str, max_pieces: int = 800_000):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        from tokenizers import Tokenizer, normalizers, pre_tokenizers
+        from tokenizers import Tokenizer, pre_tokenizers
 
         self.exact = Tokenizer.from_file(tokenizer_path)
-        # Lower-case letters alone need neither normalising nor splitting.
-        self.plain = Tokenizer.from_file(tokenizer_path)
-        self.plain.normalizer = normalizers.Sequence([])
+        # Lower-case letters alone need neither normalising nor splitting. Both share one model in memory.
+        self.plain = Tokenizer(self.exact.model)
         self.plain.pre_tokenizer = pre_tokenizers.Sequence(
             [pre_tokenizers.WhitespaceSplit(), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)])
         self.stop = self.exact.encode(".", add_special_tokens=False).ids[0]
