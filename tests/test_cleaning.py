@@ -159,3 +159,19 @@ def test_combined_aliases_tag_zones_and_provinces(spark):
         ("zone", "Po-Wa"): ("Lôzi", True), ("zone", "Powa"): ("Powa", False), ("zone", "Lozi"): ("Lôzi", False), ("zone", "Sami"): ("Sami", True),
         ("zone", "Far"): ("Unmapped", True), ("province", "Nord Walango"): ("Walangô", True), ("province", "Walango"): ("Walangô", False),
         ("province", "Sami"): ("Sami", False)}
+
+
+def test_large_tables_are_not_shuffled_for_lookups(spark, monkeypatch):
+    rows = [(i, t) for i, t in enumerate(["2026-05-01", "02/05/2026", None, "soon"] * 5)]
+    lines = spark.createDataFrame(rows, "id long, day string")
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if the table were too large for Spark's own guess
+    try:
+        sent = cleaning.attach_parsed_date(lines, "day")
+        assert "SortMergeJoin" not in sent._jdf.queryExecution().executedPlan().toString()
+        monkeypatch.setattr(cleaning, "MAX_SENT_SPELLINGS", 2)
+        joined = cleaning.attach_parsed_date(lines, "day")
+        assert "SortMergeJoin" in joined._jdf.queryExecution().executedPlan().toString()
+        assert sorted(sent.collect()) == sorted(joined.collect()) and sent.count() == 20
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
