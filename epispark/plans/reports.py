@@ -48,9 +48,19 @@ def land_routed_lines(spark: SparkSession, data_dir: str, out: str) -> DataFrame
     """Clean and route every report line once and write them partitioned by
     route: ``route=valid``, the quarantined ``route=no_zone`` and
     ``route=no_date`` lines with their raw columns, and ``route=national``
-    apart. Returns the stored lines."""
+    apart. Returns the stored lines.
+
+    A task keeps a file open for each of the four routes. Otherwise Spark
+    would sort all lines of a task by route, and hold them in memory for it.
+    """
     clean = inputs.clean_reports(spark, data_dir).select(*ROUTED_COLUMNS)
-    return write_table(clean, f"{out}/report_lines", ["route"])
+    writers = "spark.sql.maxConcurrentOutputFileWriters"
+    before = spark.conf.get(writers)
+    spark.conf.set(writers, 4)
+    try:
+        return write_table(clean, f"{out}/report_lines", ["route"])
+    finally:
+        spark.conf.set(writers, before)
 
 
 def land_reports(spark: SparkSession, data_dir: str, out: str) -> dict[str, DataFrame]:

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from epispark.operators import cleaning, geo, panel
+from epispark.plans import reports
 
 ALIAS_SCHEMA = "alias_row int, observed_name string, canonical_name string"
 REPORT_SCHEMA = ("report_id long, source_file string, zone_raw string, province_raw string, report_date_raw string, "
@@ -175,3 +176,12 @@ def test_large_tables_are_not_shuffled_for_lookups(spark, monkeypatch):
         assert sorted(sent.collect()) == sorted(joined.collect()) and sent.count() == 20
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+
+
+def test_lines_are_written_by_route_without_a_sort(spark, small_dir, scratch, monkeypatch):
+    writers = "spark.sql.maxConcurrentOutputFileWriters"
+    before, seen = spark.conf.get(writers), []
+    monkeypatch.setattr(reports, "write_table", lambda df, path, by: seen.append((int(spark.conf.get(writers)), by)))
+    reports.land_routed_lines(spark, small_dir, scratch)
+    # With as many open files as routes, Spark needs no sort.
+    assert seen == [(4, ["route"])] and spark.conf.get(writers) == before
