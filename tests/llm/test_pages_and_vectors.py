@@ -69,6 +69,35 @@ def test_shared_runs_match_a_plain_search(spark, scratch):
     assert any(len(text.split()) < 450 for text in wanted)
 
 
+def test_notices_that_other_pages_mark_go(spark, scratch):
+    notice = "this site belongs to the example news company of the north"
+    title = "nine boats came home to the harbour after the storm"
+    own = [" ".join(f"p{i}w{k}" for k in range(20)) for i in range(6)]
+    rows = [(i, f"http://f.example/{i}", f"<article>{t}</article><aside><a href=x>{title}</a></aside><footer>{notice}</footer>") for i, t in enumerate(own)]
+    rows += [(6, "http://f.example/6", f"<h1>{title}</h1><div>{notice}</div>"), (7, "http://g.example/7", f"<div>{notice}</div>")]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    assert [r.text for r in sorted(html_text.extract_text(pages, scratch).collect())] == [*own, title, notice]
+
+
+def test_longest_repeats_match_a_plain_search():
+    rng = np.random.default_rng(6)
+    texts = sorted((tuple([1] * 8 + rng.integers(1, 3, rng.integers(0, 8)).tolist()), int(rng.integers(0, 12))) for _ in range(60))
+
+    def common(a, b):
+        return next((i for i, (x, y) in enumerate(zip(a, b)) if x != y), min(len(a), len(b)))
+
+    wanted = []
+    for words, content in texts:
+        best = {}
+        for other, c in texts:
+            best[c] = max(best.get(c, 0), common(words, other))
+        best[content] = len(words)
+        wanted.append(sorted(best.values())[-html_text.MANY_PAGES])
+    shared = [0] + [common(a, b) for (a, _), (b, _) in zip(texts, texts[1:])]
+    assert html_text.longest_repeats([c for _, c in texts], shared, [len(w) for w, _ in texts]) == wanted
+    assert max(wanted) > html_text.RUN
+
+
 @pytest.mark.parametrize("folder", ["sf0.001", "sf0.01"])
 def test_nearest_match_sql(spark, data_root, folder):
     found = vector_search.nearest_embeddings(spark, f"{data_root}/{folder}").collect()
