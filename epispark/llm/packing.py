@@ -16,7 +16,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from epispark.llm.wordbpe import ID_BYTES, WordBpeEncoder, default_tokenizer
+from epispark.llm.wordbpe import ID_BYTES, WordBpeEncoder, column, default_tokenizer
 from epispark.sources.tables import read_table
 
 PIECE_SCHEMA = "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
@@ -105,7 +105,7 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, end_id: int, window: in
             return (doc, start, length, total, *packer.place(length), ids)
 
         def flush() -> pa.RecordBatch:
-            batch = pa.record_batch([pa.array(c, f.type) for c, f in zip(zip(*rows), _ARROW)], schema=_ARROW)
+            batch = pa.record_batch([column(c, f.type) for c, f in zip(zip(*rows), _ARROW)], schema=_ARROW)
             rows.clear()
             return batch
 

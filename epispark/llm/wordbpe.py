@@ -21,6 +21,20 @@ _PLAIN_WORD = re.compile("[a-zß-öø-ÿ]+")
 _LETTER_THEN_SIGN = r"([a-z]|\xC3[\x9F-\xB6\xB8-\xBF])([!-/:-@\[-`{-~])"
 
 
+def column(values: list, kind: pa.DataType) -> pa.Array:
+    """An Arrow array of whole numbers, which may be null, or of byte strings.
+
+    ``pa.array`` would load pandas first, which takes 40 MB in every process.
+    """
+    if kind == pa.int64():
+        known = np.array([v is not None for v in values], bool)
+        numbers = np.array([0 if v is None else v for v in values], np.int64)
+        return pa.Array.from_buffers(kind, len(values), [pa.py_buffer(np.packbits(known, bitorder="little").tobytes()), pa.py_buffer(numbers.tobytes())])
+    ends = np.zeros(len(values) + 1, np.int64 if kind == pa.large_binary() else np.int32)
+    np.cumsum([len(v) for v in values], out=ends[1:])
+    return pa.Array.from_buffers(kind, len(values), [None, pa.py_buffer(ends.tobytes()), pa.py_buffer(b"".join(values))])
+
+
 def default_tokenizer(name: str = "word_bpe_49k.json") -> str:
     """Path of a tokenizer file in the folder that TOKENIZER_DIR names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
@@ -67,15 +81,16 @@ class WordBpeEncoder:
 
     def encode(self, texts: pa.Array) -> list[bytes]:
         """The ids of each text; a null text has none."""
-        texts = pc.fill_null(texts.cast(pa.large_string()), "")
+        texts = texts.cast(pa.large_string())
         # Arrow lower-cases a slice wrongly; taking its rows makes it a whole array.
-        texts = texts.take(pa.array(np.arange(len(texts))))
+        texts = texts.take(column(range(len(texts)), pa.int64()))
         # Special tokens such as <|endoftext|> hold signs and letters: no splitting.
-        special = pc.match_substring(texts, "<|").to_numpy(zero_copy_only=False)
+        special = pc.indices_nonzero(pc.match_substring(texts, "<|")).to_pylist()
         low = pc.ascii_lower(texts).cast(pa.large_binary())
         low = pc.replace_substring_regex(low, _LETTER_THEN_SIGN, r"\1 \2")
         words = pc.ascii_split_whitespace(low.cast(pa.large_string()))
-        cuts = words.offsets.to_numpy()
+        cuts = words.offsets
+        cuts = np.frombuffer(cuts.buffers()[1], np.int32)[cuts.offset:cuts.offset + len(cuts)]
         coded = words.flatten().dictionary_encode()
         pieces = coded.dictionary.to_pylist()
         new = [p for p in pieces if p not in self.known]
@@ -85,12 +100,12 @@ class WordBpeEncoder:
                 lost = [p for p in pieces if p not in self.known]
                 if lost:  # the memory was emptied above
                     self._learn(lost)
-        found = pa.array([self.known[p] for p in pieces], pa.large_binary())
+        found = column([self.known[p] for p in pieces], pa.large_binary())
         ids = found.take(coded.indices)
         at = np.frombuffer(ids.buffers()[1], np.int64)[ids.offset:ids.offset + len(ids) + 1] if len(ids) else np.zeros(1, np.int64)
         raw = memoryview(ids.buffers()[2]) if len(ids) and ids.buffers()[2] else memoryview(b"")
         ends = at[cuts - cuts[0]].tolist()
         out = [bytes(raw[a:b]) for a, b in zip(ends, ends[1:])]
-        for i in np.flatnonzero(special):
-            out[i] = self._ids(texts[int(i)].as_py())
+        for i in special:
+            out[i] = self._ids(texts[i].as_py())
         return out

@@ -1,6 +1,9 @@
 """Operators on documents: rows built here, among them null, empty, long and repeated ones."""
 
+import os
 import re
+import subprocess
+import sys
 import tracemalloc
 import zlib
 
@@ -46,6 +49,19 @@ def test_packing_places_every_id_once(docs, none):
     assert packing.pack_documents(none, wordbpe.default_tokenizer(), end_id=1).count() == 0
 
 
+def test_packing_does_not_load_pandas():
+    code = """
+import sys
+import pyarrow as pa
+from epispark.llm.wordbpe import WordBpeEncoder, column, default_tokenizer
+texts = column([b"One two, three", b"", b"<|endoftext|> x"], pa.binary()).cast(pa.string())
+assert [len(ids) > 0 for ids in WordBpeEncoder(default_tokenizer()).encode(texts)] == [True, False, True]
+assert column([1, None, -3], pa.int64()).to_pylist() == [1, None, -3]
+assert "pandas" not in sys.modules
+"""
+    subprocess.run([sys.executable, "-c", code], check=True, cwd=os.path.dirname(os.path.dirname(os.path.dirname(os.path.abspath(__file__)))))
+
+
 def test_packing_in_small_batches_places_the_same(spark, monkeypatch):
     docs = spark.createDataFrame([(i, "word " * (i * 37 % 900)) for i in range(300)], "doc_id long, text string").coalesce(1)
     whole = sorted(packing.pack_documents(docs, wordbpe.default_tokenizer(), end_id=1, window=256).collect())
