@@ -93,7 +93,7 @@ def build_training_table(spark: SparkSession, data_dir: str, target: str = "new_
     incomplete are dropped. ``panel`` is a stored zone panel to start from;
     by default the panel is built from the reports.
     """
-    panel = panel if panel is not None else inputs.zone_panel(spark, data_dir)
+    panel = panel if panel is not None else inputs.stored_panel(spark, data_dir)
     edges = inputs.travel_edges(spark, data_dir)
     near = geo.nearest_active_zone(edges, geo.active_zones(panel)).select(
         F.col("origin").alias("zone"), "date", "min_minutes_to_active_zone"
