@@ -64,7 +64,7 @@ def daily_surveillance_run(spark: SparkSession, data_dir: str, out_dir: str | No
 def serving_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     """The tables the serving side reads, keyed by ``(health_zone, date)``:
     the training table, the onset-model table and the seven-day predictions."""
-    panel = inputs.zone_panel(spark, data_dir)
+    panel = inputs.stored_panel(spark, data_dir)
     tables = {
         "training_table_final": features.build_training_table(spark, data_dir, panel=panel),
         "model_data": features.model_table_from_panel(spark, data_dir, panel),

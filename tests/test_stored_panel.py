@@ -1,6 +1,6 @@
 """Jobs that read the zone panel several times clean the reports only once."""
 
-from epispark.plans import features
+from epispark.plans import daily, features
 
 
 def reads_reports(df):
@@ -9,3 +9,7 @@ def reads_reports(df):
 
 def test_training_table_reads_the_stored_panel(spark, small_dir):
     assert not reads_reports(features.build_training_table(spark, small_dir))
+
+
+def test_serving_tables_read_the_stored_panel(spark, small_dir):
+    assert not any(reads_reports(df) for df in daily.serving_tables(spark, small_dir).values())
