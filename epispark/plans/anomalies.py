@@ -18,7 +18,7 @@ ANOMALY_FEATURES = ["cum_confirmed_rate", "new_cases_rate", "cum_suspected_rate"
 def anomaly_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spine zone-days of zones with a population: per-capita counts, the
     growth ratio and the time to the nearest active zone (-1 if none)."""
-    p = inputs.zone_panel(spark, data_dir)
+    p = inputs.stored_panel(spark, data_dir)
     sp = panel.dense_spine(p.select("zone", "date", "cumulative_confirmed_cases", "cumulative_suspected_cases",
                                     "new_confirmed_cases"))
     sp = ts.forward_fill(sp, ["cumulative_confirmed_cases", "cumulative_suspected_cases"], leading=0.0)
@@ -44,7 +44,8 @@ def anomaly_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def anomaly_detection_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit the one-class model on early zone-days of standardised features,
     save scaler and model, and score every zone-day."""
-    feats = anomaly_features(spark, data_dir)
+    base = job_dir(spark, "anomaly_detection_run", data_dir)
+    feats = write_table(anomaly_features(spark, data_dir), f"{base}/features")
     train = F.col("split") == "train"
     params = models.scaler_params(feats, ANOMALY_FEATURES, train)
     z = feats
@@ -53,7 +54,6 @@ def anomaly_detection_run(spark: SparkSession, data_dir: str) -> DataFrame:
     zcols = [f"z_{c}" for c in ANOMALY_FEATURES]
     work_dir(spark)  # makes sure a checkpoint folder is set for the fit
     model = anomaly.fit_one_class(z.where(train), zcols, nu=0.05, gamma=0.005)
-    base = job_dir(spark, "anomaly_detection_run", data_dir)
     spark.createDataFrame([(c, m, s) for c, (m, s) in params.items()], "feature string, mean double, sd double") \
         .write.mode("overwrite").parquet(f"{base}/scaler")
     spark.createDataFrame([(model.to_json(),)], "model string").write.mode("overwrite").json(f"{base}/model")
