@@ -12,10 +12,11 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from epispark.llm.columns import number_column
 from epispark.llm.training import fit_in_one_task, held_out, labelled_sample
 from epispark.llm.words import distinct
 from epispark.sources.tables import read_table
@@ -151,11 +152,11 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_TRAININ
 def toxicity_score(text: Column, model: bytes) -> Column:
     """Score between 0 and 1 of each whole text; null counts as empty."""
 
-    @F.pandas_udf("double")
-    def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.arrow_udf("double")
+    def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         fitted = NgramModel.unpack(model)
         for texts in batches:
-            yield texts.map(fitted.score, na_action=None)
+            yield number_column(np.array([fitted.score(text.as_py()) for text in texts], np.float64))
 
     return score(text)
 

@@ -8,6 +8,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from epispark.llm.wordbpe import column
+
 
 def held_out(key: str, parts: int, part: int) -> Column:
     """Whether a key's checksum falls into one of ``parts`` equal parts."""
@@ -37,7 +39,7 @@ def fit_in_one_task(rows: DataFrame, fit: Callable[[list, list], bytes]) -> byte
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found = sorted((r["doc_id"], r["text"] or "", r["label"]) for b in batches for r in b.to_pylist())
-        yield pa.record_batch({"model": pa.array([fit([r[1] for r in found], [r[2] for r in found])], pa.binary())})
+        yield pa.record_batch({"model": column([fit([r[1] for r in found], [r[2] for r in found])], pa.binary())})
 
     fitted = rows.repartition(1).mapInArrow(run, "model binary").first()
     return bytes(fitted["model"]) if fitted else fit([], [])

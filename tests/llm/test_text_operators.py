@@ -62,6 +62,19 @@ assert "pandas" not in sys.modules
     subprocess.run([sys.executable, "-c", code], check=True, cwd=os.path.dirname(os.path.dirname(os.path.dirname(os.path.abspath(__file__)))))
 
 
+def test_workers_of_the_text_stages_do_not_load_pandas():
+    code = """
+import sys
+import numpy as np
+from epispark.llm import exact_dedup, ngram_join, packing, toxicity
+from epispark.llm.columns import list_column, number_column
+assert number_column([1, -3]).to_pylist() == [1, -3] and number_column(np.array([0.5])).to_pylist() == [0.5] and len(number_column([])) == 0
+assert list_column([np.array([1, 2]), np.array([], np.int64), np.array([3])]).to_pylist() == [[1, 2], [], [3]] and len(list_column([])) == 0
+assert "pandas" not in sys.modules
+"""
+    subprocess.run([sys.executable, "-c", code], check=True, cwd=os.path.dirname(os.path.dirname(os.path.dirname(os.path.abspath(__file__)))))
+
+
 def test_packing_in_small_batches_places_the_same(spark, monkeypatch):
     docs = spark.createDataFrame([(i, "word " * (i * 37 % 900)) for i in range(300)], "doc_id long, text string").coalesce(1)
     whole = sorted(packing.pack_documents(docs, wordbpe.default_tokenizer(), end_id=1, window=256).collect())
