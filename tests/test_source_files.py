@@ -79,5 +79,7 @@ def test_delivered_table_gets_published_names(spark):
     assert found.columns == ["health_zone", "date", "autre info", "deaths", "statut", "lieu"]
     assert [(r[0], str(r[1]), *r[2:]) for r in found.orderBy("autre info").collect()] == [
         ("Beni", "2026-03-05", 1, 12.0, "Confirmed", "x"), (None, "None", 2, None, None, None), (None, "None", 3, None, "Suspected", "y")]
+    # Places, dates and status words are looked up by distinct text, not worked out on every line.
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("Join LeftOuter") == 3
     with pytest.raises(ValueError):
         translate_headers(df.withColumnRenamed("Lieu", "statut "))
