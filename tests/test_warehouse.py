@@ -106,5 +106,8 @@ def test_time_facts_and_dropped_lines_cover_every_report(spark, small_dir):
     keys = w._keys(spark, small_dir, "province")
     drops = {r.reason: r.n_lines for r in wh.scalar_time_drops(reports, keys).collect()}
     assert set(drops) <= {"blank_value", "bad_date", "unknown_place"}
-    n_facts = wh.fact_scalar_time(reports, keys).count()
+    facts = wh.fact_scalar_time(reports, keys)
+    # Copies are dropped once, not again for each lookup of places and dates.
+    assert facts._jdf.queryExecution().optimizedPlan().toString().count("Aggregate [report_id") == 1
+    n_facts = facts.count()
     assert n_facts + sum(drops.values()) == reports.select("report_id").distinct().count()
