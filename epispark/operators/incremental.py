@@ -20,16 +20,26 @@ VALUE_COLS = ["value", "report_id", "ingested_at"]
 
 def clean_batch(raw: DataFrame, aliases: DataFrame) -> DataFrame:
     """Valid batch lines reduced to their latest value per key."""
-    c = clean_reports(raw, aliases)
-    return latest_per_key(c.where(F.col("route") == ROUTE_VALID)).select(*KEYS, *VALUE_COLS)
+    return latest_valid(clean_reports(raw, aliases))
+
+
+def latest_valid(clean: DataFrame) -> DataFrame:
+    """Valid lines of ``clean_reports`` output reduced to their latest value per key."""
+    return latest_per_key(clean.where(F.col("route") == ROUTE_VALID)).select(*KEYS, *VALUE_COLS)
 
 
 def upsert(stored: DataFrame, batch: DataFrame) -> DataFrame:
     """Merge a cleaned batch into the stored table; adds ``status``:
-    ``inserted``, ``updated`` or ``unchanged``."""
-    s = stored.select(*KEYS, *[F.col(c).alias(f"s_{c}") for c in VALUE_COLS])
-    b = batch.select(*KEYS, *[F.col(c).alias(f"b_{c}") for c in VALUE_COLS])
-    j = s.join(b, KEYS, "full_outer")
+    ``inserted``, ``updated`` or ``unchanged``.
+
+    Both hold a key once at most, so a key's two rows meet in one aggregate. A
+    day's rows come out in one task, ready to be written as one file.
+    """
+    def side(df: DataFrame, own: str) -> DataFrame:
+        return df.select(*KEYS, *[(F.col(c) if p == own else F.lit(None).cast(stored.schema[c].dataType)).alias(f"{p}_{c}") for p in "sb" for c in VALUE_COLS])
+
+    both = side(stored, "s").union(side(batch, "b")).repartition("date")
+    j = both.groupBy(*KEYS).agg(*[F.max(f"{p}_{c}").alias(f"{p}_{c}") for p in "sb" for c in VALUE_COLS])
     in_stored = F.col("s_report_id").isNotNull()
     in_batch = F.col("b_report_id").isNotNull()
     batch_wins = in_batch & (~in_stored | (F.struct("b_ingested_at", "b_report_id") > F.struct("s_ingested_at", "s_report_id")))

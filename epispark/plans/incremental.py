@@ -37,7 +37,7 @@ def merge_days(spark: SparkSession, table_path: str, batch_clean: DataFrame, wor
         touched = stored.join(batch.select("date").distinct(), "date", "left_semi")
         merged = incremental.upsert(touched, batch)
     else:
-        merged = batch.withColumn("status", F.lit("inserted"))
+        merged = batch.repartition("date").withColumn("status", F.lit("inserted"))
     merged.write.mode("overwrite").partitionBy("date").parquet(staged_result)
     result = spark.read.schema(merged.schema).parquet(staged_result).select(*merged.columns)
     (result.drop("status").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")

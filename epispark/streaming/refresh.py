@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from epispark.functions import clean_zone
@@ -22,8 +22,7 @@ from epispark.sources.sinks import path_exists, replace_table
 
 def panel_from_clean(clean_long: DataFrame) -> DataFrame:
     """Zone panel from the clean long table (one value per key already)."""
-    c = clean_long.withColumn("route", F.lit("valid"))
-    return panel_ops.zone_panel(c)
+    return panel_ops.panel_from_long(clean_long)
 
 
 def refresh_serving(spark: SparkSession, affected_zones: DataFrame, clean_long: DataFrame, serving: DataFrame,
@@ -36,8 +35,8 @@ def refresh_serving(spark: SparkSession, affected_zones: DataFrame, clean_long:
     zones = affected_zones.select("zone").distinct()
     p = panel_from_clean(clean_long.join(zones, "zone", "left_semi"))
     rows = features_fn(p)
-    latest = rows.groupBy("zone").agg(F.max("date").alias("date"))
-    latest_rows = rows.join(latest, ["zone", "date"], "left_semi")
+    newest = F.max("date").over(Window.partitionBy("zone"))
+    latest_rows = rows.withColumn("_newest", newest).where(F.col("date") == F.col("_newest")).drop("_newest")
     scored = models.score_onset(model, latest_rows).select("zone", F.col("probability").alias("p"))
     now = datetime.now(timezone.utc).replace(tzinfo=None)
     s = canonicalize(serving.withColumn("_c", clean_zone("zone")), "_c", aliases, "_canon")

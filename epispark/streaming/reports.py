@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from epispark.operators import incremental
 from epispark.operators.cleaning import ROUTE_NO_DATE, ROUTE_NO_ZONE, clean_reports
 from epispark.plans.incremental import merge_days
-from epispark.sources.sinks import path_exists
+from epispark.sources.sinks import path_exists, write_table
 
 REPORT_SCHEMA = (
     "report_id bigint, source_file string, zone_raw string, province_raw string, report_date_raw string, "
@@ -75,35 +75,32 @@ def apply_batch(spark: SparkSession, batch: DataFrame, aliases: DataFrame, table
     """Apply one batch of raw lines to the raw, quarantine and clean tables.
 
     The batch is staged first (so its size is measured), then the lines
-    not yet in the raw sink are stored under the batch id and read back, so
-    every later step sees the same rows. The raw sink is
+    not yet in the raw sink are cleaned, stored under the batch id and read
+    back, so every later step sees the same rows. The raw sink is
     appended last: a replay after a failure finds the lines still missing
     there and repeats the (idempotent) quarantine and clean merges.
     """
     staged = f"{tables.root}/_batches/{batch_id if batch_id is not None else 'adhoc'}"
     batch.dropDuplicates(["report_id"]).write.mode("overwrite").parquet(f"{staged}_in")
     batch = spark.read.parquet(f"{staged}_in")
+    clean = clean_reports(batch, aliases)
     if path_exists(spark, tables.raw):
-        fresh = batch.join(already_held(spark.read.parquet(tables.raw), batch), "report_id", "left_anti")
-    else:
-        fresh = batch
-    fresh.write.mode("overwrite").parquet(staged)
-    fresh = spark.read.parquet(staged)
-    if fresh.isEmpty():
+        clean = clean.join(already_held(spark.read.parquet(tables.raw), batch), "report_id", "left_anti")
+    clean = write_table(clean, staged)
+    if clean.isEmpty():
         return
-    clean = clean_reports(fresh, aliases)
     held = clean.where(F.col("route").isin(ROUTE_NO_ZONE, ROUTE_NO_DATE)).select(
         "report_id", "source_file", "zone_raw", "province_raw", "report_date_raw", "value_raw", "ingested_at", "route"
     )
     if path_exists(spark, tables.quarantine):
         held = held.join(already_held(spark.read.parquet(tables.quarantine), held), "report_id", "left_anti")
     held.write.mode("append").parquet(tables.quarantine)
-    new_clean = incremental.clean_batch(fresh, aliases)
+    new_clean = incremental.latest_valid(clean)
     # only the days this batch touches are read and replaced in the clean table
     merge_days(spark, tables.clean, new_clean, f"{staged}_merge")
     if on_clean is not None:
         on_clean(spark, new_clean, tables)
-    fresh.write.mode("append").parquet(tables.raw)
+    clean.select(*batch.columns).write.mode("append").parquet(tables.raw)
 
 
 def start_report_stream(spark: SparkSession, source_dir: str, aliases: DataFrame, tables: ReportTables,

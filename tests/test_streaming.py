@@ -64,6 +64,25 @@ def test_upsert_status_and_rerun(spark):
     assert late.count() == 1
 
 
+def test_merged_days_are_one_file_each(spark, scratch):
+    from pathlib import Path
+
+    from epispark.plans.incremental import merge_days
+
+    # made-up clean rows: 40 zones on three days, delivered twice
+    rows = spark.range(120).selectExpr("concat('Z', id DIV 3) AS zone", "date_add(DATE'2026-05-01', CAST(id % 3 AS INT)) AS date", "'m' AS metric",
+                                       "CAST(id AS DOUBLE) AS value", "id AS report_id", "TIMESTAMP_NTZ'2026-05-09' AS ingested_at").repartition(4)
+    coalesce = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(coalesce, False)
+    try:
+        merge_days(spark, f"{scratch}/clean", rows, f"{scratch}/work_1")
+        merged = merge_days(spark, f"{scratch}/clean", rows.withColumn("report_id", F.col("report_id") + 1000), f"{scratch}/work_2")
+    finally:
+        spark.conf.unset(coalesce)
+    assert {(r.status, r["count"]) for r in merged.groupBy("status").count().collect()} == {("updated", 120)}
+    assert [len(list(day.glob("*.parquet"))) for day in Path(scratch, "clean").glob("date=*")] == [1, 1, 1]
+
+
 def test_merge_replaces_only_touched_days_and_rerun_changes_nothing(spark, scratch):
     import datetime as dt
     import pathlib
